@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,23 +38,26 @@ def decode_point(c) -> Column:
     )
 
 
-def lambert_distance_km(lat1, lon1, lat2, lon2) -> Column:
-    """Ellipsoidal WGS-84 distance in km by Lambert's formula (within a metre of the
-    geodesic at regional distances); 0 for identical points."""
-    lat1, lon1, lat2, lon2 = (x if isinstance(x, Column) else F.lit(float(x)) if isinstance(x, (int, float)) else F.col(x)
-                              for x in (lat1, lon1, lat2, lon2))
+def with_lambert_distance(df, lat_col: str = "lat", lon_col: str = "lon", centre: tuple[float, float] = CENTRE,
+                          out: str = "distance"):
+    """Add the ellipsoidal WGS-84 distance in km from `centre` by Lambert's formula
+    (within a metre of the geodesic at regional distances; 0 for the same point).
+
+    The terms are computed as separate columns so each is evaluated once per row
+    and the generated code stays small."""
     f = WGS84_F
-    b1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-    b2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-    dl = F.radians(lon2) - F.radians(lon1)
-    h = F.pow(F.sin((b2 - b1) / 2), 2) + F.cos(b1) * F.cos(b2) * F.pow(F.sin(dl / 2), 2)
-    sigma = 2 * F.asin(F.sqrt(F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0))))
-    p = (b1 + b2) / 2
-    q = (b2 - b1) / 2
-    x = (sigma - F.sin(sigma)) * F.pow(F.sin(p), 2) * F.pow(F.cos(q), 2) / F.pow(F.cos(sigma / 2), 2)
-    y = (sigma + F.sin(sigma)) * F.pow(F.cos(p), 2) * F.pow(F.sin(q), 2) / F.pow(F.sin(sigma / 2), 2)
-    d = WGS84_A_KM * (sigma - f / 2 * (x + y))
-    return F.when(sigma == 0, F.lit(0.0)).otherwise(d)
+    lat0, lon0 = centre
+    b0 = math.atan((1 - f) * math.tan(math.radians(lat0)))
+    t = df.withColumn("_b2", F.atan((1 - f) * F.tan(F.radians(F.col(lat_col)))))
+    t = t.withColumn("_h", F.pow(F.sin((F.col("_b2") - F.lit(b0)) / 2), 2) + F.lit(math.cos(b0)) * F.cos("_b2")
+                     * F.pow(F.sin((F.radians(F.col(lon_col)) - F.lit(math.radians(lon0))) / 2), 2))
+    t = t.withColumn("_s", 2 * F.asin(F.sqrt(F.least(F.greatest(F.col("_h"), F.lit(0.0)), F.lit(1.0)))))
+    t = t.withColumn("_p", (F.col("_b2") + F.lit(b0)) / 2).withColumn("_q", (F.col("_b2") - F.lit(b0)) / 2)
+    s, p, q = F.col("_s"), F.col("_p"), F.col("_q")
+    x = (s - F.sin(s)) * F.pow(F.sin(p), 2) * F.pow(F.cos(q), 2) / F.pow(F.cos(s / 2), 2)
+    y = (s + F.sin(s)) * F.pow(F.cos(p), 2) * F.pow(F.sin(q), 2) / F.pow(F.sin(s / 2), 2)
+    d = F.when(s == 0, F.lit(0.0)).otherwise(WGS84_A_KM * (s - f / 2 * (x + y)))
+    return t.withColumn(out, d).drop("_b2", "_h", "_s", "_p", "_q")
 
 
 def round_half_up(c: Column, digits: int = 2) -> Column:

@@ -264,3 +264,75 @@ def project_descriptions(clean_full: DataFrame) -> DataFrame:
         text["ref_annonce"].alias("ref_annonce"),
         F.col("date_maj"),
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names) that state what some of the jobs above return; tests compare the jobs
+# with them.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{180E}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+
+
+def _sql_integer(column: str, dtype: str = "BIGINT") -> str:
+    text = column
+    for unit in UNIT_TEXTS:
+        text = f"replace({text}, '{unit}', '')"
+    text = f"regexp_replace({text}, '{_WS}', '', 'g')"
+    return f"(CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {dtype}) END)"
+
+
+DROP_INCOMPLETE_LISTINGS_SQL = """
+SELECT export_file, seq, prix FROM listing_export
+WHERE prix IS NOT NULL AND strpos(prix, '*') = 0 AND code_postal IS NOT NULL
+  AND nombre_pieces IS NOT NULL AND ville_annonceur IS NOT NULL
+"""
+
+NORMALIZED_QUANTITIES_SQL = f"""
+WITH q AS (
+  SELECT export_file, seq,
+    {_sql_integer('prix')} AS prix,
+    {_sql_integer('surface_habitable', 'INTEGER')} AS surf_hab_m2,
+    {_sql_integer('surface_terrain', 'INTEGER')} AS surf_terrain_raw,
+    {_sql_integer('nombre_pieces', 'INTEGER')} AS nb_piece,
+    {_sql_integer('nombre_chambres', 'INTEGER')} AS nb_chambre_raw,
+    TRY_CAST(code_postal AS DOUBLE) AS cp,
+    {_sql_integer('consommation_energetique', 'INTEGER')} AS conso_raw,
+    {_sql_integer('emission_gpe', 'INTEGER')} AS emis_raw
+  FROM listing_export)
+SELECT export_file, seq, prix, surf_hab_m2, NULLIF(surf_terrain_raw, 0) AS surf_terrain_m2, nb_piece,
+  COALESCE(nb_chambre_raw, 0) AS nb_chambre,
+  CASE WHEN cp IS NOT NULL AND NOT isnan(cp) THEN lpad(CAST(CAST(trunc(cp) AS BIGINT) AS VARCHAR), 5, '0') END
+    AS code_postal,
+  NULLIF(conso_raw, 0) AS conso_elec, NULLIF(emis_raw, 0) AS emis_gpe,
+  CASE WHEN surf_hab_m2 <> 0 THEN CAST(floor(prix / surf_hab_m2) AS BIGINT) END AS prix_au_m2
+FROM q
+"""
+
+FIRST_LISTING_PER_IDENTITY_SQL = f"""
+WITH kept AS (
+  SELECT export_file, seq, exported_at, type_bien, ville, nom_annonceur,
+    {_sql_integer('surface_habitable', 'INTEGER')} AS surf_hab_m2,
+    {_sql_integer('nombre_pieces', 'INTEGER')} AS nb_piece
+  FROM listing_export
+  WHERE prix IS NOT NULL AND strpos(prix, '*') = 0 AND code_postal IS NOT NULL
+    AND nombre_pieces IS NOT NULL AND ville_annonceur IS NOT NULL),
+ranked AS (
+  SELECT export_file, seq, row_number() OVER (
+    PARTITION BY type_bien, ville, surf_hab_m2, nb_piece, nom_annonceur
+    ORDER BY exported_at, export_file, seq) AS rn
+  FROM kept)
+SELECT DISTINCT export_file, seq FROM ranked WHERE rn = 1
+"""
+
+TITLE_LOCATION_SQL = """
+WITH t AS (
+  SELECT export_file, seq, title, strpos(title, '(') AS o,
+    strpos(substr(title, strpos(title, '(') + 1), ')') AS c,
+    strpos(substr(title, 2), 'à') AS a
+  FROM listing_export)
+SELECT export_file, seq,
+  CASE WHEN o > 0 AND c > 0 THEN trim(substr(title, CASE WHEN a > 0 THEN a + 2 ELSE 1 END,
+       o - CASE WHEN a > 0 THEN a + 2 ELSE 1 END), ' ') END AS town,
+  CASE WHEN o > 0 AND c > 0 THEN substr(title, o + 1, c - 1) END AS code
+FROM t
+"""

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.functions.geo import CENTRE, decode_point, lambert_distance_km, lat_band, round_half_up
+from cadastra.functions.geo import CENTRE, decode_point, lat_band, round_half_up, with_lambert_distance
 
 
 def read_postal_registry(registry: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def read_postal_registry(registry: DataFrame) -> DataFrame:
 
 def with_distance(df: DataFrame, lat_col: str = "lat", lon_col: str = "lon",
                   centre: tuple[float, float] = CENTRE, out: str = "distance") -> DataFrame:
-    return df.withColumn(out, lambert_distance_km(F.lit(centre[0]), F.lit(centre[1]), F.col(lat_col), F.col(lon_col)))
+    return with_lambert_distance(df, lat_col, lon_col, centre, out)
 
 
 def towns_within_radius(registry: DataFrame, centre: tuple[float, float] = CENTRE, km: float = 50.0) -> DataFrame:
