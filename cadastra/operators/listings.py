@@ -16,6 +16,7 @@ from cadastra.functions.text import (
     fill_blank,
     integer_text,
     parse_day_first_time,
+    UNIT_TEXTS,
     postal_code_text,
     to_ascii,
     zero_as_null,
