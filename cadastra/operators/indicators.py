@@ -172,3 +172,113 @@ def compare_towns(indicators: DataFrame, patterns: Sequence[str]) -> DataFrame:
     hit = F.regexp_like(F.col("libelle_geo"), F.concat(F.lit("(?iu)"), F.col("pattern")))
     return tagged.where(F.coalesce(hit, F.lit(False))).select(
         "pattern", "annee_mutation", "code_geo", "libelle_geo", "prix_m2_median_cod111")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names) that state what the indicator jobs return; tests compare the jobs
+# with them.
+def _sql_number(text: str) -> str:
+    return (f"TRY_CAST(CASE WHEN starts_with({text}, '{{') AND json_valid({text}) "
+            f"THEN json_extract_string({text}, '$.value') ELSE {text} END AS DOUBLE)")
+
+
+_SQL_RESULTS = """
+objs AS (
+  SELECT request_code, unnest(CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')
+                                   ELSE [body::JSON] END) AS o
+  FROM indicator_response),
+res AS (
+  SELECT request_code,
+    coalesce(json_extract_string(o, '$.code_insee'), json_extract_string(o, '$.codinsee'), request_code) AS code_insee,
+    unnest(json_extract(o, '$.results[*]')) AS r
+  FROM objs),
+exploded AS (
+  SELECT request_code, code_insee,
+    coalesce(nullif(json_extract_string(r, '$.annee'), ''), nullif(json_extract_string(r, '$.anneemut'), ''),
+             nullif(json_extract_string(r, '$.annee_mutation'), '')) AS year_text,
+    json_extract_string(r, '$.codgeo') AS codgeo, json_extract_string(r, '$.libgeo') AS libgeo, r
+  FROM res)"""
+
+
+def _sql_measure(name: str) -> str:
+    v = _sql_number(f"json_extract_string(r, '$.{name}')")
+    v = f"(CASE WHEN NOT isnan({v}) THEN {v} END)"
+    return f"CAST(trunc({v}) AS BIGINT)" if name.startswith("nbtrans_") else v
+
+
+MARKET_INDICATOR_ROWS_SQL_CTE = _SQL_RESULTS + f""",
+years AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(year_text), '[-+]?[0-9]+') THEN TRY_CAST(trim(year_text) AS INTEGER) END
+    AS annee_mutation
+  FROM exploded),
+indicators AS (
+  SELECT code_insee, annee_mutation, codgeo AS code_geo, libgeo AS libelle_geo,
+    {_sql_measure('nbtrans_cod111')} AS nombre_transactions_cod111,
+    {_sql_measure('valeurfonc_sum_cod111')} AS valeur_fonciere_sum_cod111,
+    {_sql_measure('valeurfonc_median_cod111')} AS valeur_fonciere_median_cod111,
+    {_sql_measure('pxm2_median_cod111')} AS prix_m2_median_cod111,
+    {_sql_measure('sbati_median_cod111')} AS surface_batie_median_cod111,
+    {_sql_measure('nbtrans_mp1')} AS nombre_transactions_mp1
+  FROM years
+  WHERE annee_mutation BETWEEN 2018 AND 2023
+    AND code_insee IN (SELECT code_commune_insee FROM commune_registry))"""
+
+EXPLODED_INDICATOR_RESULTS_SQL = "WITH " + _SQL_RESULTS + """
+SELECT request_code, code_insee, year_text, codgeo, libgeo FROM exploded
+"""
+
+INDICATOR_RESULTS_2018_2023_SQL = "WITH " + _SQL_RESULTS + """,
+years AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(year_text), '[-+]?[0-9]+') THEN TRY_CAST(trim(year_text) AS INTEGER) END
+    AS annee_mutation
+  FROM exploded)
+SELECT request_code, code_insee, annee_mutation, codgeo FROM years WHERE annee_mutation BETWEEN 2018 AND 2023
+"""
+
+MEDIAN_PRICE_MEASURE_SQL = "WITH " + _SQL_RESULTS + f"""
+SELECT request_code, year_text, v AS value FROM (
+  SELECT request_code, year_text, {_sql_number("json_extract_string(r, '$.pxm2_median_cod111')")} AS v FROM exploded)
+WHERE v IS NOT NULL AND NOT isnan(v)
+"""
+
+MARKET_INDICATORS_SQL = "WITH " + MARKET_INDICATOR_ROWS_SQL_CTE + """
+SELECT * FROM indicators
+"""
+
+INDICATORS_OF_2023_SQL = "WITH " + MARKET_INDICATOR_ROWS_SQL_CTE + """
+SELECT annee_mutation, code_geo, libelle_geo, valeur_fonciere_median_cod111, prix_m2_median_cod111,
+  surface_batie_median_cod111
+FROM indicators WHERE annee_mutation = 2023
+"""
+
+TOP_50_TOWNS_BY_PRICE_2023_SQL = "WITH " + MARKET_INDICATOR_ROWS_SQL_CTE + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY prix_m2_median_cod111 DESC, code_geo ASC NULLS FIRST,
+                                 libelle_geo ASC NULLS FIRST) AS INTEGER) AS rank,
+    code_geo, libelle_geo, prix_m2_median_cod111
+  FROM indicators WHERE annee_mutation = 2023 AND prix_m2_median_cod111 IS NOT NULL)
+WHERE rank <= 50
+"""
+
+ROSNAC_PRICE_HISTORY_SQL = "WITH " + MARKET_INDICATOR_ROWS_SQL_CTE + """
+SELECT annee_mutation, code_geo, libelle_geo, prix_m2_median_cod111 FROM indicators
+WHERE regexp_matches(libelle_geo, 'rosnac', 'i') AND prix_m2_median_cod111 IS NOT NULL
+ORDER BY annee_mutation, code_geo
+"""
+
+_SQL_TOP_NAMES = """,
+names AS (
+  SELECT libelle_geo AS name FROM indicators WHERE libelle_geo IS NOT NULL
+  GROUP BY libelle_geo ORDER BY count(*) DESC, libelle_geo LIMIT 4)"""
+
+PRICE_BY_YEAR_OF_BUSIEST_TOWNS_SQL = "WITH " + MARKET_INDICATOR_ROWS_SQL_CTE + _SQL_TOP_NAMES + """
+SELECT annee_mutation, libelle_geo, avg(prix_m2_median_cod111) AS price FROM indicators
+WHERE libelle_geo IN (SELECT name FROM names) AND prix_m2_median_cod111 IS NOT NULL
+GROUP BY annee_mutation, libelle_geo
+"""
+
+BUSIEST_TOWNS_COMPARED_SQL = "WITH " + MARKET_INDICATOR_ROWS_SQL_CTE + _SQL_TOP_NAMES + """
+SELECT n.name AS pattern, i.annee_mutation, i.code_geo, i.libelle_geo, i.prix_m2_median_cod111
+FROM indicators i JOIN names n ON regexp_matches(i.libelle_geo, n.name, 'i')
+"""
