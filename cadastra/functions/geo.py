@@ -70,3 +70,33 @@ def lat_band(lat_col, centre_lat: float, km: float) -> Column:
     deg = km / 110.5 + 0.01
     c = col_of(lat_col)
     return c.between(centre_lat - deg, centre_lat + deg)
+
+
+def lambert_distance_sql(source: str, lat: str = "lat", lon: str = "lon",
+                         centre: tuple[float, float] = CENTRE) -> str:
+    """DuckDB subquery over `source` adding column `distance`: the same Lambert
+    formula as with_lambert_distance, for the reference SQL of the tests."""
+    f = WGS84_F
+    b0 = math.atan((1 - f) * math.tan(math.radians(centre[0])))
+    lon0 = math.radians(centre[1])
+    return f"""(SELECT *, CASE WHEN s = 0 THEN 0.0 ELSE {WGS84_A_KM} * (s - {f / 2!r} * (
+      (s - sin(s)) * pow(sin(p), 2) * pow(cos(q), 2) / pow(cos(s / 2), 2)
+      + (s + sin(s)) * pow(cos(p), 2) * pow(sin(q), 2) / pow(sin(s / 2), 2))) END AS distance
+  FROM (SELECT *, 2 * asin(sqrt(least(greatest(h, 0.0), 1.0))) AS s, (b2 + {b0!r}) / 2 AS p, (b2 - {b0!r}) / 2 AS q
+    FROM (SELECT *, pow(sin((b2 - {b0!r}) / 2), 2)
+                    + {math.cos(b0)!r} * cos(b2) * pow(sin((radians({lon}) - {lon0!r}) / 2), 2) AS h
+      FROM (SELECT *, atan({1 - f!r} * tan(radians({lat}))) AS b2 FROM {source}))))"""
+
+
+def point_sql(text: str) -> tuple[str, str]:
+    """DuckDB (lat, lon) expressions decoding point text as decode_point does."""
+    wkt, pair = POINT_WKT_RE.replace("'", "''"), LAT_LON_RE.replace("'", "''")
+    lat = (f"CASE WHEN regexp_matches({text}, '{wkt}') THEN TRY_CAST(regexp_extract({text}, '{wkt}', 2) AS DOUBLE) "
+           f"WHEN regexp_matches({text}, '{pair}') THEN TRY_CAST(regexp_extract({text}, '{pair}', 1) AS DOUBLE) END")
+    lon = (f"CASE WHEN regexp_matches({text}, '{wkt}') THEN TRY_CAST(regexp_extract({text}, '{wkt}', 1) AS DOUBLE) "
+           f"WHEN regexp_matches({text}, '{pair}') THEN TRY_CAST(regexp_extract({text}, '{pair}', 2) AS DOUBLE) END")
+    return lat, lon
+
+
+def round_half_up_sql(x: str, digits: int = 2) -> str:
+    return f"CAST(round(CAST({x} AS DECIMAL(38,12)), {digits}) AS DOUBLE)"

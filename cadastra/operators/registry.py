@@ -8,7 +8,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.functions.geo import CENTRE, decode_point, lat_band, round_half_up, with_lambert_distance
+from cadastra.functions.geo import (
+    CENTRE,
+    decode_point,
+    lambert_distance_sql,
+    lat_band,
+    point_sql,
+    round_half_up,
+    round_half_up_sql,
+    with_lambert_distance,
+)
 
 
 def read_postal_registry(registry: DataFrame) -> DataFrame:
@@ -60,3 +69,48 @@ def lookup_postal_codes(towns: DataFrame, registry: DataFrame, town_col: str = "
         m = F.create_map(*[x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))])
         fallback = F.coalesce(F.try_element_at(m, F.col("town")), F.lit(""))
     return out.select("town", F.coalesce(F.col("code_postal"), fallback).alias("code_postal"))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names) that state what the registry jobs return; tests compare the jobs with them.
+_LAT, _LON = point_sql("coordonnees_gps")
+
+POSTAL_REGISTRY_SQL = f"""
+SELECT code_commune_insee, nullif(trim(nom_commune), '') AS nom_commune, code_postal,
+  nullif(trim(libelle_acheminement), '') AS libelle_acheminement,
+  CASE WHEN ({_LAT}) IS NOT NULL AND ({_LON}) IS NOT NULL THEN {{'lat': {_LAT}, 'lon': {_LON}}} END AS point
+FROM commune_registry
+"""
+
+REGISTRY_TOWNS_WITHIN_50_KM_SQL = f"""
+WITH pts AS (
+  SELECT code_commune_insee, code_postal, {_LAT} AS lat, {_LON} AS lon FROM commune_registry)
+SELECT code_commune_insee, code_postal, {round_half_up_sql('distance')} AS distance_km
+FROM {lambert_distance_sql('(SELECT * FROM pts WHERE lat IS NOT NULL AND lon IS NOT NULL)')}
+WHERE distance <= 50
+"""
+
+ADVERTISER_TOWNS_SQL_CTE = """
+links AS (
+  SELECT lien_annonceur, string_split(lien_annonceur, '-') AS parts,
+    regexp_extract(regexp_extract(lien_annonceur, '[^/]*$', 0), '^[^-]+-(.+)-[^-]+-[^-]+$', 1) AS slug
+  FROM listing_export),
+tokens AS (
+  SELECT *, CASE WHEN len(parts) >= 4 THEN parts[-3] END AS token FROM links),
+aliases AS (
+  SELECT token, min(slug) AS alias FROM (
+    SELECT DISTINCT token, slug FROM tokens
+    WHERE token IS NOT NULL AND slug <> '' AND slug <> token AND ends_with(slug, '-' || token))
+  GROUP BY token HAVING count(*) = 1),
+advertiser_towns AS (
+  SELECT DISTINCT coalesce(a.alias, t.token) AS town
+  FROM tokens t LEFT JOIN aliases a ON t.token = a.token WHERE t.token IS NOT NULL)"""
+
+ADVERTISER_TOWN_POSTAL_CODES_SQL = "WITH " + ADVERTISER_TOWNS_SQL_CTE + """,
+codes AS (
+  SELECT libelle_acheminement, arg_min(code_postal, (code_commune_insee, code_postal)) AS code_postal
+  FROM commune_registry GROUP BY libelle_acheminement)
+SELECT t.town, coalesce(c.code_postal, '') AS code_postal
+FROM advertiser_towns t LEFT JOIN codes c ON upper(replace(t.town, '-', ' ')) = c.libelle_acheminement
+"""

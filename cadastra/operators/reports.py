@@ -71,10 +71,23 @@ def approx_distinct_listings_by_town(raw: DataFrame, rsd: float = 0.01) -> DataF
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("lien", rsd).alias("distinct_links"))
 
 
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of `value` per key (mean of the two middle values).
+
+    Rows are first counted per (key, value) with a map-side combine, and the
+    weighted percentile runs over those counts: a hot key holding a third of
+    the rows costs one row per distinct value in the final task, not one per
+    input row."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(*keys).agg(
+        F.percentile(F.col(value).cast("double"), F.lit(0.5), F.col("_n")).alias(name))
+
+
 def town_asking_vs_sold(clean: DataFrame, registry: DataFrame, indicators: DataFrame) -> DataFrame:
     """Median asking price per m2 per town against its commune's latest market median."""
-    asking = clean.where(F.col("prix_au_m2").isNotNull() & F.col("ville").isNotNull()).groupBy(
-        F.upper("ville").alias("ville")).agg(F.percentile(F.col("prix_au_m2").cast("double"), 0.5).alias("asking_median"))
+    asking = exact_median(clean.where(F.col("prix_au_m2").isNotNull() & F.col("ville").isNotNull())
+                          .select(F.upper("ville").alias("ville"), "prix_au_m2"),
+                          ["ville"], "prix_au_m2", "asking_median")
     codes = registry.groupBy(F.col("nom_commune").alias("_nom")).agg(F.min("code_commune_insee").alias("code_insee"))
     asking = asking.withColumn("_nom", F.replace(F.col("ville"), F.lit("-"), F.lit(" "))).join(codes, "_nom")
     sold = indicators.where(usable_price()).groupBy("code_insee").agg(
@@ -94,5 +107,5 @@ def micros_since_epoch(c: str = "exported_at"):
 def median_export_micros(raw: DataFrame) -> int:
     """Median export time of the landed rows in wall-clock microseconds (a scalar),
     used to split older and newer loads."""
-    p = raw.agg(F.percentile(micros_since_epoch("exported_at"), 0.5).alias("p")).first()["p"]
+    p = exact_median(raw.select(micros_since_epoch("exported_at").alias("t")), [], "t", "p").first()["p"]
     return int(p)
