@@ -37,19 +37,19 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.6g}")
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return _norm(float(v))
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat(sep=" ") if isinstance(v, dt.datetime) else v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dict):
         return json.dumps(sorted((str(k), _norm(x)) for k, x in v.items()), default=str)
     if isinstance(v, (list, tuple)):
         return json.dumps([_norm(x) for x in v], default=str)
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     return v
 
 
@@ -65,11 +65,23 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (int, float)) or isinstance(y, float) and isinstance(x, int):
+        return math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9)
+    return x == y
+
+
+def _same(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(len(r) == len(s) and all(_close(x, y) for x, y in zip(r, s))
+                                    for r, s in zip(a, b))
+
+
 def diff(spark_df, con, sql: str, limit: int = 5) -> str:
-    """'' when both give the same rows (as a multiset), else a short report."""
+    """'' when both give the same rows (as a multiset, floats within a relative
+    1e-6), else a short report."""
     a = spark_rows(spark_df)
     b = duck_rows(con, sql)
-    if a == b:
+    if a == b or _same(a, b):
         return ""
     from collections import Counter
     ca, cb = Counter(a), Counter(b)
