@@ -150,8 +150,15 @@ def _last_value(classified: Column, name: str) -> Column:
     return F.try_element_at(F.transform(hits, lambda c: c["value"]), F.lit(-1))
 
 
-def criteria_columns(html: Column) -> dict[str, Column]:
-    classified = F.transform(_criteria_items(html), _classify)
+def classified_criteria(html: Column) -> Column:
+    """The page's criteria items as an array of (key, value, general) structs."""
+    return F.transform(_criteria_items(html), _classify)
+
+
+def criteria_columns(classified: Column) -> dict[str, Column]:
+    """The criteria fields from the classified items.  Select the classified
+    array as a column of its own first: every field reads it, and a separate
+    projection keeps the optimizer from parsing the list once per field."""
     out: dict[str, Column] = {}
     for name in CRITERIA_FIELDS:
         out[name] = _last_value(classified, name)
@@ -168,8 +175,9 @@ def criteria_columns(html: Column) -> dict[str, Column]:
 
 
 def extract_criteria(pages: DataFrame) -> DataFrame:
-    cols = criteria_columns(F.col("html"))
-    return pages.select("page_id", *[c.alias(n) for n, c in cols.items()])
+    items = pages.select("page_id", classified_criteria(F.col("html")).alias("_criteria"))
+    cols = criteria_columns(F.col("_criteria"))
+    return items.select("page_id", *[c.alias(n) for n, c in cols.items()])
 
 
 # ------------------------------------------------------------- whole listings
@@ -193,18 +201,19 @@ def extract_listing_pages(pages: DataFrame) -> DataFrame:
     projection: title parts, price, criteria, advertiser and energy fields."""
     html = F.col("html")
     text = page_text_columns(html)
-    crit = criteria_columns(html)
     adv = advertiser_columns(html)
     energy = energy_columns(html)
     price = element_text(_extract(html, _open("div", "prixactionalerte-box") + r"\s*<div\b[^>]*>(.*?)</div>"))
-    base = pages.where(is_detail_page(html, F.col("http_status"))).select(
+    parsed = pages.where(is_detail_page(html, F.col("http_status"))).select(
         "page_id", F.col("url").alias("lien"), "fetched_at",
         *[c.alias(n) for n, c in text.items()],
         F.trim(price).alias("prix"),
-        *[c.alias(n) for n, c in crit.items()],
+        classified_criteria(html).alias("_criteria"),
         *[c.alias(n) for n, c in adv.items()],
         *[c.alias(n) for n, c in energy.items()],
     )
+    crit = criteria_columns(F.col("_criteria"))
+    base = parsed.select("*", *[c.alias(n) for n, c in crit.items()]).drop("_criteria")
     town, code = title_location("title")
     kind = F.regexp_extract(F.col("title"), r"^Vente (\S+) ", 1)
     flags = {k: _has_flag(F.col("flags"), t) for k, t in AMENITY_FLAG_TEXT.items()}
