@@ -337,3 +337,103 @@ SELECT export_file, seq,
   CASE WHEN o > 0 AND c > 0 THEN substr(title, o + 1, c - 1) END AS code
 FROM t
 """
+
+_UPDATE_TIME_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?$"
+
+
+def _sql_update_time(column: str) -> str:
+    """DuckDB expression: day-first update text as a timestamp; impossible dates NULL."""
+    s = f"replace({column}, ' à ', ' ')"
+    parts = [f"regexp_extract({s}, '{_UPDATE_TIME_RE}', {i})" for i in range(1, 7)]
+    d, m, y, h, mi, se = parts
+    text = (f"{y} || '-' || lpad({m}, 2, '0') || '-' || lpad({d}, 2, '0') || ' ' || "
+            f"lpad(coalesce(nullif({h}, ''), '0'), 2, '0') || ':' || lpad(coalesce(nullif({mi}, ''), '0'), 2, '0')"
+            f" || ':' || lpad(coalesce(nullif({se}, ''), '0'), 2, '0')")
+    return f"(CASE WHEN regexp_full_match({s}, '{_UPDATE_TIME_RE}') THEN TRY_CAST({text} AS TIMESTAMP) END)"
+
+
+def _sql_agency(name: str = "nom_annonceur") -> tuple[str, str]:
+    """DuckDB (agence, nom_contact) expressions over an advertiser name."""
+    found = "CASE " + " ".join(f"WHEN contains({name}, '{n}') THEN '{n}'" for n in reversed(NETWORKS)) + " END"
+    known = ", ".join("'" + n.replace("'", "''") + "'" for n in NETWORKS + STANDALONE_AGENCIES)
+    agence = f"coalesce({found}, trim({name}))"
+    contact = f"CASE WHEN {found} IS NOT NULL THEN replace({name}, {found}, '') ELSE 'NC' END"
+    contact = f"CASE WHEN {agence} IN ({known}) THEN {contact} ELSE {name} END"
+    contact = f"trim(replace({contact}, '*', ''))"
+    return (f"CASE WHEN {name} IS NOT NULL THEN {agence} END",
+            f"CASE WHEN {name} IS NOT NULL THEN {contact} END")
+
+
+_SQL_AGENCE, _SQL_CONTACT = _sql_agency()
+
+UPDATE_TIME_SQL = f"""
+SELECT export_file, seq, {_sql_update_time('mise_a_jour')} AS date_maj FROM listing_export
+"""
+
+AGENCY_OF_ADVERTISER_SQL = f"""
+SELECT export_file, seq, nom_annonceur, {_SQL_AGENCE} AS agence, {_SQL_CONTACT} AS nom_contact
+FROM listing_export WHERE nom_annonceur IS NOT NULL
+"""
+
+# The clean listing table, every raw column kept (as the model and description
+# jobs use it), as a CTE named 'clean'.
+CLEAN_LISTING_ROWS_SQL_CTE = f"""
+normalized AS (
+  SELECT *, {_sql_integer('prix')} AS prix_i,
+    {_sql_integer('surface_habitable', 'INTEGER')} AS surf_hab_m2,
+    NULLIF({_sql_integer('surface_terrain', 'INTEGER')}, 0) AS surf_terrain_m2,
+    {_sql_integer('nombre_pieces', 'INTEGER')} AS nb_piece,
+    COALESCE({_sql_integer('nombre_chambres', 'INTEGER')}, 0) AS nb_chambre,
+    TRY_CAST(code_postal AS DOUBLE) AS cp,
+    NULLIF({_sql_integer('consommation_energetique', 'INTEGER')}, 0) AS conso_elec,
+    NULLIF({_sql_integer('emission_gpe', 'INTEGER')}, 0) AS emis_gpe
+  FROM listing_export
+  WHERE prix IS NOT NULL AND strpos(prix, '*') = 0 AND code_postal IS NOT NULL
+    AND nombre_pieces IS NOT NULL AND ville_annonceur IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY type_bien, ville, surf_hab_m2, nb_piece, nom_annonceur
+                               ORDER BY exported_at, export_file, seq) AS rn
+  FROM normalized WHERE prix_i IS NOT NULL),
+clean AS (
+  SELECT * EXCLUDE (prix, code_postal, cp, prix_i, rn), prix_i AS prix,
+    CASE WHEN cp IS NOT NULL AND NOT isnan(cp) THEN lpad(CAST(CAST(trunc(cp) AS BIGINT) AS VARCHAR), 5, '0') END
+      AS code_postal,
+    CASE WHEN surf_hab_m2 <> 0 THEN CAST(floor(prix_i / surf_hab_m2) AS BIGINT) END AS prix_au_m2,
+    {_sql_update_time('mise_a_jour')} AS date_maj,
+    etiquette_dpe AS lab_dpe, etiquette_gpe AS lab_gpe,
+    {_SQL_AGENCE} AS agence, {_SQL_CONTACT} AS nom_contact
+  FROM ranked WHERE rn = 1)"""
+
+CLEAN_LISTINGS_SQL = "WITH " + CLEAN_LISTING_ROWS_SQL_CTE + """
+SELECT export_file, seq, type_bien, ville, code_postal, ref_annonce, lien, prix, prix_au_m2, surf_hab_m2,
+  surf_terrain_m2, nb_piece, nb_chambre, date_maj, lab_dpe, conso_elec, lab_gpe, emis_gpe, agence,
+  nom_contact, ville_annonceur, lien_annonceur
+FROM clean
+"""
+
+ADVERTISER_ONLY_TOWNS_SQL = "WITH " + CLEAN_LISTING_ROWS_SQL_CTE + """
+SELECT DISTINCT ville_annonceur FROM clean
+WHERE ville_annonceur IS NOT NULL
+  AND ville_annonceur NOT IN (SELECT ville FROM clean WHERE ville IS NOT NULL)
+"""
+
+APARTMENT_IDS_SQL = "WITH " + CLEAN_LISTING_ROWS_SQL_CTE + """
+SELECT export_file, seq, row_number() OVER (ORDER BY exported_at, export_file, seq) - 1 AS id
+FROM clean WHERE type_bien = 'appartement'
+"""
+
+
+
+def _sql_filled(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR regexp_replace({c}, '{_WS}', '', 'g') = '' THEN 'NC' ELSE {c} END"
+
+
+DESCRIPTION_FIELDS_SQL = "WITH " + CLEAN_LISTING_ROWS_SQL_CTE + f"""
+SELECT coalesce(type_bien, '') AS type_bien, coalesce(ville, '') AS ville, coalesce(title, '') AS title,
+  coalesce(short_description, '') AS short_description, coalesce(long_description, '') AS long_description,
+  {_sql_filled('chauffage')} AS chauffage, {_sql_filled('exposition')} AS exposition,
+  coalesce(parking, 0) AS parking, coalesce(jardin, 0) AS jardin, coalesce(balcon, 0) AS balcon,
+  coalesce(ascenseur, 0) AS ascenseur, {_sql_filled('dependance')} AS dependance,
+  coalesce(proximite, 0) AS proximite, coalesce(ref_annonce, '') AS ref_annonce, date_maj
+FROM clean
+"""

@@ -48,3 +48,22 @@ def test_job_matches_reference_sql(spark, ducks, name, data):
     root, con = ducks[data]
     report = oracle.diff(job(spark, root), con, sql)
     assert report == "", f"{name} on {data}:\n{report}"
+
+
+LISTING_CASES = {
+    "parse_update_time": (jobs.parse_update_time_job, listings.UPDATE_TIME_SQL),
+    "resolve_agency": (jobs.resolve_agency_job, listings.AGENCY_OF_ADVERTISER_SQL),
+    "clean_listings": (jobs.clean_listings_job, listings.CLEAN_LISTINGS_SQL),
+    "advertiser_only_towns": (jobs.advertiser_only_towns_job, listings.ADVERTISER_ONLY_TOWNS_SQL),
+    "assign_dense_ids": (jobs.assign_dense_ids_job, listings.APARTMENT_IDS_SQL),
+    "project_descriptions": (jobs.project_descriptions_job, listings.DESCRIPTION_FIELDS_SQL),
+}
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+@pytest.mark.parametrize("name", sorted(LISTING_CASES))
+def test_listing_job_matches_reference_sql(spark, ducks, name, data):
+    job, sql = LISTING_CASES[name]
+    root, con = ducks[data]
+    report = oracle.diff(job(spark, root), con, sql)
+    assert report == "", f"{name} on {data}:\n{report}"
