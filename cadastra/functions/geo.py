@@ -38,26 +38,44 @@ def decode_point(c) -> Column:
     )
 
 
-def with_lambert_distance(df, lat_col: str = "lat", lon_col: str = "lon", centre: tuple[float, float] = CENTRE,
-                          out: str = "distance"):
-    """Add the ellipsoidal WGS-84 distance in km from `centre` by Lambert's formula
+def _let(value: Column, body) -> Column:
+    """body(value) with `value` evaluated once per row (bound to a lambda variable)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def lambert_distance(lat: Column, lon: Column, centre: tuple[float, float] = CENTRE) -> Column:
+    """Ellipsoidal WGS-84 distance in km from `centre` by Lambert's formula
     (within a metre of the geodesic at regional distances; 0 for the same point).
 
-    The terms are computed as separate columns so each is evaluated once per row
-    and the generated code stays small."""
+    Each intermediate term is bound once with _let.  A filter on the distance is
+    pushed below the projection that computes it, and the optimizer then inlines
+    the projection's aliases: without the bindings every reference to a term
+    would be copied into the filter, and the generated code would outgrow the
+    JVM's method size limit."""
     f = WGS84_F
     lat0, lon0 = centre
     b0 = math.atan((1 - f) * math.tan(math.radians(lat0)))
-    t = df.withColumn("_b2", F.atan((1 - f) * F.tan(F.radians(F.col(lat_col)))))
-    t = t.withColumn("_h", F.pow(F.sin((F.col("_b2") - F.lit(b0)) / 2), 2) + F.lit(math.cos(b0)) * F.cos("_b2")
-                     * F.pow(F.sin((F.radians(F.col(lon_col)) - F.lit(math.radians(lon0))) / 2), 2))
-    t = t.withColumn("_s", 2 * F.asin(F.sqrt(F.least(F.greatest(F.col("_h"), F.lit(0.0)), F.lit(1.0)))))
-    t = t.withColumn("_p", (F.col("_b2") + F.lit(b0)) / 2).withColumn("_q", (F.col("_b2") - F.lit(b0)) / 2)
-    s, p, q = F.col("_s"), F.col("_p"), F.col("_q")
-    x = (s - F.sin(s)) * F.pow(F.sin(p), 2) * F.pow(F.cos(q), 2) / F.pow(F.cos(s / 2), 2)
-    y = (s + F.sin(s)) * F.pow(F.cos(p), 2) * F.pow(F.sin(q), 2) / F.pow(F.sin(s / 2), 2)
-    d = F.when(s == 0, F.lit(0.0)).otherwise(WGS84_A_KM * (s - f / 2 * (x + y)))
-    return t.withColumn(out, d).drop("_b2", "_h", "_s", "_p", "_q")
+    b2 = F.atan((1 - f) * F.tan(F.radians(lat)))
+    dlon = F.radians(lon) - F.lit(math.radians(lon0))
+
+    def terms(b):
+        h = F.pow(F.sin((b - F.lit(b0)) / 2), 2) + F.lit(math.cos(b0)) * F.cos(b) * F.pow(F.sin(dlon / 2), 2)
+        sigma = 2 * F.asin(F.sqrt(F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0))))
+        return F.struct(sigma.alias("s"), ((b + F.lit(b0)) / 2).alias("p"), ((b - F.lit(b0)) / 2).alias("q"))
+
+    def distance(t):
+        s, p, q = t["s"], t["p"], t["q"]
+        x = (s - F.sin(s)) * F.pow(F.sin(p), 2) * F.pow(F.cos(q), 2) / F.pow(F.cos(s / 2), 2)
+        y = (s + F.sin(s)) * F.pow(F.cos(p), 2) * F.pow(F.sin(q), 2) / F.pow(F.sin(s / 2), 2)
+        return F.when(s == 0, F.lit(0.0)).otherwise(WGS84_A_KM * (s - f / 2 * (x + y)))
+
+    return F.when(lat.isNotNull() & lon.isNotNull(), _let(_let(b2, terms), distance))
+
+
+def with_lambert_distance(df, lat_col: str = "lat", lon_col: str = "lon", centre: tuple[float, float] = CENTRE,
+                          out: str = "distance"):
+    """df with column `out`: the Lambert distance in km from `centre`."""
+    return df.withColumn(out, lambert_distance(F.col(lat_col), F.col(lon_col), centre))
 
 
 def round_half_up(c: Column, digits: int = 2) -> Column:
