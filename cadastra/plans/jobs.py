@@ -113,7 +113,7 @@ def _materialized(spark: SparkSession, df: DataFrame, base: str, name: str) -> D
     return spark.read.parquet(versioned.version_path(f"{base}/{name}", 0))
 
 
-def _model_parts(spark: SparkSession, root: str):
+def _model_parts(spark: SparkSession, root: str, with_agencies: bool = True):
     """Town and agency dimensions plus the full fact rows (agency kept) per kind.
 
     Each stage is written under the shared folder and read back before the next
@@ -124,7 +124,7 @@ def _model_parts(spark: SparkSession, root: str):
     clean = _materialized(spark, L.clean_listings_full(raw), base, "clean_listings")
     aliases = _materialized(spark, L.town_alias_map(raw), base, "town_aliases")
     ville = _materialized(spark, M.build_town_dim(clean, _t(spark, root, "commune_registry"), aliases), base, "ville")
-    agence = _materialized(spark, M.build_agency_dim(clean, ville, aliases), base, "agence")
+    agence = _materialized(spark, M.build_agency_dim(clean, ville, aliases), base, "agence") if with_agencies else None
     facts = {k: _materialized(spark, M.build_fact_full(clean, ville, k), base, f"{k}_full") for k in M.KINDS}
     return ville, agence, facts, base
 
@@ -161,11 +161,11 @@ def build_agency_dim_job(spark, root):
 
 
 def build_apartment_table_job(spark, root):
-    return _model_parts(spark, root)[2]["appartement"].select(*M.APARTMENT_COLUMNS)
+    return _model_parts(spark, root, with_agencies=False)[2]["appartement"].select(*M.APARTMENT_COLUMNS)
 
 
 def build_house_table_job(spark, root):
-    return _model_parts(spark, root)[2]["maison"].select(*M.HOUSE_COLUMNS)
+    return _model_parts(spark, root, with_agencies=False)[2]["maison"].select(*M.HOUSE_COLUMNS)
 
 
 def build_agency_bridges_job(spark, root):
@@ -178,8 +178,10 @@ def check_model_constraints_job(spark, root):
 
 
 def _properties(spark, root) -> DataFrame:
-    tables = _model(spark, root)
-    return T.all_properties({"appartement": tables["appartement"], "maison": tables["maison"]})
+    """Apartments and houses of the model; the agency tables are not needed here."""
+    facts = _model_parts(spark, root, with_agencies=False)[2]
+    return T.all_properties({"appartement": facts["appartement"].select(*M.APARTMENT_COLUMNS),
+                             "maison": facts["maison"].select(*M.HOUSE_COLUMNS)})
 
 
 def properties_by_price_job(spark, root, prix_min: int = 150000, prix_max: int = 300000):
