@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.text import decode_entities, squeeze_text, strip_tags
 from cadastra.operators.listings import title_location
+from cadastra.operators.ordering import assign_dense_ids
 
 LISTING_PREFIX = "https://annonces.example.net/immobilier/vente/"
 RESULT_PATH = "/immobilier/vente/"
@@ -282,3 +283,44 @@ def new_links_per_page(pages: DataFrame, prefix: str = LISTING_PREFIX) -> DataFr
     result_pages = pages.where(F.col("url").contains(RESULT_PATH)).select("page_id")
     return result_pages.join(counts, "page_id", "left").select(
         "page_id", F.coalesce(F.col("new_links"), F.lit(0)).cast("bigint").alias("new_links"))
+
+
+# ------------------------------------------------------------ amenity columns
+# Criteria items that are counts, not amenities.
+NOT_AMENITIES = ("nombre de pièces", "nombre de chambres", "chambre")
+
+
+def discover_flags(criteria: DataFrame, excluded=NOT_AMENITIES) -> DataFrame:
+    """Distinct amenity names of the pages' criteria lists in first-seen order
+    (by page id, then position in the list), numbered from 0.  The first-seen
+    position is a min over (page_id, position) combined map-side, so a common
+    amenity costs one row per task."""
+    items = criteria.select("page_id", F.posexplode("flags").alias("pos", "flag")) \
+        .where(~F.lower(F.trim(F.col("flag"))).isin(*excluded))
+    first = items.groupBy("flag").agg(F.min(F.struct("page_id", "pos")).alias("_first"))
+    return assign_dense_ids(first.select("flag", F.col("_first.page_id").alias("first_page_id"),
+                                         F.col("_first.pos").alias("first_pos")),
+                            ["first_page_id", "first_pos", "flag"], "rank").select("rank", "flag", "first_page_id")
+
+
+def column_name(label: str) -> str:
+    """A column name for an amenity or attribute label: ASCII, lower case, words joined by '_'."""
+    import re
+    import unicodedata
+    ascii_text = unicodedata.normalize("NFKD", label).encode("ascii", "ignore").decode()
+    return re.sub(r"[^0-9a-z]+", "_", ascii_text.lower()).strip("_") or "attribute"
+
+
+def widen_attributes(criteria: DataFrame, flags, keys) -> DataFrame:
+    """One 0/1 column per amenity in `flags` (absent means 0) and one nullable
+    text column per free attribute in `keys`, in one projection."""
+    cols = [F.coalesce(F.array_contains("flags", f), F.lit(False)).cast("int").alias(column_name(f)) for f in flags]
+    cols += [F.try_element_at("general", F.lit(k)).alias(column_name(k)) for k in keys]
+    return criteria.select("page_id", *cols)
+
+
+def attribute_keys(criteria: DataFrame) -> list[str]:
+    """The distinct free-attribute names of the criteria lists, sorted (the
+    vocabulary of the site's criteria, a short list)."""
+    rows = criteria.select(F.explode(F.map_keys("general")).alias("k")).distinct().orderBy("k").collect()
+    return [r["k"] for r in rows]

@@ -278,6 +278,19 @@ def extract_energy_job(spark, root):
     return P.extract_energy(_t(spark, root, "listing_page"))
 
 
+def discover_flags_job(spark, root):
+    return P.discover_flags(P.extract_criteria(_t(spark, root, "listing_page")))
+
+
+def widen_attributes_job(spark, root):
+    """Criteria of every page as one 0/1 column per discovered amenity (first-seen
+    order) and one column per free attribute.  The column lists are the site's
+    amenity and attribute vocabularies, read first as short lists."""
+    criteria = P.extract_criteria(_t(spark, root, "listing_page"))
+    flags = [r["flag"] for r in P.discover_flags(criteria).orderBy("rank").collect()]
+    return P.widen_attributes(criteria, flags, P.attribute_keys(criteria))
+
+
 def harvest_ad_links_job(spark, root):
     return P.harvest_ad_links(_t(spark, root, "listing_page"))
 

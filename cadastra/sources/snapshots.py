@@ -13,19 +13,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "liens_annonces_"
-_NAME_RE = r"([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)\.txt$"
+_TIME_RE = r"([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)\."
 
 
-def snapshot_time(name: Column) -> Column:
-    """Instant of a name ending 'Y-M-D-h-m-s-u.txt' (unpadded parts, u microseconds,
-    so u=852 is 0.000852 s); NULL when the name does not parse."""
+def file_time(name: Column, extension: str = "txt") -> Column:
+    """Instant of a file name ending 'Y-M-D-h-m-s-u.<extension>' (unpadded parts,
+    u microseconds, so u=852 is 0.000852 s); NULL when the name does not parse."""
+    pattern = _TIME_RE + extension + "$"
+
     def part(i):
-        return F.regexp_extract(name, _NAME_RE, i).try_cast("bigint")
+        return F.regexp_extract(name, pattern, i).try_cast("bigint")
     micros = part(7)
     secs = (part(6).cast("decimal(20,6)") + micros.cast("decimal(20,6)") / F.lit(1000000)).cast("decimal(16,6)")
     ts = F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
                                   part(4).cast("int"), part(5).cast("int"), secs)
-    return F.when(name.rlike(_NAME_RE) & (micros < 1000000), ts)
+    return F.when(name.rlike(pattern) & (micros < 1000000), ts)
+
+
+def snapshot_time(name: Column) -> Column:
+    """Instant of a snapshot file name ending 'Y-M-D-h-m-s-u.txt'."""
+    return file_time(name, "txt")
 
 
 def snapshot_name(ts: dt.datetime, prefix: str = SNAPSHOT_PREFIX) -> str:

@@ -299,3 +299,18 @@ def test_csv_export_round_trip_with_nested_columns(spark):
                                 "polygons array<array<array<array<double>>>>, geometry string")
     back = sorted(map(tuple, C.read_csv_export(spark, path, schema).collect()))
     assert back == [(0, "a,\"b\"", [[[[1.5, 2.0]]]], "Polygon"), (1, "c\nd", None, None)]
+
+
+def test_discover_flags_in_first_seen_order_and_widen(spark):
+    criteria = spark.createDataFrame(
+        [(3, ["Jardin", "Parking / Garage"], {"Chauffage": "gaz"}),
+         (1, ["Balcon / Terrasse", "Nombre de pièces"], {}),
+         (2, ["Parking / Garage", "Balcon / Terrasse"], {"Exposition": "Sud", "Chauffage": "fioul"}),
+         (4, None, None)],
+        "page_id long, flags array<string>, general map<string,string>")
+    flags = [r.flag for r in P.discover_flags(criteria).orderBy("rank").collect()]
+    assert flags == ["Balcon / Terrasse", "Parking / Garage", "Jardin"]
+    wide = {r.page_id: r.asDict() for r in P.widen_attributes(criteria, flags, P.attribute_keys(criteria)).collect()}
+    assert list(wide[3]) == ["page_id", "balcon_terrasse", "parking_garage", "jardin", "chauffage", "exposition"]
+    assert wide[3]["jardin"] == 1 and wide[1]["jardin"] == 0 and wide[4]["parking_garage"] == 0
+    assert wide[2]["exposition"] == "Sud" and wide[1]["chauffage"] is None
