@@ -314,3 +314,18 @@ def test_discover_flags_in_first_seen_order_and_widen(spark):
     assert list(wide[3]) == ["page_id", "balcon_terrasse", "parking_garage", "jardin", "chauffage", "exposition"]
     assert wide[3]["jardin"] == 1 and wide[1]["jardin"] == 0 and wide[4]["parking_garage"] == 0
     assert wide[2]["exposition"] == "Sud" and wide[1]["chauffage"] is None
+
+
+def test_import_manifest_counts_rows_and_survives_a_bad_file(spark):
+    from pyspark.sql.types import StructType
+    base = job_dir(spark, "manifest_test")
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "name string, n int")
+    C.write_csv_export(df, f"{base}/x.csv", ["name"])
+    schema = StructType.fromDDL("row_index bigint, name string, n int")
+    entries = [C.ImportEntry(f"{base}/x.csv", schema, f"{base}/tables/t", "t"),
+               C.ImportEntry(f"{base}/missing.csv", schema, f"{base}/tables/u", "u"),
+               C.ImportEntry(f"{base}/x.csv", schema, f"{base}/tables/t", "t")]
+    got = [tuple(r) for r in C.import_manifest(spark, entries).collect()]
+    assert got == [(f"{base}/x.csv", "t", 3), (f"{base}/missing.csv", "u", 0), (f"{base}/x.csv", "t", 3)]
+    from cadastra.sources import versioned
+    assert versioned.read_latest(spark, f"{base}/tables/t").count() == 6
