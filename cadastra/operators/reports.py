@@ -109,3 +109,26 @@ def median_export_micros(raw: DataFrame) -> int:
     used to split older and newer loads."""
     p = exact_median(raw.select(micros_since_epoch("exported_at").alias("t")), [], "t", "p").first()["p"]
     return int(p)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statement over listing_export (registered as a view under its own name)
+# stating what listing_price_history returns; tests compare the job with it.
+def _listing_price_sql() -> str:
+    from cadastra.operators.listings import _sql_integer
+    return f"""
+WITH priced AS (
+  SELECT lien, export_file, exported_at, seq, {_sql_integer('prix')} AS prix FROM listing_export
+  WHERE lien IS NOT NULL),
+last AS (
+  SELECT lien, export_file, arg_max(exported_at, (seq, exported_at)) AS exported_at,
+    arg_max(prix, (seq, exported_at)) AS prix
+  FROM priced WHERE prix IS NOT NULL GROUP BY lien, export_file)
+SELECT lien, export_file, exported_at, prix,
+  lag(prix) OVER (PARTITION BY lien ORDER BY exported_at, export_file) AS prev_prix,
+  prix - lag(prix) OVER (PARTITION BY lien ORDER BY exported_at, export_file) AS change
+FROM last
+"""
+
+
+LISTING_PRICE_HISTORY_SQL = _listing_price_sql()

@@ -63,3 +63,21 @@ def read_snapshot_archive(spark: SparkSession, archive_dir: str, prefix: str = S
     df = spark.read.option("recursiveFileLookup", "true").text(archive_dir)
     name = F.regexp_extract(F.col("_metadata.file_path"), rf"({prefix}[^/]*\.txt)", 1)
     return df.select(name.alias("file_name"), F.col("value").alias("line"))
+
+
+# DuckDB statement over link_snapshot (registered as a view under its own name)
+# stating what latest_snapshot_links returns; tests compare the job with it.
+_SQL_PART = "TRY_CAST(regexp_extract(file_name, '" + _TIME_RE + "txt$', {i}) AS BIGINT)"
+LATEST_SNAPSHOT_LINKS_SQL = f"""
+WITH files AS (
+  SELECT file_name, CASE WHEN {_SQL_PART.format(i=7)} < 1000000 THEN
+    TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d.%06d', {_SQL_PART.format(i=1)}, {_SQL_PART.format(i=2)},
+                    {_SQL_PART.format(i=3)}, {_SQL_PART.format(i=4)}, {_SQL_PART.format(i=5)},
+                    {_SQL_PART.format(i=6)}, {_SQL_PART.format(i=7)}) AS TIMESTAMP) END AS snapshot_ts
+  FROM (SELECT DISTINCT file_name FROM link_snapshot)),
+newest AS (SELECT * FROM files WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM files))
+SELECT DISTINCT url, snapshot_ts FROM (
+  SELECT trim(regexp_replace(trim(l.line), ';$', '')) AS url, n.snapshot_ts
+  FROM link_snapshot l JOIN newest n ON l.file_name = n.file_name)
+WHERE url <> ''
+"""

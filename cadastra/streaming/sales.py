@@ -44,3 +44,14 @@ def stream_sales_by_year(spark: SparkSession, source_dir: str, schema: StructTyp
 
 def read_running_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return versioned.read_latest(spark, table_dir)
+
+
+# DuckDB statement over land_sale_feature (registered as a view under its own
+# name) stating the running table's final state; tests compare the stream with it.
+SALES_BY_YEAR_SQL = """
+WITH sales AS (
+  SELECT idmutinvar, any_value(code_insee) AS code_insee, any_value(anneemut) AS anneemut,
+    first(valeur_fonciere ORDER BY valeur_fonciere NULLS LAST) AS valeur_fonciere
+  FROM land_sale_feature GROUP BY idmutinvar)
+SELECT code_insee, anneemut, count(*) AS n, sum(valeur_fonciere) AS value_sum FROM sales GROUP BY ALL
+"""

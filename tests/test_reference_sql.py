@@ -7,8 +7,10 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from cadastra.operators import indicators, listings, registry, sales, towns
+from cadastra.operators import indicators, listings, registry, reports, sales, towns
 from cadastra.plans import jobs
+from cadastra.sources import snapshots
+from cadastra.streaming import sales as streamed_sales
 
 CASES = {
     "drop_incomplete_listings": (jobs.drop_incomplete_listings_job, listings.DROP_INCOMPLETE_LISTINGS_SQL),
@@ -67,3 +69,22 @@ def test_listing_job_matches_reference_sql(spark, ducks, name, data):
     root, con = ducks[data]
     report = oracle.diff(job(spark, root), con, sql)
     assert report == "", f"{name} on {data}:\n{report}"
+
+MORE_CASES = {
+    "count_town_facilities": (jobs.count_town_facilities_job, towns.TOWN_FACILITY_COUNTS_SQL),
+    "build_town_profiles": (jobs.build_town_profiles_job, towns.TOWN_PROFILES_WITHIN_50_KM_SQL),
+    "decode_points": (jobs.decode_points_job, towns.DECODED_POINTS_SQL),
+    "indicators_for_towns": (jobs.indicators_for_towns_job, towns.INDICATORS_FOR_MATCHED_TOWNS_SQL),
+    "listing_price_history": (jobs.listing_price_history_job, reports.LISTING_PRICE_HISTORY_SQL),
+    "load_latest_link_snapshot": (jobs.load_latest_link_snapshot_job, snapshots.LATEST_SNAPSHOT_LINKS_SQL),
+    "stream_sales_by_year": (jobs.stream_sales_by_year_job, streamed_sales.SALES_BY_YEAR_SQL),
+}
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_jobs_match_reference_sql(spark, ducks, name, data):
+    job, sql = MORE_CASES[name]
+    root, con = ducks[data]
+    report = oracle.diff(job(spark, root), con, sql)
+    assert report == "", f"{name} on {data}:\n{report}"
