@@ -15,9 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.operators.listings import advertiser_only_towns, apply_aliases
+from cadastra.operators.listings import CLEAN_LISTING_ROWS_SQL_CTE, advertiser_only_towns, apply_aliases
 from cadastra.operators.ordering import EXPORT_ORDER, assign_dense_ids, keep_first
-from cadastra.operators.registry import lookup_postal_codes
+from cadastra.operators.registry import ADVERTISER_TOWNS_SQL_CTE, lookup_postal_codes
 
 APARTMENT_COLUMNS = (
     "id_appartement", "ref_annonce", "prix", "prix_au_m2", "surf_hab_m2", "num_etage", "nb_piece",
@@ -192,3 +192,111 @@ def insert_ignore(target: DataFrame, batch: DataFrame, key: str, id_col: str,
     start = 0 if start is None else int(start) + 1
     numbered = assign_dense_ids(new, list(order), id_col, start=start)
     return target.unionByName(numbered.select(*target.columns))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over listing_export and commune_registry (registered as
+# views under their own names) stating the model's tables and the searches on
+# them; tests compare the jobs with them.
+_EXPORT_ORDER_SQL = "exported_at ASC NULLS FIRST, export_file ASC NULLS FIRST, seq ASC NULLS FIRST"
+
+
+def _fact_sql(kind: str, id_col: str) -> str:
+    return f"""
+{kind}_rows AS (
+  SELECT c.*, row_number() OVER (ORDER BY {_EXPORT_ORDER_SQL}) - 1 AS {id_col},
+    coalesce((SELECT min(v.id_locale) FROM ville v WHERE v.nom = c.ville AND v.code_postal = c.code_postal),
+             (SELECT min(v.id_locale) FROM ville v WHERE v.nom = c.ville)) AS id_locale
+  FROM clean c WHERE type_bien = '{kind}')"""
+
+
+PROPERTY_MODEL_SQL_CTE = CLEAN_LISTING_ROWS_SQL_CTE + ", " + ADVERTISER_TOWNS_SQL_CTE.strip() + f""",
+listing_towns AS (
+  SELECT ville AS nom, code_postal, exported_at AS o_t, export_file AS o_f, seq AS o_s FROM (
+    SELECT *, row_number() OVER (PARTITION BY ville, code_postal ORDER BY {_EXPORT_ORDER_SQL}) AS k FROM clean)
+  WHERE k = 1),
+adv_names AS (
+  SELECT DISTINCT coalesce(a.alias, c.ville_annonceur) AS nom
+  FROM (SELECT DISTINCT ville_annonceur FROM clean
+        WHERE ville_annonceur IS NOT NULL
+          AND ville_annonceur NOT IN (SELECT ville FROM clean WHERE ville IS NOT NULL)) c
+  LEFT JOIN aliases a ON a.token = c.ville_annonceur),
+label_codes AS (
+  SELECT libelle_acheminement, arg_min(code_postal, (code_commune_insee, code_postal)) AS code_postal
+  FROM commune_registry GROUP BY libelle_acheminement),
+adv_towns AS (
+  SELECT n.nom, coalesce(l.code_postal, '') AS code_postal
+  FROM adv_names n LEFT JOIN label_codes l ON upper(replace(n.nom, '-', ' ')) = l.libelle_acheminement),
+town_rows AS (
+  SELECT 0 AS part, o_t, o_f, o_s, nom, code_postal FROM listing_towns
+  UNION ALL
+  SELECT 1, NULL, NULL, NULL, nom, code_postal FROM adv_towns a
+  WHERE NOT EXISTS (SELECT 1 FROM listing_towns t WHERE t.nom = a.nom AND t.code_postal = a.code_postal)),
+ville AS (
+  SELECT row_number() OVER (ORDER BY part, o_t NULLS FIRST, o_f NULLS FIRST, o_s NULLS FIRST,
+                                     nom NULLS FIRST, code_postal NULLS FIRST) - 1 AS id_locale, nom, code_postal
+  FROM town_rows),
+agency_first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY agence, nom_contact ORDER BY {_EXPORT_ORDER_SQL}) AS k FROM clean)
+  WHERE k = 1),
+agence AS (
+  SELECT row_number() OVER (ORDER BY {_EXPORT_ORDER_SQL}) - 1 AS id_agence, f.agence AS nom_agence, f.nom_contact,
+    coalesce(a.alias, f.ville_annonceur) AS ville_annonceur, f.lien_annonceur,
+    (SELECT min(v.id_locale) FROM ville v WHERE v.nom = coalesce(a.alias, f.ville_annonceur)) AS id_locale
+  FROM agency_first f LEFT JOIN aliases a ON a.token = f.ville_annonceur),
+{_fact_sql('appartement', 'id_appartement').strip()},
+{_fact_sql('maison', 'id_maison').strip()},
+agency_ids AS (SELECT nom_agence, min(id_agence) AS id_agence FROM agence GROUP BY nom_agence),
+properties AS (
+  SELECT 'appartement' AS type_bien, id_appartement AS id_bien, ref_annonce, prix, prix_au_m2, surf_hab_m2,
+    nb_piece, lien, agence FROM appartement_rows
+  UNION ALL
+  SELECT 'maison', id_maison, ref_annonce, prix, prix_au_m2, surf_hab_m2, nb_piece, lien, agence
+  FROM maison_rows)"""
+
+TOWN_DIMENSION_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT id_locale, nom, code_postal FROM ville
+"""
+
+AGENCY_DIMENSION_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT id_agence, nom_agence, nom_contact, ville_annonceur, lien_annonceur, id_locale FROM agence
+"""
+
+APARTMENT_TABLE_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT id_appartement, ref_annonce, prix, prix_au_m2, surf_hab_m2, etage AS num_etage, nb_piece, nb_chambre,
+  lab_dpe, conso_elec, lab_gpe, emis_gpe, lien AS lien_appartement, date_maj, id_locale
+FROM appartement_rows
+"""
+
+HOUSE_TABLE_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT id_maison, ref_annonce, prix, prix_au_m2, surf_hab_m2, surf_terrain_m2, nb_piece, nb_chambre,
+  lab_dpe, conso_elec, lab_gpe, emis_gpe, lien AS lien_maison, date_maj, id_locale
+FROM maison_rows
+"""
+
+AGENCY_BRIDGES_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT p.type_bien AS kind, p.id_bien, a.id_agence
+FROM properties p JOIN agency_ids a ON a.nom_agence = p.agence
+"""
+
+PROPERTIES_PRICED_150K_TO_300K_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT type_bien, id_bien, ref_annonce, prix, prix_au_m2, surf_hab_m2, nb_piece, lien FROM properties
+WHERE prix BETWEEN 150000 AND 300000
+"""
+
+PROPERTIES_OF_50_TO_150_M2_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT type_bien, id_bien, ref_annonce, prix, prix_au_m2, surf_hab_m2, nb_piece, lien FROM properties
+WHERE surf_hab_m2 BETWEEN 50 AND 150
+"""
+
+PROPERTIES_OF_FIRST_AGENCY_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT p.type_bien, p.id_bien, p.ref_annonce, p.prix, p.prix_au_m2, p.surf_hab_m2, p.nb_piece, p.lien
+FROM properties p JOIN agency_ids a ON a.nom_agence = p.agence WHERE a.id_agence = 0
+"""
+
+FIRST_FIVE_PRICED_PROPERTIES_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """,
+priced AS (SELECT * FROM properties WHERE prix BETWEEN 150000 AND 300000)
+SELECT type_bien, id_bien, prix, (SELECT count(*) FROM priced) AS total FROM priced
+ORDER BY type_bien, id_bien LIMIT 5
+"""

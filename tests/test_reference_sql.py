@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from cadastra.operators import indicators, listings, registry, reports, sales, towns
+from cadastra.operators import indicators, listings, model, registry, reports, sales, towns
 from cadastra.plans import jobs
 from cadastra.sources import snapshots
 from cadastra.streaming import sales as streamed_sales
@@ -88,3 +88,25 @@ def test_more_jobs_match_reference_sql(spark, ducks, name, data):
     root, con = ducks[data]
     report = oracle.diff(job(spark, root), con, sql)
     assert report == "", f"{name} on {data}:\n{report}"
+
+
+MODEL_CASES = {
+    "build_town_dim": (jobs.build_town_dim_job, model.TOWN_DIMENSION_SQL),
+    "build_agency_dim": (jobs.build_agency_dim_job, model.AGENCY_DIMENSION_SQL),
+    "build_apartment_table": (jobs.build_apartment_table_job, model.APARTMENT_TABLE_SQL),
+    "build_house_table": (jobs.build_house_table_job, model.HOUSE_TABLE_SQL),
+    "build_agency_bridges": (jobs.build_agency_bridges_job, model.AGENCY_BRIDGES_SQL),
+    "properties_by_price": (jobs.properties_by_price_job, model.PROPERTIES_PRICED_150K_TO_300K_SQL),
+    "properties_by_area": (jobs.properties_by_area_job, model.PROPERTIES_OF_50_TO_150_M2_SQL),
+    "properties_by_agency": (jobs.properties_by_agency_job, model.PROPERTIES_OF_FIRST_AGENCY_SQL),
+    "preview_result": (jobs.preview_result_job, model.FIRST_FIVE_PRICED_PROPERTIES_SQL),
+}
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+@pytest.mark.parametrize("name", sorted(MODEL_CASES))
+def test_model_jobs_match_reference_sql(spark, ducks, name, data):
+    job, sql = MODEL_CASES[name]
+    root, con = ducks[data]
+    report = oracle.diff(job(spark, root), con, sql)
+    assert report == "", f"{name} on {data}:\n{report}"
