@@ -132,3 +132,25 @@ FROM last
 
 
 LISTING_PRICE_HISTORY_SQL = _listing_price_sql()
+
+
+def _asking_vs_sold_sql() -> str:
+    from cadastra.operators.indicators import MARKET_INDICATOR_ROWS_SQL_CTE
+    from cadastra.operators.listings import CLEAN_LISTING_ROWS_SQL_CTE
+    return "WITH " + CLEAN_LISTING_ROWS_SQL_CTE + ", " + MARKET_INDICATOR_ROWS_SQL_CTE + """,
+asking AS (
+  SELECT upper(ville) AS ville, median(prix_au_m2) AS asking_median FROM clean
+  WHERE ville IS NOT NULL AND prix_au_m2 IS NOT NULL GROUP BY upper(ville)),
+codes AS (SELECT nom_commune, min(code_commune_insee) AS code_insee FROM commune_registry GROUP BY nom_commune),
+sold AS (
+  SELECT code_insee, max(annee_mutation) AS annee_mutation,
+    arg_max(prix_m2_median_cod111, (annee_mutation, prix_m2_median_cod111)) AS sold_median
+  FROM indicators WHERE prix_m2_median_cod111 IS NOT NULL AND NOT isnan(prix_m2_median_cod111)
+  GROUP BY code_insee)
+SELECT a.ville, c.code_insee, a.asking_median, s.annee_mutation, s.sold_median,
+  a.asking_median / s.sold_median AS ratio
+FROM asking a JOIN codes c ON c.nom_commune = replace(a.ville, '-', ' ') JOIN sold s ON s.code_insee = c.code_insee
+"""
+
+
+ASKING_VS_SOLD_BY_TOWN_SQL = _asking_vs_sold_sql()

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from cadastra.operators import indicators, listings, model, registry, reports, sales, towns
+from cadastra.operators import descriptions, indicators, listings, model, registry, reports, sales, towns
 from cadastra.plans import jobs
 from cadastra.sources import snapshots
 from cadastra.streaming import sales as streamed_sales
@@ -110,3 +110,19 @@ def test_model_jobs_match_reference_sql(spark, ducks, name, data):
     root, con = ducks[data]
     report = oracle.diff(job(spark, root), con, sql)
     assert report == "", f"{name} on {data}:\n{report}"
+
+
+STORE_CASES = {
+    "upsert_descriptions": (jobs.upsert_descriptions_job, descriptions.MERGED_DESCRIPTION_STORE_SQL),
+    "search_descriptions": (jobs.search_descriptions_job, descriptions.ROSNAC_WITH_PARKING_SQL),
+    "town_asking_vs_sold": (jobs.town_asking_vs_sold_job, reports.ASKING_VS_SOLD_BY_TOWN_SQL),
+}
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+@pytest.mark.parametrize("name", sorted(STORE_CASES))
+def test_store_and_report_jobs_match_reference_sql(spark, ducks, name, data):
+    job, sql = STORE_CASES[name]
+    root, con = ducks[data]
+    report = oracle.diff(job(spark, root), con, sql)
+    assert report == "", f"{name} on {data}:\n{report}"
