@@ -140,8 +140,10 @@ def _not_unique(df: DataFrame, table: str, key: str) -> DataFrame:
     return _violations(dup, table, "unique", key)
 
 
-def _is_null(df: DataFrame, table: str, key: str, rule: str = "not_null") -> DataFrame:
-    return _violations(df.where(F.col(key).isNull()), table, rule, key)
+def _is_null(df: DataFrame, table: str, col: str, rule: str = "not_null", key: str | None = None) -> DataFrame:
+    """Rows where `col` is NULL, reported by the row's own key (`col` itself when
+    it is the key, which then shows as NULL)."""
+    return _violations(df.where(F.col(col).isNull()), table, rule, key or col)
 
 
 def _missing_ref(df: DataFrame, table: str, col: str, ref: DataFrame, ref_col: str, rule: str) -> DataFrame:
@@ -164,7 +166,7 @@ def check_model_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         _not_unique(aa, "appartement_agence", "id_appartement"),
         _is_null(aa, "appartement_agence", "id_appartement"),
         _not_unique(ma, "maison_agence", "id_maison"), _is_null(ma, "maison_agence", "id_maison"),
-        _is_null(mai, "maison", "id_locale", "id_locale_not_null"),
+        _is_null(mai, "maison", "id_locale", "id_locale_not_null", "id_maison"),
         _missing_ref(a, "agence", "id_locale", v, "id_locale", "foreign_key_ville"),
         _missing_ref(apt, "appartement", "id_locale", v, "id_locale", "foreign_key_ville"),
         _missing_ref(mai, "maison", "id_locale", v, "id_locale", "foreign_key_ville"),
@@ -172,8 +174,8 @@ def check_model_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         _missing_ref(aa, "appartement_agence", "id_agence", a, "id_agence", "foreign_key_agence"),
         _missing_ref(ma, "maison_agence", "id_maison", mai, "id_maison", "foreign_key_maison"),
         _missing_ref(ma, "maison_agence", "id_agence", a, "id_agence", "foreign_key_agence"),
-        _is_null(aa, "appartement_agence", "id_agence", "id_agence_not_null"),
-        _is_null(ma, "maison_agence", "id_agence", "id_agence_not_null"),
+        _is_null(aa, "appartement_agence", "id_agence", "id_agence_not_null", "id_appartement"),
+        _is_null(ma, "maison_agence", "id_agence", "id_agence_not_null", "id_maison"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -300,3 +302,19 @@ priced AS (SELECT * FROM properties WHERE prix BETWEEN 150000 AND 300000)
 SELECT type_bien, id_bien, prix, (SELECT count(*) FROM priced) AS total FROM priced
 ORDER BY type_bien, id_bien LIMIT 5
 """
+
+MODEL_TABLE_COUNTS_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT 'ville' AS table_name, count(*) AS rows FROM ville
+UNION ALL SELECT 'agence', count(*) FROM agence
+UNION ALL SELECT 'appartement', count(*) FROM appartement_rows
+UNION ALL SELECT 'maison', count(*) FROM maison_rows
+UNION ALL SELECT 'appartement_agence', count(*) FROM appartement_rows p JOIN agency_ids a ON a.nom_agence = p.agence
+UNION ALL SELECT 'maison_agence', count(*) FROM maison_rows p JOIN agency_ids a ON a.nom_agence = p.agence
+"""
+
+# Ids, keys and bridges hold by construction; the one rule the built model can
+# break is a house without a town (its title names none), reported by its id.
+HOUSES_WITHOUT_TOWN_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
+SELECT 'maison' AS table_name, 'id_locale_not_null' AS rule, CAST(id_maison AS VARCHAR) AS key_value
+FROM maison_rows WHERE id_locale IS NULL
+"""

@@ -114,3 +114,23 @@ codes AS (
 SELECT t.town, coalesce(c.code_postal, '') AS code_postal
 FROM advertiser_towns t LEFT JOIN codes c ON upper(replace(t.town, '-', ' ')) = c.libelle_acheminement
 """
+
+# Letters strip_accents leaves alone, with their ASCII spelling.
+_SQL_ASCII_SPECIALS = (("œ", "oe"), ("Œ", "OE"), ("æ", "ae"), ("Æ", "AE"), ("ß", "ss"), ("°", "deg"))
+
+
+def _sql_ascii(c: str) -> str:
+    out = f"strip_accents({c})"
+    for k, v in _SQL_ASCII_SPECIALS:
+        out = f"replace({out}, '{k}', '{v}')"
+    return out
+
+
+ADVERTISER_TOWN_OF_LISTINGS_SQL = "WITH " + ADVERTISER_TOWNS_SQL_CTE + f"""
+SELECT l.export_file, l.seq, {_sql_ascii('l.nom_annonceur')} AS nom_ascii,
+  CASE WHEN t.token IS NOT NULL THEN l.lien_annonceur END AS lien_annonceur,
+  coalesce(a.alias, t.token) AS town
+FROM listing_export l
+LEFT JOIN (SELECT DISTINCT lien_annonceur, token FROM tokens) t ON t.lien_annonceur = l.lien_annonceur
+LEFT JOIN aliases a ON a.token = t.token
+"""

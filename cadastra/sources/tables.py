@@ -31,3 +31,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def scan_table(spark: SparkSession, root: str, name: str = "stored_description") -> DataFrame:
     """Every row and column of one named table, repeats kept."""
     return read_table(spark, root, name)
+
+
+# The default scan: every row and column of the description store.
+STORED_DESCRIPTIONS_SQL = "SELECT * FROM stored_description"

@@ -170,7 +170,7 @@ def test_constraint_check_reports_broken_rows(spark):
     assert ("ville", "unique", "0") in got
     assert ("agence", "foreign_key_ville", "7") in got
     assert ("appartement", "foreign_key_ville", "5") in got
-    assert ("maison", "id_locale_not_null", None) in got
+    assert ("maison", "id_locale_not_null", "0") in got
     assert ("appartement_agence", "foreign_key_appartement", "9") in got
     assert ("maison_agence", "foreign_key_agence", "3") in got
     assert len(got) == 6

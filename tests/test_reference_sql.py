@@ -9,7 +9,7 @@ import pytest
 import oracle
 from cadastra.operators import descriptions, indicators, listings, model, registry, reports, sales, towns
 from cadastra.plans import jobs
-from cadastra.sources import snapshots
+from cadastra.sources import snapshots, tables
 from cadastra.streaming import sales as streamed_sales
 
 CASES = {
@@ -126,3 +126,21 @@ def test_store_and_report_jobs_match_reference_sql(spark, ducks, name, data):
     root, con = ducks[data]
     report = oracle.diff(job(spark, root), con, sql)
     assert report == "", f"{name} on {data}:\n{report}"
+
+
+MISC_CASES = {
+    "build_property_model": (jobs.build_property_model_job, model.MODEL_TABLE_COUNTS_SQL),
+    "check_model_constraints": (jobs.check_model_constraints_job, model.HOUSES_WITHOUT_TOWN_SQL),
+    "search_towns": (jobs.search_towns_job, towns.NEAR_URBAN_TOWNS_WITH_TOWN_HALL_SQL),
+    "scan_table": (jobs.scan_table_job, tables.STORED_DESCRIPTIONS_SQL),
+    "normalize_advertiser_town": (jobs.normalize_advertiser_town_job, registry.ADVERTISER_TOWN_OF_LISTINGS_SQL),
+}
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+@pytest.mark.parametrize("name", sorted(MISC_CASES))
+def test_misc_jobs_match_reference_sql(spark, ducks, name, data):
+    job, sql = MISC_CASES[name]
+    root, con = ducks[data]
+    report = oracle.diff(job(spark, root), con, sql)
+    assert report == "", f"{name} on {data}:\n{report}"
