@@ -49,6 +49,16 @@ CLEAN_COLUMNS = (
     "ville_annonceur", "lien_annonceur",
 )
 
+# Raw columns the clean table is computed from.  Jobs that need no description
+# text select these before the keep-first, so long descriptions never travel
+# through its shuffle.
+CLEAN_INPUT_COLUMNS = (
+    "export_file", "seq", "exported_at", "type_bien", "ville", "code_postal", "ref_annonce", "lien", "prix",
+    "surface_habitable", "surface_terrain", "nombre_pieces", "nombre_chambres", "mise_a_jour", "etiquette_dpe",
+    "consommation_energetique", "etiquette_gpe", "emission_gpe", "nom_annonceur", "ville_annonceur",
+    "lien_annonceur",
+)
+
 DESCRIPTION_TEXT = ("chauffage", "exposition", "dependance")
 AMENITY_FLAGS = ("parking", "jardin", "balcon", "ascenseur", "proximite")
 
@@ -234,7 +244,8 @@ def clean_listings_full(raw: DataFrame, networks: Sequence[str] = NETWORKS,
 
 def clean_listings(raw: DataFrame, networks: Sequence[str] = NETWORKS,
                    standalone: Sequence[str] = STANDALONE_AGENCIES) -> DataFrame:
-    return clean_listings_full(raw, networks, standalone).select(*CLEAN_COLUMNS)
+    """The clean listing table (CLEAN_COLUMNS), computed from the raw columns it needs only."""
+    return clean_listings_full(raw.select(*CLEAN_INPUT_COLUMNS), networks, standalone).select(*CLEAN_COLUMNS)
 
 
 def dedupe_listings_keep_first(raw: DataFrame) -> DataFrame:

@@ -15,7 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.operators.listings import CLEAN_LISTING_ROWS_SQL_CTE, advertiser_only_towns, apply_aliases
+from cadastra.operators.listings import (
+    CLEAN_INPUT_COLUMNS,
+    CLEAN_LISTING_ROWS_SQL_CTE,
+    advertiser_only_towns,
+    apply_aliases,
+)
 from cadastra.operators.ordering import EXPORT_ORDER, assign_dense_ids, keep_first
 from cadastra.operators.registry import ADVERTISER_TOWNS_SQL_CTE, lookup_postal_codes
 
@@ -29,6 +34,9 @@ HOUSE_COLUMNS = (
 )
 KINDS = {"appartement": ("id_appartement", "lien_appartement"), "maison": ("id_maison", "lien_maison")}
 
+# Raw listing columns the model is built from: the clean table's inputs plus the floor.
+MODEL_INPUT_COLUMNS = (*CLEAN_INPUT_COLUMNS, "etage")
+
 
 def build_town_dim(clean: DataFrame, registry: DataFrame,
                    aliases: DataFrame | Mapping[str, str] | None = None,

@@ -98,7 +98,8 @@ def advertiser_only_towns_job(spark, root):
 
 def assign_dense_ids_job(spark, root, type_bien: str = "appartement"):
     from cadastra.operators.ordering import EXPORT_ORDER, assign_dense_ids
-    clean = L.clean_listings_full(_t(spark, root, "listing_export")).where(F.col("type_bien") == type_bien)
+    raw = _t(spark, root, "listing_export").select(*L.CLEAN_INPUT_COLUMNS)
+    clean = L.clean_listings_full(raw).where(F.col("type_bien") == type_bien)
     return assign_dense_ids(clean.select("export_file", "seq", "exported_at"), list(EXPORT_ORDER), "id") \
         .select("export_file", "seq", "id")
 
@@ -121,7 +122,7 @@ def _model_parts(spark: SparkSession, root: str, with_agencies: bool = True):
     plain scans, and a lost executor recomputes one stage, not the chain."""
     base = job_dir(spark, "property_model")
     raw = _t(spark, root, "listing_export")
-    clean = _materialized(spark, L.clean_listings_full(raw), base, "clean_listings")
+    clean = _materialized(spark, L.clean_listings_full(raw.select(*M.MODEL_INPUT_COLUMNS)), base, "clean_listings")
     aliases = _materialized(spark, L.town_alias_map(raw), base, "town_aliases")
     ville = _materialized(spark, M.build_town_dim(clean, _t(spark, root, "commune_registry"), aliases), base, "ville")
     agence = _materialized(spark, M.build_agency_dim(clean, ville, aliases), base, "agence") if with_agencies else None
@@ -210,13 +211,13 @@ def insert_ignore_listings_job(spark, root):
     raw = _t(spark, root, "listing_export")
     cut = T.median_export_micros(raw)
     before = raw.where(T.micros_since_epoch("exported_at") < cut)
-    old_clean = L.clean_listings_full(before)
+    old_clean = L.clean_listings_full(before.select(*M.MODEL_INPUT_COLUMNS))
     old_ville = M.build_town_dim(old_clean, _t(spark, root, "commune_registry"), L.town_alias_map(before))
     target = M.build_fact_full(old_clean, old_ville, "appartement").select("id_appartement", "lien_appartement", "prix")
     d = job_dir(spark, "appartement_store")
     versioned.write_version(target, d, 0)
     stored = spark.read.parquet(versioned.version_path(d, 0))
-    batch = L.clean_listings_full(raw).where((F.col("type_bien") == "appartement")
+    batch = L.clean_listings_full(raw.select(*M.MODEL_INPUT_COLUMNS)).where((F.col("type_bien") == "appartement")
                                              & (T.micros_since_epoch("exported_at") >= cut)) \
         .select(F.col("lien").alias("lien_appartement"), "prix", "exported_at", "export_file", "seq")
     merged = M.insert_ignore(stored, batch, "lien_appartement", "id_appartement")
@@ -233,7 +234,7 @@ def approx_distinct_listings_by_town_job(spark, root):
 
 
 def price_estimation_model_job(spark, root):
-    return E.estimate_prices(clean_full(spark, root))
+    return E.estimate_prices(L.clean_listings_full(_t(spark, root, "listing_export").select(*L.CLEAN_INPUT_COLUMNS)))
 
 
 # --------------------------------------------------------------- descriptions
