@@ -143,47 +143,57 @@ def _violations(df: DataFrame, table: str, rule: str, key: str) -> DataFrame:
                      F.col(key).cast("string").alias("key_value"))
 
 
-def _not_unique(df: DataFrame, table: str, key: str) -> DataFrame:
-    dup = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-    return _violations(dup, table, "unique", key)
+def _key_rules(df: DataFrame, table: str, key: str) -> DataFrame:
+    """'unique' and 'not_null' breaks of one id column in a single aggregation:
+    a repeated id gives one 'unique' row, NULL ids one 'not_null' row."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    broken = counts.where(F.col(key).isNull() | (F.col("_n") > 1))
+    return broken.select(F.lit(table).alias("table_name"),
+                         F.when(F.col(key).isNull(), F.lit("not_null")).otherwise(F.lit("unique")).alias("rule"),
+                         F.col(key).cast("string").alias("key_value"))
 
 
-def _is_null(df: DataFrame, table: str, col: str, rule: str = "not_null", key: str | None = None) -> DataFrame:
-    """Rows where `col` is NULL, reported by the row's own key (`col` itself when
-    it is the key, which then shows as NULL)."""
-    return _violations(df.where(F.col(col).isNull()), table, rule, key or col)
+def _is_null(df: DataFrame, table: str, col: str, rule: str, key: str) -> DataFrame:
+    """Rows where `col` is NULL, reported by the row's own key."""
+    return _violations(df.where(F.col(col).isNull()), table, rule, key)
 
 
-def _missing_ref(df: DataFrame, table: str, col: str, ref: DataFrame, ref_col: str, rule: str) -> DataFrame:
-    keys = ref.select(F.col(ref_col).alias(col)).distinct()
-    miss = df.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return _violations(miss, table, rule, col)
+def _missing_refs(refs: list[tuple[DataFrame, str, str]], ref: DataFrame, ref_col: str, rule: str) -> DataFrame:
+    """Non-null references (table, column) absent from ref[ref_col], all tables
+    checked in one anti join."""
+    values = None
+    for df, table, col in refs:
+        part = df.where(F.col(col).isNotNull()).select(F.lit(table).alias("table_name"), F.col(col).alias("_ref"))
+        values = part if values is None else values.unionByName(part)
+    keys = ref.select(F.col(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    miss = values.join(keys, "_ref", "left_anti")
+    return miss.select("table_name", F.lit(rule).alias("rule"), F.col("_ref").cast("string").alias("key_value"))
 
 
 def check_model_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every row breaking a primary-key, unique, not-null or foreign-key rule,
-    one row per (table, rule, key value)."""
+    one row per (table, rule, key value).  Key rules take one aggregation per
+    table and each referenced table one anti join for all its references."""
     v, a = tables["ville"], tables["agence"]
     apt, mai = tables["appartement"], tables["maison"]
     aa, ma = tables["appartement_agence"], tables["maison_agence"]
     parts = [
-        _not_unique(v, "ville", "id_locale"), _is_null(v, "ville", "id_locale"),
-        _not_unique(a, "agence", "id_agence"), _is_null(a, "agence", "id_agence"),
-        _not_unique(apt, "appartement", "id_appartement"), _is_null(apt, "appartement", "id_appartement"),
-        _not_unique(mai, "maison", "id_maison"), _is_null(mai, "maison", "id_maison"),
-        _not_unique(aa, "appartement_agence", "id_appartement"),
-        _is_null(aa, "appartement_agence", "id_appartement"),
-        _not_unique(ma, "maison_agence", "id_maison"), _is_null(ma, "maison_agence", "id_maison"),
+        _key_rules(v, "ville", "id_locale"),
+        _key_rules(a, "agence", "id_agence"),
+        _key_rules(apt, "appartement", "id_appartement"),
+        _key_rules(mai, "maison", "id_maison"),
+        _key_rules(aa, "appartement_agence", "id_appartement"),
+        _key_rules(ma, "maison_agence", "id_maison"),
         _is_null(mai, "maison", "id_locale", "id_locale_not_null", "id_maison"),
-        _missing_ref(a, "agence", "id_locale", v, "id_locale", "foreign_key_ville"),
-        _missing_ref(apt, "appartement", "id_locale", v, "id_locale", "foreign_key_ville"),
-        _missing_ref(mai, "maison", "id_locale", v, "id_locale", "foreign_key_ville"),
-        _missing_ref(aa, "appartement_agence", "id_appartement", apt, "id_appartement", "foreign_key_appartement"),
-        _missing_ref(aa, "appartement_agence", "id_agence", a, "id_agence", "foreign_key_agence"),
-        _missing_ref(ma, "maison_agence", "id_maison", mai, "id_maison", "foreign_key_maison"),
-        _missing_ref(ma, "maison_agence", "id_agence", a, "id_agence", "foreign_key_agence"),
         _is_null(aa, "appartement_agence", "id_agence", "id_agence_not_null", "id_appartement"),
         _is_null(ma, "maison_agence", "id_agence", "id_agence_not_null", "id_maison"),
+        _missing_refs([(a, "agence", "id_locale"), (apt, "appartement", "id_locale"), (mai, "maison", "id_locale")],
+                      v, "id_locale", "foreign_key_ville"),
+        _missing_refs([(aa, "appartement_agence", "id_appartement")], apt, "id_appartement",
+                      "foreign_key_appartement"),
+        _missing_refs([(ma, "maison_agence", "id_maison")], mai, "id_maison", "foreign_key_maison"),
+        _missing_refs([(aa, "appartement_agence", "id_agence"), (ma, "maison_agence", "id_agence")],
+                      a, "id_agence", "foreign_key_agence"),
     ]
     out = parts[0]
     for p in parts[1:]:
