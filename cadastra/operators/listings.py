@@ -387,9 +387,11 @@ FROM listing_export WHERE nom_annonceur IS NOT NULL
 """
 
 # The clean listing table, every raw column kept (as the model and description
-# jobs use it), as a CTE named 'clean'.
-CLEAN_LISTING_ROWS_SQL_CTE = f"""
-normalized AS (
+# jobs use it), as CTEs ending in one named 'clean'.
+def clean_listing_rows_sql_cte(source: str = "listing_export", prefix: str = "") -> str:
+    """The clean listing CTEs over `source`, the last one named '<prefix>clean'."""
+    return f"""
+{prefix}normalized AS (
   SELECT *, {_sql_integer('prix')} AS prix_i,
     {_sql_integer('surface_habitable', 'INTEGER')} AS surf_hab_m2,
     NULLIF({_sql_integer('surface_terrain', 'INTEGER')}, 0) AS surf_terrain_m2,
@@ -398,14 +400,14 @@ normalized AS (
     TRY_CAST(code_postal AS DOUBLE) AS cp,
     NULLIF({_sql_integer('consommation_energetique', 'INTEGER')}, 0) AS conso_elec,
     NULLIF({_sql_integer('emission_gpe', 'INTEGER')}, 0) AS emis_gpe
-  FROM listing_export
+  FROM {source}
   WHERE prix IS NOT NULL AND strpos(prix, '*') = 0 AND code_postal IS NOT NULL
     AND nombre_pieces IS NOT NULL AND ville_annonceur IS NOT NULL),
-ranked AS (
+{prefix}ranked AS (
   SELECT *, row_number() OVER (PARTITION BY type_bien, ville, surf_hab_m2, nb_piece, nom_annonceur
                                ORDER BY exported_at, export_file, seq) AS rn
-  FROM normalized WHERE prix_i IS NOT NULL),
-clean AS (
+  FROM {prefix}normalized WHERE prix_i IS NOT NULL),
+{prefix}clean AS (
   SELECT * EXCLUDE (prix, code_postal, cp, prix_i, rn), prix_i AS prix,
     CASE WHEN cp IS NOT NULL AND NOT isnan(cp) THEN lpad(CAST(CAST(trunc(cp) AS BIGINT) AS VARCHAR), 5, '0') END
       AS code_postal,
@@ -413,7 +415,10 @@ clean AS (
     {_sql_update_time('mise_a_jour')} AS date_maj,
     etiquette_dpe AS lab_dpe, etiquette_gpe AS lab_gpe,
     {_SQL_AGENCE} AS agence, {_SQL_CONTACT} AS nom_contact
-  FROM ranked WHERE rn = 1)"""
+  FROM {prefix}ranked WHERE rn = 1)"""
+
+
+CLEAN_LISTING_ROWS_SQL_CTE = clean_listing_rows_sql_cte()
 
 CLEAN_LISTINGS_SQL = "WITH " + CLEAN_LISTING_ROWS_SQL_CTE + """
 SELECT export_file, seq, type_bien, ville, code_postal, ref_annonce, lien, prix, prix_au_m2, surf_hab_m2,

@@ -336,3 +336,34 @@ HOUSES_WITHOUT_TOWN_SQL = "WITH " + PROPERTY_MODEL_SQL_CTE + """
 SELECT 'maison' AS table_name, 'id_locale_not_null' AS rule, CAST(id_maison AS VARCHAR) AS key_value
 FROM maison_rows WHERE id_locale IS NULL
 """
+
+
+def _insert_ignore_sql() -> str:
+    from cadastra.operators.listings import clean_listing_rows_sql_cte
+    return f"""
+WITH cut AS (SELECT CAST(trunc(quantile_cont(epoch_us(exported_at), 0.5)) AS BIGINT) AS us FROM listing_export),
+before_rows AS (SELECT * FROM listing_export WHERE epoch_us(exported_at) < (SELECT us FROM cut)),
+{clean_listing_rows_sql_cte('before_rows', 'old_').strip()},
+{clean_listing_rows_sql_cte().strip()},
+target AS (
+  SELECT row_number() OVER (ORDER BY {_EXPORT_ORDER_SQL}) - 1 AS id_appartement, lien AS lien_appartement, prix
+  FROM old_clean WHERE type_bien = 'appartement'),
+batch AS (
+  SELECT * FROM clean
+  WHERE type_bien = 'appartement' AND epoch_us(exported_at) >= (SELECT us FROM cut) AND lien IS NOT NULL
+    AND lien NOT IN (SELECT lien_appartement FROM target WHERE lien_appartement IS NOT NULL)),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY lien ORDER BY {_EXPORT_ORDER_SQL}) AS k FROM batch)
+  WHERE k = 1)
+SELECT id_appartement, lien_appartement, prix FROM target
+UNION ALL
+SELECT (SELECT coalesce(max(id_appartement) + 1, 0) FROM target)
+         + row_number() OVER (ORDER BY {_EXPORT_ORDER_SQL}) - 1, lien, prix
+FROM firsts
+"""
+
+
+# The stored apartments of the exports before the median export time, then the
+# later apartments appended by link, as insert_ignore_listings returns them.
+APARTMENTS_AFTER_INSERT_IGNORE_SQL = _insert_ignore_sql()

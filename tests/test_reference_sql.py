@@ -100,6 +100,7 @@ MODEL_CASES = {
     "properties_by_area": (jobs.properties_by_area_job, model.PROPERTIES_OF_50_TO_150_M2_SQL),
     "properties_by_agency": (jobs.properties_by_agency_job, model.PROPERTIES_OF_FIRST_AGENCY_SQL),
     "preview_result": (jobs.preview_result_job, model.FIRST_FIVE_PRICED_PROPERTIES_SQL),
+    "insert_ignore_listings": (jobs.insert_ignore_listings_job, model.APARTMENTS_AFTER_INSERT_IGNORE_SQL),
 }
 
 
