@@ -324,3 +324,54 @@ def attribute_keys(criteria: DataFrame) -> list[str]:
     vocabulary of the site's criteria, a short list)."""
     rows = criteria.select(F.explode(F.map_keys("general")).alias("k")).distinct().orderBy("k").collect()
     return [r["k"] for r in rows]
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over listing_page (registered as a view under its own name)
+# stating what the link jobs return; tests compare the jobs with them.
+def _sql_decoded(c: str) -> str:
+    from cadastra.functions.text import HTML_ENTITIES
+    for k, v in HTML_ENTITIES.items():
+        c = f"replace({c}, '{k}', '{v.replace(chr(39), chr(39) * 2)}')"
+    return c
+
+
+_SQL_LINKS_CTE = f"""
+hrefs AS (
+  SELECT page_id, url, unnest(regexp_extract_all(
+      regexp_replace(html, '(?is)<script\\b.*?(</script>|$)', '', 'g'),
+      '(?is)<a\\b[^>]*?\\bhref\\s*=\\s*["'']([^"'']*)["'']', 1)) AS href
+  FROM listing_page WHERE contains(url, '{RESULT_PATH}')),
+parts AS (
+  SELECT page_id, trim({_sql_decoded('href')}, ' ') AS h,
+    regexp_extract(url, '^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)', 1) AS origin,
+    regexp_extract(url, '^([a-zA-Z][a-zA-Z0-9+.-]*):', 1) AS scheme,
+    regexp_replace(url, '[?#].*$', '') AS no_query
+  FROM hrefs),
+links AS (
+  SELECT page_id, CASE
+      WHEN regexp_matches(h, '^[a-zA-Z][a-zA-Z0-9+.-]*:') THEN h
+      WHEN starts_with(h, '//') THEN scheme || ':' || h
+      WHEN starts_with(h, '/') THEN origin || h
+      WHEN starts_with(h, '?') THEN no_query || h
+      WHEN starts_with(h, '#') THEN no_query
+      ELSE regexp_replace(no_query, '[^/]*$', '') || regexp_replace(h, '^\\./', '')
+    END AS link
+  FROM parts),
+listing_links AS (SELECT page_id, link AS url FROM links WHERE starts_with(link, '{LISTING_PREFIX}'))"""
+
+HARVESTED_AD_LINKS_SQL = "WITH " + _SQL_LINKS_CTE + """
+SELECT url, replace(regexp_extract(url, '[^/]*$', 0), ';', '') AS ad_id,
+  CASE WHEN contains(url, 'maison') THEN 'maison' ELSE 'appartement' END AS kind, min(page_id) AS first_page_id
+FROM listing_links WHERE NOT contains(url, '?') GROUP BY url
+"""
+
+NEW_LINKS_PER_PAGE_SQL = "WITH " + _SQL_LINKS_CTE + f""",
+firsts AS (SELECT url, min(page_id) AS page_id FROM listing_links GROUP BY url)
+SELECT p.page_id, (SELECT count(*) FROM firsts f WHERE f.page_id = p.page_id) AS new_links
+FROM listing_page p WHERE contains(p.url, '{RESULT_PATH}')
+"""
+
+LINK_SNAPSHOT_LINES_SQL = "WITH " + _SQL_LINKS_CTE + """
+SELECT DISTINCT url || ';' AS line FROM listing_links WHERE NOT contains(url, '?')
+"""

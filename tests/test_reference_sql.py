@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from cadastra.operators import descriptions, indicators, listings, model, registry, reports, sales, towns
+from cadastra.operators import descriptions, indicators, listings, model, pages, registry, reports, sales, towns
 from cadastra.plans import jobs
 from cadastra.sources import snapshots, tables
 from cadastra.streaming import sales as streamed_sales
@@ -135,6 +135,9 @@ MISC_CASES = {
     "search_towns": (jobs.search_towns_job, towns.NEAR_URBAN_TOWNS_WITH_TOWN_HALL_SQL),
     "scan_table": (jobs.scan_table_job, tables.STORED_DESCRIPTIONS_SQL),
     "normalize_advertiser_town": (jobs.normalize_advertiser_town_job, registry.ADVERTISER_TOWN_OF_LISTINGS_SQL),
+    "harvest_ad_links": (jobs.harvest_ad_links_job, pages.HARVESTED_AD_LINKS_SQL),
+    "new_links_per_page": (jobs.new_links_per_page_job, pages.NEW_LINKS_PER_PAGE_SQL),
+    "write_link_snapshot": (jobs.write_link_snapshot_job, pages.LINK_SNAPSHOT_LINES_SQL),
 }
 
 
