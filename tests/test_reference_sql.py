@@ -136,6 +136,9 @@ MISC_CASES = {
     "scan_table": (jobs.scan_table_job, tables.STORED_DESCRIPTIONS_SQL),
     "normalize_advertiser_town": (jobs.normalize_advertiser_town_job, registry.ADVERTISER_TOWN_OF_LISTINGS_SQL),
     "harvest_ad_links": (jobs.harvest_ad_links_job, pages.HARVESTED_AD_LINKS_SQL),
+    "load_sale_geometries": (jobs.load_sale_geometries_job, sales.SALE_GEOMETRIES_SQL),
+    "column_quality_counts": (jobs.column_quality_counts_job, descriptions.COLUMN_QUALITY_COUNTS_SQL),
+    "filter_sales_bbox": (jobs.filter_sales_bbox_job, sales.BUSIEST_COMMUNE_SALES_NEAR_CENTRE_SQL),
     "new_links_per_page": (jobs.new_links_per_page_job, pages.NEW_LINKS_PER_PAGE_SQL),
     "write_link_snapshot": (jobs.write_link_snapshot_job, pages.LINK_SNAPSHOT_LINES_SQL),
 }
