@@ -5,7 +5,8 @@ columns.  Keep-first and keep-last are aggregations of min/max over a struct of
 (order columns, payload): Spark combines partially before the shuffle, so a hot
 key costs one row per map task instead of all of its rows in one task.
 Dense ids use a range-partitioned sort plus per-partition offsets, never a
-single-partition window.
+single-partition window; the partitioned rows are checkpointed so that the
+counts and the numbering see the same partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastra.session import shared_dir
+
 EXPORT_ORDER = ("exported_at", "export_file", "seq")
 
 
@@ -51,19 +54,23 @@ def assign_dense_ids(df: DataFrame, order: Sequence[str], name: str = "id",
     The frame is range-partitioned and sorted on `order`; each row's position in
     its partition comes from monotonically_increasing_id, and a small table of
     per-partition counts (one row per partition) gives each partition's offset.
-    The result does not depend on the input partitioning."""
+    Range bounds are sampled anew on every execution, so the partitioned rows are
+    checkpointed once and both the counts and the numbering read that one copy;
+    the checkpoint also lets a lost executor's work be recovered from the shared
+    folder.  The result does not depend on the input partitioning."""
     order = [F.col(c) for c in order]
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranked = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-    )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_base"))
+    ).checkpoint(eager=True)
+    sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_base"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", "_base", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    out = ranged.join(F.broadcast(offsets), "_pid")
+    out = ranked.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, (F.col("_mono") - F.col("_base") + F.col("_offset") + F.lit(start)).cast("bigint")) \
         .drop("_pid", "_mono", "_base", "_offset")

@@ -44,6 +44,18 @@ def test_dense_ids_are_gap_free_and_independent_of_partitioning(spark):
         assert {(r.export_file, r.seq): r.id for r in got} == expected
 
 
+def test_dense_ids_stay_gap_free_when_written_with_payload(spark):
+    # The counting pass reads only the order columns while the written rows carry
+    # a payload, so the two passes plan different range shuffles.
+    rnd = random.Random(3)
+    rows = [(f"f{rnd.randint(0, 300)}", i, "x" * rnd.randint(0, 50)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "export_file string, seq long, payload string").repartition(6)
+    path = job_dir(spark, "dense_ids_test") + "/ids"
+    assign_dense_ids(df, ["export_file", "seq"], "id", partitions=8).write.parquet(path)
+    got = {(r.export_file, r.seq): r.id for r in spark.read.parquet(path).collect()}
+    assert got == {(f, s): i for i, (f, s, _) in enumerate(sorted(rows))}
+
+
 def test_dense_ids_start_offset(spark):
     df = spark.createDataFrame([(i,) for i in range(10)], "o int")
     ids = sorted(r.id for r in assign_dense_ids(df, ["o"], "id", start=100).collect())
