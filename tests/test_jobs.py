@@ -129,3 +129,26 @@ def test_price_estimator_covers_every_usable_listing(spark, small_root):
         (F.col("prix") > 0) & (F.col("surf_hab_m2") > 0) & F.col("nb_piece").isNotNull())
     assert pred.count() == clean.count()
     assert pred.where(F.col("prix_estime").isNull()).count() == 0
+
+
+def test_approx_price_quantiles_are_input_values_near_the_exact_rank(spark, odd_root):
+    got = jobs.approx_price_quantiles_by_commune_job(spark, odd_root).collect()
+    groups = collections.defaultdict(list)
+    seen = set()
+    for r in _rows(odd_root, "land_sale_feature"):
+        key = tuple(sorted((k, str(v)) for k, v in r.items()))
+        if key in seen:
+            continue
+        seen.add(key)
+        if (r["codtypbien"] or "").startswith("111") and (r["surface_batie"] or 0) > 0 \
+                and r["valeur_fonciere"] is not None:
+            groups[(r["code_insee"], r["anneemut"])].append(r["valeur_fonciere"] / r["surface_batie"])
+    assert {(r.code_insee, r.anneemut) for r in got} == set(groups)
+    for r in got:
+        vals = sorted(groups[(r.code_insee, r.anneemut)])
+        n = len(vals)
+        assert r.n == n
+        for p, v in ((0.25, r.q25), (0.5, r.median), (0.75, r.q75)):
+            ranks = [i for i, x in enumerate(vals) if math.isclose(x, v)]
+            assert ranks, "the estimate is one of the group's values"
+            assert min(abs(i - p * (n - 1)) for i in ranks) <= math.ceil(0.01 * n) + 1
