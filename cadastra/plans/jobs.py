@@ -485,8 +485,8 @@ def write_csv_export_job(spark, root):
 
 def import_csv_exports_job(spark, root, replace: bool = False):
     """Export town profiles, indicators and geometries to CSV, then import each
-    export as a typed table with import time and source file.  Returns, per table
-    and source file, the imported row count."""
+    export as a typed table with import time and source file, through one
+    import manifest.  Returns, per table, the export file and the rows imported."""
     base = job_dir(spark, "csv_imports")
     exports = {
         "town_profiles": (W.build_town_profiles(_t(spark, root, "wiki_triple")), ["id", "population", "area_km2"]),
@@ -495,13 +495,11 @@ def import_csv_exports_job(spark, root, replace: bool = False):
                             .select("idmutinvar", "code_insee", "anneemut", "polygons", "geometry"),
                             ["idmutinvar", "polygons"]),
     }
-    out = None
+    entries = []
     for name, (df, order) in exports.items():
         path = f"{base}/exports/{name}.csv"
         C.write_csv_export(df, path, order)
         full = StructType([*StructType.fromDDL("row_index bigint").fields, *df.schema.fields])
-        table = C.import_csv(spark, path, full, f"{base}/tables/{name}", replace=replace)
-        summary = table.groupBy("source_file", "imported_at").agg(F.count(F.lit(1)).alias("rows")) \
-            .select(F.lit(name).alias("table_name"), "source_file", "imported_at", "rows")
-        out = summary if out is None else out.unionByName(summary)
-    return out
+        entries.append(C.ImportEntry(path, full, f"{base}/tables/{name}", name, replace))
+    report = C.import_manifest(spark, entries)
+    return report.select("table_name", F.col("source").alias("source_file"), "rows")

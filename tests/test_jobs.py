@@ -152,3 +152,12 @@ def test_approx_price_quantiles_are_input_values_near_the_exact_rank(spark, odd_
             ranks = [i for i, x in enumerate(vals) if math.isclose(x, v)]
             assert ranks, "the estimate is one of the group's values"
             assert min(abs(i - p * (n - 1)) for i in ranks) <= math.ceil(0.01 * n) + 1
+
+
+def test_csv_import_job_imports_every_exported_row(spark, small_root):
+    got = {r.table_name: r.rows for r in jobs.import_csv_exports_job(spark, small_root).collect()}
+    assert got == {
+        "town_profiles": jobs.build_town_profiles_job(spark, small_root).count(),
+        "market_indicators": jobs.load_market_indicators_job(spark, small_root).count(),
+        "sale_geometries": jobs.load_sale_geometries_job(spark, small_root).count(),
+    }
