@@ -28,7 +28,7 @@ def create(folder: str, name: str):
     store, path = fs.FileSystem.from_uri(f"{_uri(folder)}/{name}")
     if isinstance(store, fs.LocalFileSystem):
         store.create_dir(os.path.dirname(path))
-    return store.open_output_stream(path)
+    return store.open_output_stream(path, compression=None)
 
 
 @contextmanager
@@ -40,7 +40,7 @@ def local_path(folder: str, name: str) -> Iterator[str]:
         yield path
         return
     with tempfile.NamedTemporaryFile() as copy:
-        with store.open_input_stream(path) as source:
+        with store.open_input_stream(path, compression=None) as source:
             shutil.copyfileobj(source, copy)
         copy.flush()
         yield copy.name
