@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.llm.tasks import map_batches
-from cadastra.llm.text import words
+from cadastra.llm.text import sample_of_ids, words
 
 #: The shared vocabulary: classes of words by hash.  Pairs of neighbours have classes, too.
 WORDS, PAIRS = 1 << 18, 1 << 20
@@ -86,13 +86,14 @@ def losses(owner: np.ndarray, classes: np.ndarray, learned: np.ndarray, word_cou
     return -np.log(found)
 
 
-def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, most_chosen: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's doc_id, n_words, target_loss and background_loss (nats per word) and score,
     their difference; the lower, the nearer to the target.
 
-    target: the ids (doc_id) of the documents that the target model learns from.  Losses and
+    target: the ids (doc_id) of chosen documents; the target model learns from up to
+    `most_chosen` of them, the background model from all other documents.  Losses and
     score are null for null texts and texts without a word."""
-    chosen = target.select(F.col("doc_id").alias("_chosen")).where("_chosen is not null").distinct()
+    chosen = sample_of_ids(target, most_chosen).withColumnRenamed("doc_id", "_chosen")
     rows = word_classes(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")), "text").drop("text")
     rows = rows.join(chosen, F.col("doc_id") == F.col("_chosen"), "left").select("doc_id", "classes", F.col("_chosen").isNotNull().alias("target"))
     word_counts, pair_counts = ngram_counts(rows)

@@ -90,7 +90,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     sums = map_batches(known, bundle, "lang string, vector array<double>").select("lang", F.posexplode("vector").alias("i", "x")).groupBy("lang", "i").agg(F.sum("x").alias("x"))
     found = sums.toPandas().pivot(index="lang", columns="i", values="x").sort_index()
-    vectors = found.to_numpy(float).reshape(len(found), -1)
+    vectors = found.to_numpy(float).reshape(len(found), DIMENSIONS)
     return Profiles(list(found.index), vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12))
 
 

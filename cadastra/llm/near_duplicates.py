@@ -27,8 +27,8 @@ from cadastra.llm.text import stored
 #: tasks, every pair of their parts to one.
 GROUP_SIZE = 1 << 14
 
-#: Machine words (of 64 fingerprints each) that are abandoned together.
-BLOCK = 64
+#: Fingerprints that are looked up together.
+QUERIES = 256
 
 
 def fingerprint(text: bytes, shingle: int, seed: int = 42) -> int:
@@ -66,61 +66,53 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     padded = np.zeros(-(-len(prints) // 64) * 64, np.uint64)
     padded[:len(prints)] = prints
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return np.packbits(bits.T, axis=1, bitorder="little").view(np.uint64)
+    return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view(np.uint64)
 
 
-def within(planes: np.ndarray, value: int, radius: int) -> np.ndarray:
-    """Places of the fingerprints that differ from `value` in at most `radius` bits."""
-    levels = (radius + 1).bit_length()
-    words = np.arange(planes.shape[1])
-    counters = np.zeros((levels, len(words)), np.uint64)
-    beyond = np.zeros(len(words), np.uint64)
-    full = np.uint64(0xFFFFFFFFFFFFFFFF)
+def within(planes: np.ndarray, values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a value and a place whose fingerprint differs from it in at most `radius`
+    bits.  A block is one machine word of 64 fingerprints; it is abandoned for a value once
+    all 64 are beyond the radius."""
+    levels, full = (radius + 1).bit_length(), np.uint64(0xFFFFFFFFFFFFFFFF)
+    query = np.repeat(np.arange(len(values)), planes.shape[1])
+    word = np.tile(np.arange(planes.shape[1]), len(values))
+    counters, beyond = [np.zeros(len(word), np.uint64) for _ in range(levels)], np.zeros(len(word), np.uint64)
     for k in range(64):
-        carry = planes[k, words] ^ (full if value >> k & 1 else np.uint64(0))
+        flip = np.where(values >> np.uint64(k) & np.uint64(1), full, np.uint64(0))
+        carry = planes[k][word] ^ flip[query]
         for level in range(levels):  # carry-save: add one bit to 64 distances at once
             counters[level], carry = counters[level] ^ carry, counters[level] & carry
         over = full
         for level in range(levels):
             over = over & (counters[level] if radius + 1 >> level & 1 else ~counters[level])
         beyond |= over | carry
-        if k % 8 == 7 and len(words) > BLOCK // 8:
-            edges = np.arange(0, len(words), BLOCK)
-            live = np.minimum.reduceat(beyond, edges) != full
-            live &= np.bitwise_and.reduceat(beyond, edges) != full
-            if not live.all():
-                stay = np.repeat(live, np.diff([*edges, len(words)]))
-                words, counters, beyond = words[stay], counters[:, stay], beyond[stay]
-                if not len(words):
-                    return words
+        if k % 8 == 7 and not (live := beyond != full).all():
+            query, word, beyond, counters = query[live], word[live], beyond[live], [c[live] for c in counters]
+            if not len(word):
+                break
     bits = np.unpackbits((~beyond).view(np.uint8), bitorder="little")
-    places = (words[:, None] * 64 + np.arange(64)).ravel()[bits.astype(bool)]
-    return places
+    at = np.flatnonzero(bits)
+    return query[at // 64], word[at // 64] * 64 + at % 64
 
 
-def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
-    """Links that connect the fingerprints just as all pairs within the radius do, fewer
-    than there are fingerprints.  prints: distinct values."""
-    planes, root = bit_planes(prints), list(range(len(prints)))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    links = []
-    for i, value in enumerate(prints.tolist()):
-        for j in within(planes, value, radius).tolist():
-            if i < j < len(prints) and (a := top(i)) != (b := top(j)):
-                root[max(a, b)] = min(a, b)
-                links.append((i, j))
-    return links
+def groups_within(prints: np.ndarray, radius: int) -> np.ndarray:
+    """For each of some distinct fingerprints the first one that it is connected to by steps
+    of at most `radius` bits."""
+    planes, root = bit_planes(prints), np.arange(len(prints))
+    for at in range(0, len(prints), QUERIES):
+        i, j = within(planes, prints[at:at + QUERIES], radius)
+        i, j = i[j < len(prints)] + at, j[j < len(prints)]
+        while (apart := root[i] != root[j]).any():
+            i, j = i[apart], j[apart]
+            np.minimum.at(root, np.maximum(root[i], root[j]), np.minimum(root[i], root[j]))
+            while (root[root] != root).any():
+                root = root[root]
+    return root
 
 
 def linked_pairs(distinct: DataFrame, radius: int = 2) -> DataFrame:
-    """Links (a, b) between distinct fingerprints, enough to connect all that differ in at
-    most `radius` bits.  distinct: one column, fingerprint, without repeats."""
+    """Links (a, b) that connect distinct fingerprints just as all pairs that differ in at most
+    `radius` bits do; under each key a fingerprint has one link at most.  distinct: one column, fingerprint, without repeats."""
     groups = radius + 3
     edges = [64 * i // groups for i in range(groups + 1)]
     masks = [sum((1 << edges[g + 1]) - (1 << edges[g]) for g in chosen) for chosen in combinations(range(groups), 3)]
@@ -142,14 +134,13 @@ def linked_pairs(distinct: DataFrame, radius: int = 2) -> DataFrame:
             starts = np.flatnonzero(np.r_[True, (rows[1:, :4] != rows[:-1, :4]).any(axis=1)])
             out = []
             for a, b in zip(starts, [*starts[1:], len(rows)]):
-                prints = rows[a:b, 4]
-                if b - a == 2:
-                    near = int(prints[0] ^ prints[1]) & 0xFFFFFFFFFFFFFFFF
-                    out += [(prints[0], prints[1])] if near.bit_count() <= radius else []
-                elif b - a > 2:
-                    out += [(prints[i], prints[j]) for i, j in spanning_links(prints.view(np.uint64), radius)]
+                if b - a > 1:
+                    prints = np.ascontiguousarray(rows[a:b, 4])
+                    root = groups_within(prints.view(np.uint64), radius)
+                    linked = root != np.arange(len(root))
+                    out.append(np.column_stack([prints[linked], prints[root[linked]]]))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(c, np.int64)) for c in zip(*out)], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out).T], names=["a", "b"])
 
         for batch in batches:
             rows = np.concatenate([rest, np.column_stack([c.to_numpy() for c in batch.columns]).astype(np.int64).reshape(-1, 5)])
@@ -157,9 +148,9 @@ def linked_pairs(distinct: DataFrame, radius: int = 2) -> DataFrame:
                 continue
             last = np.flatnonzero((rows[:, :4] != rows[-1, :4]).any(axis=1))
             cut = last[-1] + 1 if len(last) else 0  # the last group may go on in the next batch
-            yield from links(np.ascontiguousarray(rows[:cut]))
+            yield from links(rows[:cut])
             rest = rows[cut:]
-        yield from links(np.ascontiguousarray(rest))
+        yield from links(rest)
 
     parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return map_batches(meeting.repartition(parts, *order).sortWithinPartitions(*order), compare, "a bigint, b bigint")
@@ -169,9 +160,13 @@ def components(links: DataFrame) -> DataFrame:
     """The component of every linked value: node, and root, the smallest value that it
     reaches.  Values hook to the smallest value around them until nothing changes; the
     rounds grow with the logarithm of the longest chain."""
+
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
+
     edges = stored(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high <> low").distinct(), "links")
-    changed = not edges.isEmpty()
-    while changed:
+    before, now = None, state(edges)
+    while now != before and now[0]:
         both = edges.union(edges.select("low", "high")).toDF("node", "near")
         smallest = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("root"))
         large = both.join(smallest, "node").where("near > node").select(F.col("near").alias("high"), F.col("root").alias("low")).distinct()
@@ -179,9 +174,8 @@ def components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("high").agg(F.min("low").alias("root"))
         small = large.join(lowest, "high").select(F.explode(F.array(F.struct(F.col("low").alias("high"), F.col("root").alias("low")),
                                                                   F.struct("high", F.col("root").alias("low")))).alias("e")).select("e.*")
-        after = stored(small.where("high <> low").distinct(), "links")
-        changed = not after.exceptAll(edges).isEmpty() or not edges.exceptAll(after).isEmpty()
-        edges = after
+        edges = stored(small.where("high <> low").distinct(), "links")
+        before, now = now, state(edges)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

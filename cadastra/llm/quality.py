@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.llm.text import SPACE, WORD, stored, words
+from cadastra.llm.text import SPACE, WORD, sample_of_ids, stored, words
 
 #: Number of n-gram classes; the model's size depends on nothing else.
 CLASSES = 1 << 16
@@ -81,27 +81,26 @@ def ngram_classes(found: Column) -> Column:
 
 
 def log_ratios(rows: DataFrame) -> DataFrame:
-    """One row with one array: each class's log of its share in trusted documents over its
-    share in all.  rows: found (words) and trusted.  If there are no
-    documents, all are 0."""
+    """One row with one array: each class's log of its count in trusted documents over the
+    count to expect there from its share in all documents.  rows: found (words) and trusted.
+    Smoothing keeps rare classes near 0, and all are 0 if there are no documents."""
     grams = rows.select("trusted", F.explode(ngram_classes(F.col("found"))).alias("class"))
     counts = grams.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.count_if("trusted").alias("t"))
-    every = rows.sparkSession.range(CLASSES).withColumnRenamed("id", "class")
-    packed = (every.join(counts, "class", "left").agg(F.array_sort(F.collect_list(F.struct(
-        "class", (F.coalesce("n", F.lit(0)) + SMOOTHING).alias("n"), (F.coalesce("t", F.lit(0)) + SMOOTHING).alias("t")))).alias("c")))
-    total = lambda c, k: F.aggregate(c, F.lit(0.0), lambda a, x: a + x[k])
-    return packed.select(bound(F.struct(total(F.col("c"), "t").alias("t"), total(F.col("c"), "n").alias("n")), lambda s: F.transform(
-        "c", lambda x: F.log(x.t / s.t) - F.log(x.n / s.n))).alias("ratios"))
+    every = rows.sparkSession.range(CLASSES).withColumnRenamed("id", "class").join(counts, "class", "left").fillna(0)
+    packed = every.agg(F.array_sort(F.collect_list(F.struct("class", "n", "t"))).alias("c"),
+                       F.coalesce(F.try_divide(F.sum("t"), F.sum("n")), F.lit(0.0)).alias("share"))
+    return packed.select(F.transform("c", lambda x: F.log((x.t + SMOOTHING) / (x.n * F.col("share") + SMOOTHING))).alias("ratios"))
 
 
-def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE, most_trusted: int = 20_000,
+          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Judge every document: the columns of `word_rules` but the words, score and kept.
 
-    trusted: the ids (doc_id) of documents known to be good.  kept is false for documents
+    trusted: the ids (doc_id) of documents known to be good; the trusted multinomial learns
+    from up to `most_trusted` of them, the other from all documents.  kept is false for documents
     that fail the fixed rules and for those whose score is below `least_score`.  Rows that
     repeat a document get equal results."""
-    known = trusted.select(F.col("doc_id").alias("_known")).where("_known is not null").distinct()
+    known = sample_of_ids(trusted, most_trusted).withColumnRenamed("doc_id", "_known")
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
     marked = rows.join(known, F.col("_id") == F.col("_known"), "left").select(
         words(F.col("text")).alias("found"), F.col("_known").isNotNull().alias("trusted"))

@@ -40,6 +40,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_of_ids(ids: DataFrame, most: int) -> DataFrame:
+    """Up to `most` distinct ids (column doc_id), the same ones each time, to be sent to all
+    tasks; the bound keeps that cheap.  Null ids are left out."""
+    distinct = ids.select("doc_id").where("doc_id is not null").distinct()
+    return F.broadcast(distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table, stored as '<root>/<name>.parquet'."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
