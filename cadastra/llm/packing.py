@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cadastra.llm.cutting_stock import Pattern, patterns
 from cadastra.llm.tasks import map_batches
+from cadastra.llm.text import stored
 from cadastra.operators.ordering import assign_dense_ids
 
 #: Lengths are planned in classes of this many tokens; a piece wastes fewer.
@@ -64,6 +65,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, step: int = LENGTH_STEP) -> Da
     numbered from 0, hold at most `capacity` tokens, and have no gaps before their
     padding.  Repeated rows are pieces of their own.  No rows give no rows."""
     pieces = pieces.drop("sequence_id", "offset")
+    # Ranking reads the rows twice, to find the ranges and to sort; stored, they are made once.
+    pieces = stored(pieces, "pieces")
     ranked = assign_dense_ids(pieces.withColumn("_class", F.ceil(F.col("length") / step)),
                               ["_class", "doc_id", "start"], "_rank")
     counts = {r[0]: r[1] for r in ranked.groupBy("_class").count().collect()}  # capacity / step rows at most
