@@ -27,9 +27,9 @@ _SPECIAL_ASCII = {
 
 
 def _accent_table() -> tuple[str, str]:
-    """Accented Latin letters (Latin-1 and Latin Extended-A) and their base letters."""
+    """Accented Latin letters (Latin-1, Latin Extended-A, -B and Additional) and their base letters."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0180):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -46,8 +46,9 @@ def col_of(c) -> Column:
 
 
 def to_ascii(c) -> Column:
-    """Replace accented Latin letters by their base letters (é→e, œ→oe, °→deg)."""
-    out = F.translate(col_of(c), _ACCENT_SRC, _ACCENT_DST)
+    """Replace accented Latin letters by their base letters (é→e, œ→oe, °→deg), whether the
+    accent is part of the letter or a character of its own."""
+    out = F.regexp_replace(F.translate(col_of(c), _ACCENT_SRC, _ACCENT_DST), r"\p{M}", "")
     for k, v in _SPECIAL_ASCII.items():
         out = F.replace(out, F.lit(k), F.lit(v))
     return out
@@ -71,9 +72,10 @@ def zero_as_null(c: Column) -> Column:
 
 
 def postal_code_text(c) -> Column:
-    """Postal code read as a number ('35000.0') and written as 5-digit zero-padded text."""
+    """Postal code read as a number ('35000.0') and written as 5-digit zero-padded text;
+    longer and negative numbers give NULL."""
     num = col_of(c).try_cast("double")
-    whole = F.when(num.isNotNull() & ~F.isnan(num) & (F.abs(num) < 1e9), num.cast("bigint"))
+    whole = F.when(num.isNotNull() & ~F.isnan(num) & (num >= 0) & (num < 1e5), num.cast("bigint"))
     return F.lpad(whole.cast("string"), 5, "0")
 
 

@@ -8,6 +8,9 @@ is absent; unclosed tags elsewhere do not matter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -311,12 +314,21 @@ def column_name(label: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", ascii_text.lower()).strip("_") or "attribute"
 
 
+def column_names(labels: Sequence[str]) -> list[str]:
+    """A column name for each label; labels that would share one get it with a number."""
+    out: list[str] = ["page_id"]
+    for name in map(column_name, labels):
+        n = next(n for n in count(1) if (name if n == 1 else f"{name}_{n}") not in out)
+        out.append(name if n == 1 else f"{name}_{n}")
+    return out[1:]
+
+
 def widen_attributes(criteria: DataFrame, flags, keys) -> DataFrame:
     """One 0/1 column per amenity in `flags` (absent means 0) and one nullable
     text column per free attribute in `keys`, in one projection."""
-    cols = [F.coalesce(F.array_contains("flags", f), F.lit(False)).cast("int").alias(column_name(f)) for f in flags]
-    cols += [F.try_element_at("general", F.lit(k)).alias(column_name(k)) for k in keys]
-    return criteria.select("page_id", *cols)
+    cols = [F.coalesce(F.array_contains("flags", f), F.lit(False)).cast("int") for f in flags]
+    cols += [F.try_element_at("general", F.lit(k)) for k in keys]
+    return criteria.select("page_id", *(c.alias(n) for c, n in zip(cols, column_names([*flags, *keys]))))
 
 
 def attribute_keys(criteria: DataFrame) -> list[str]:

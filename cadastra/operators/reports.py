@@ -95,7 +95,7 @@ def town_asking_vs_sold(clean: DataFrame, registry: DataFrame, indicators: DataF
     out = asking.join(sold, "code_insee")
     return out.select("ville", "code_insee", "asking_median", F.col("_s.annee_mutation").alias("annee_mutation"),
                       F.col("_s.prix_m2_median_cod111").alias("sold_median"),
-                      (F.col("asking_median") / F.col("_s.prix_m2_median_cod111")).alias("ratio"))
+                      F.try_divide("asking_median", F.col("_s.prix_m2_median_cod111")).alias("ratio"))
 
 
 def micros_since_epoch(c: str = "exported_at"):

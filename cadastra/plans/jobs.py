@@ -29,7 +29,7 @@ from cadastra.session import job_dir
 from cadastra.sources import csv_exports as C
 from cadastra.sources import snapshots as N
 from cadastra.sources import versioned
-from cadastra.sources.tables import read_table, scan_table as _scan
+from cadastra.sources.tables import read_table, scan_table as _scan, table_path
 from cadastra.streaming import sales as SS
 
 log = logging.getLogger("cadastra")
@@ -465,9 +465,8 @@ SALE_FEATURE_SCHEMA = ("idmutinvar string, idopendata string, datemut string, an
 def stream_sales_by_year_job(spark, root, max_files_per_trigger: int | None = None):
     """Run the running sale aggregation over the sale feature table read as a stream."""
     base = job_dir(spark, "sales_by_year")
-    q = SS.stream_sales_by_year(spark, root, StructType.fromDDL(SALE_FEATURE_SCHEMA), f"{base}/table",
-                                f"{base}/checkpoint", glob="land_sale_feature.parquet",
-                                max_files_per_trigger=max_files_per_trigger)
+    q = SS.stream_sales_by_year(spark, table_path(root, "land_sale_feature"), StructType.fromDDL(SALE_FEATURE_SCHEMA), f"{base}/table",
+                                f"{base}/checkpoint", max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return SS.read_running_table(spark, f"{base}/table")
 

@@ -22,19 +22,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one known input table; an unknown name is an error.
-
-    A table stored in fewer splits than the session has task slots (a single
-    large row group, say) is spread round-robin over the slots, so the per-row
-    parsing that follows the scan runs in parallel.  A table of many files or
-    row groups, the usual case at scale, is read as it is, without a shuffle."""
+    """Read one known input table as it is stored; an unknown name is an error."""
     if name not in KNOWN_TABLES:
         raise ValueError(f"unknown table {name!r}; known tables: {', '.join(KNOWN_TABLES)}")
-    df = spark.read.parquet(table_path(root, name))
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df
+    return spark.read.parquet(table_path(root, name))
 
 
 def scan_table(spark: SparkSession, root: str, name: str = "stored_description") -> DataFrame:

@@ -24,15 +24,14 @@ def running_sales(stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("valeur_fonciere").alias("value_sum"))
 
 
-def stream_sales_by_year(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str,
-                         checkpoint_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None):
-    """Start the running aggregation over all files available now; returns the query."""
+def stream_sales_by_year(spark: SparkSession, source: str, schema: StructType, table_dir: str,
+                         checkpoint_dir: str, max_files_per_trigger: int | None = None):
+    """Start the running aggregation over all files available now; returns the query.
+    `source` is a Parquet file or a folder of them."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    agg = running_sales(reader.parquet(source_dir))
+    agg = running_sales(reader.parquet(source))
 
     def write(df: DataFrame, batch_id: int) -> None:
         versioned.write_version(df.select("code_insee", "anneemut", F.col("n").cast("bigint"), "value_sum"),
