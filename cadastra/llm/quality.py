@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.llm.text import SPACE, WORD, sample_of_ids, stored, words
+from cadastra.llm.text import WORD, sample_of_ids, stored, words
 
 #: Number of n-gram classes; the model's size depends on nothing else.
 CLASSES = 1 << 16
@@ -32,21 +32,27 @@ def bound(value: Column, use) -> Column:
 def repeated_window_words(found: Column) -> Column:
     """Words in 3-word windows that occur twice or more in the text, each word once.
 
-    Windows sorted by hash stand beside their repeats; the repeated windows' places,
-    sorted, tell how many words they cover."""
-    windows = bound(found, lambda f: F.filter(F.transform(f, lambda w, i: F.struct(
-        F.xxhash64(w, F.get(f, i + 1), F.get(f, i + 2)).alias("h"), i.alias("i"))), lambda w: w.i < F.size(f) - 2))
+    Texts whose windows all differ end there.  In others, windows sorted by hash stand
+    beside their repeats; the repeated windows' places, sorted, tell how many words they
+    cover."""
+    hashes = bound(found, lambda f: F.transform(F.slice(f, 1, F.greatest(F.size(f) - 2, F.lit(0))),
+                                                lambda w, i: F.xxhash64(w, F.get(f, i + 1), F.get(f, i + 2))))
 
     def places(w: Column) -> Column:
         same = lambda x, i, step: F.coalesce(F.get(w, i + step).h == x.h, F.lit(False))
         again = F.transform(w, lambda x, i: F.when(same(x, i, 1) | same(x, i - 1, 0), x.i))
-        return F.array_sort(F.array_compact(again))
+        return F.sort_array(F.array_compact(again))
 
     def covered(at: Column) -> Column:
         return F.aggregate(F.transform(at, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - x, F.lit(3)))),
                            F.lit(0).cast("bigint"), lambda a, x: a + x)
 
-    return bound(F.sort_array(windows), lambda w: bound(places(w), covered))
+    def count(h: Column) -> Column:
+        windows = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        repeats = F.size(F.array_distinct(h)) < F.size(h)
+        return F.when(repeats, bound(windows, lambda w: bound(places(w), covered))).otherwise(F.lit(0).cast("bigint"))
+
+    return bound(hashes, count)
 
 
 def repeated_lines(text: Column) -> Column:
@@ -66,7 +72,7 @@ def word_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text")).select("doc", "text", words(text).alias("found"))
     counted = rows.select(
         "doc", "found", F.size("found").cast("bigint").alias("n_words"),
-        (F.char_length(text) - F.regexp_count(text, F.lit(SPACE))).cast("bigint").alias("word_chars"),
+        F.char_length(F.array_join("found", "")).cast("bigint").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         repeated_lines(text).cast("bigint").alias("n_dup_lines"),
         repeated_window_words(F.col("found")).cast("bigint").alias("n_repeat_words"))

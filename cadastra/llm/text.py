@@ -26,8 +26,7 @@ def word_count(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for null."""
-    parts = F.split(F.coalesce(text, F.lit("")), SPACE + "+")
-    return F.filter(parts, lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
