@@ -42,10 +42,8 @@ def snapshot_name(ts: dt.datetime, prefix: str = SNAPSHOT_PREFIX) -> str:
 def latest_snapshot_links(snapshots: DataFrame) -> DataFrame:
     """Distinct urls of the snapshot(s) with the greatest time, trailing ';' and
     surrounding white space removed, empty lines dropped."""
-    files = snapshots.select("file_name").distinct().withColumn("snapshot_ts", snapshot_time(F.col("file_name"))) \
-        .where(F.col("snapshot_ts").isNotNull())
-    newest = files.join(files.agg(F.max("snapshot_ts").alias("snapshot_ts")), "snapshot_ts")
-    lines = snapshots.join(newest, "file_name")
+    newest = snapshots.agg(F.max(snapshot_time(F.col("file_name")))).scalar()  # reads the names only
+    lines = snapshots.withColumn("snapshot_ts", snapshot_time(F.col("file_name"))).where(F.col("snapshot_ts") == newest)
     url = F.trim(F.regexp_replace(F.trim(F.col("line")), r";$", ""))
     return lines.select(url.alias("url"), "snapshot_ts").where(F.col("url") != "").distinct()
 
