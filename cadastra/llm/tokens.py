@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +20,12 @@ from cadastra.llm.text import ROWS_AT_ONCE
 #: Words whose ids a Python worker remembers; then it starts anew.
 REMEMBERED_WORDS = 1_500_000
 
+#: New words that the tokenizer gets as one text.
+WORDS_AT_ONCE = 50
+
+#: How byte-level vocabularies write a space.
+SPACE_BYTE = "\u0120"
+
 #: White space on both sides of a space, or a space that ends the text: only
 #: there do the tokens of a word depend on what stands before or after it.
 _ENTANGLED = re.compile(r"\s (?:\s|\Z)")
@@ -45,27 +52,63 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
         kind = type(self._tokenizer.pre_tokenizer).__name__
         self._by_word = kind == "ByteLevel" and not self._tokenizer.normalizer
+        ids = self._tokenizer.get_vocab()
+        self._after_space = np.zeros(max(ids.values()) + 1, bool)
+        self._after_space[[i for token, i in ids.items() if token.startswith(SPACE_BYTE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of ' word' for each word; none may start or end with white space.  Many
+        go through the tokenizer as one text, in which each begins at a token with a space."""
+        out = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at:at + WORDS_AT_ONCE]
+            ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            starts = np.flatnonzero(self._after_space[ids])
+            if len(starts) != len(part):
+                out += self._encode([" " + w for w in part])
+                continue
+            data, ends = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+            out += [data[a:b] for a, b in zip(ends, ends[1:])]
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+        others = list(words.difference(plain))
+        self._known.update(zip(plain, self._encode_words(plain)))
+        self._known.update(zip(others, self._encode([" " + w for w in others])))
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        texts = list(texts)
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        known, out, split = self._known, [], []
-        for text in texts:
-            if text[:1].isspace() or not self._by_word or _ENTANGLED.search(text):
-                out.append(self._encode([text])[0])
-                continue
-            first, *rest = text.split(" ")
-            split.append(rest)
-            out.append((first, rest))
-        new = [w for w in set().union(*split) if w not in known]
-        known.update(zip(new, self._encode([" " + w for w in new])))
-        heads = iter(self._encode([x[0] for x in out if isinstance(x, tuple)]))
-        return [next(heads) + b"".join(map(known.__getitem__, x[1])) if isinstance(x, tuple) else x for x in out]
+        whole = [not self._by_word or t[:1].isspace() or bool(_ENTANGLED.search(t)) for t in texts]
+        rest = iter(self._encode([t for t, w in zip(texts, whole) if w]))
+        split = iter(self._encode_by_word([t for t, w in zip(texts, whole) if not w]))
+        return [next(rest if w else split) for w in whole]
+
+    def _encode_by_word(self, texts: list[str]) -> list[bytes]:
+        """Arrow numbers the distinct words, so that Python looks each up once, and puts
+        their ids in the texts' order.  A text's first word has no space before it."""
+        if not texts:
+            return []
+        lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words = lists.flatten().dictionary_encode()
+        in_one = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        distinct = pc.binary_join(in_one, pa.scalar(" ", pa.large_string()))[0].as_py().split(" ")  # faster than to_pylist
+        self._learn(set(distinct).difference(self._known))
+        bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        places = words.indices.to_numpy().astype("i8")
+        places[bounds[:-1]] = len(distinct) + np.arange(len(texts))
+        first = self._encode([t.split(" ", 1)[0] for t in texts])
+        ids = pa.array([*map(self._known.__getitem__, distinct), *first], pa.large_binary()).take(pa.array(places))
+        ends = np.frombuffer(ids.buffers()[1], "i8")[bounds].tolist()
+        data = ids.buffers()[2].to_pybytes() if ends[-1] else b""
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
