@@ -8,16 +8,12 @@ pieces of its length class, and that rank picks its place in the patterns.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.cutting_stock import Pattern, patterns
-from cadastra.llm.tasks import map_batches
 from cadastra.llm.text import stored
 from cadastra.operators.ordering import assign_dense_ids
 
@@ -31,16 +27,12 @@ def cut(tokens: DataFrame, capacity: int = 2048) -> DataFrame:
     Returns doc_id, start, length, doc_tokens and ids, the piece's own ids as
     little-endian unsigned 32-bit integers."""
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(doc, at // 4, min(4 * capacity, len(ids) - at) // 4, len(ids) // 4, ids[at:at + 4 * capacity])
-                    for doc, ids in zip(*(c.to_pylist() for c in batch.columns)) for at in range(0, len(ids), 4 * capacity)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)] if rows
-                                             else [pa.array([], t) for t in kinds], names=names)
-
-    names, kinds = ["doc_id", "start", "length", "doc_tokens", "ids"], [pa.int64()] * 4 + [pa.binary()]
-    return map_batches(tokens.select("doc_id", "ids"), pieces,
-                       "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+    size = F.floor(F.length("ids") / 4)
+    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), size - 1, F.lit(capacity).cast("bigint")))
+    pieces = tokens.where(size > 0).select("doc_id", starts.alias("start"), size.alias("doc_tokens"), "ids")
+    return pieces.select(
+        "doc_id", "start", F.least(F.lit(capacity), F.col("doc_tokens") - F.col("start")).cast("bigint").alias("length"),
+        "doc_tokens", F.substring("ids", (4 * F.col("start") + 1).cast("int"), F.lit(4 * capacity)).alias("ids"))
 
 
 def _places(plan: list[tuple[Pattern, int]], first: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from cadastra.llm.tasks import map_batches
 from cadastra.llm.text import ROWS_AT_ONCE
 
 #: Words whose ids a Python worker remembers; then it starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 
 #: New words that the tokenizer gets as one text.
 WORDS_AT_ONCE = 50
