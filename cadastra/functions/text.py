@@ -111,28 +111,7 @@ def parse_day_first_time(c) -> Column:
     return F.when(ok, ts)
 
 
-# HTML character references decoded in page text, with the text they stand for.
-HTML_ENTITIES = {
-    "&nbsp;": " ", "&#160;": " ", "&#xa0;": " ", "&quot;": '"', "&#34;": '"', "&#39;": "'",
-    "&apos;": "'", "&lt;": "<", "&gt;": ">", "&eacute;": "é", "&egrave;": "è", "&agrave;": "à",
-    "&ccedil;": "ç", "&euro;": "€", "&sup2;": "²", "&amp;": "&",
-}
-
-
-def decode_entities(c) -> Column:
-    """Decode the common HTML character references ('&nbsp;' becomes a normal space);
-    '&amp;' goes last so that '&amp;lt;' stays '&lt;'."""
-    out = col_of(c)
-    for k, v in HTML_ENTITIES.items():
-        out = F.replace(out, F.lit(k), F.lit(v))
-    return out
-
-
 def squeeze_text(c) -> Column:
     """Newlines removed and each run of two spaces made one."""
     out = F.regexp_replace(col_of(c), r"[\r\n]", "")
     return F.replace(out, F.lit("  "), F.lit(" "))
-
-
-def strip_tags(c) -> Column:
-    return F.regexp_replace(col_of(c), r"<[^>]*>", "")

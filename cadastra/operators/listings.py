@@ -163,46 +163,22 @@ def town_token(link_col: str = "lien_annonceur") -> Column:
     return F.when(F.size(parts) >= 4, F.try_element_at(parts, F.lit(-3)))
 
 
-def town_alias_map(raw: DataFrame, link_col: str = "lien_annonceur") -> DataFrame:
-    """Alias table (token, town) restoring truncated towns: a token maps to the full
-    slug whose last word it is, when exactly one multi-word slug in the data ends
-    with it (a token shared by several slugs stays as it is)."""
-    slugs = (raw.select(town_token(link_col).alias("token"), advertiser_slug(link_col).alias("slug"))
-             .where(F.col("token").isNotNull() & (F.col("slug") != "") & (F.col("slug") != F.col("token")))
-             .where(F.col("slug").endswith(F.concat(F.lit("-"), F.col("token"))))
-             .distinct())
-    return (slugs.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("slug").alias("town"))
-            .where(F.col("n") == 1).select("token", "town"))
-
-
-def apply_aliases(df: DataFrame, col: str, aliases: DataFrame | Mapping[str, str] | None,
-                  out: str | None = None) -> DataFrame:
-    """Replace whole values of `col` found in the alias table (token -> town)."""
-    out = out or col
-    if aliases is None:
-        return df.withColumn(out, F.col(col))
-    if isinstance(aliases, Mapping):
-        if not aliases:
-            return df.withColumn(out, F.col(col))
-        m = F.create_map(*[x for k, v in aliases.items() for x in (F.lit(k), F.lit(v))])
-        return df.withColumn(out, F.coalesce(F.try_element_at(m, F.col(col)), F.col(col)))
-    a = aliases.select(F.col("token").alias("_tok"), F.col("town").alias("_alias"))
-    joined = df.join(a, df[col] == a["_tok"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_alias"), F.col(col))).drop("_tok", "_alias")
-
-
-def normalize_advertiser_town(raw: DataFrame, aliases: DataFrame | Mapping[str, str] | None = None) -> DataFrame:
-    """ASCII advertiser name and the advertiser town from the profile link."""
-    if aliases is None:
-        aliases = town_alias_map(raw)
-    tok = town_token("lien_annonceur")
-    base = raw.select(
-        "export_file", "seq",
-        to_ascii("nom_annonceur").alias("nom_ascii"),
-        F.when(tok.isNotNull(), F.col("lien_annonceur")).alias("lien_annonceur"),
-        tok.alias("_token"),
-    )
-    return apply_aliases(base, "_token", aliases, "town").drop("_token")
+def restored_town(town_col: str, link_col: str = "lien_annonceur", aliases: Mapping[str, str] | None = None) -> Column:
+    """An advertiser town whose link names more words before it ('prefo' in
+    'agence-sainte-prefo-35000-7') in full.  Towns in `aliases` take their alias instead."""
+    town, slug = F.col(town_col), advertiser_slug(link_col)
+    full = F.when(slug.endswith(F.concat(F.lit("-"), town)), slug).otherwise(town)
+    if not aliases:
+        return full
+    known = F.create_map(*[F.lit(x) for pair in aliases.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, town), full)
+
+
+def normalize_advertiser_town(raw: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """ASCII advertiser name and the advertiser town from the listing's own profile link."""
+    rows = raw.select("export_file", "seq", to_ascii("nom_annonceur").alias("nom_ascii"), "lien_annonceur", town_token().alias("_token"))
+    return rows.select("export_file", "seq", "nom_ascii", F.when(F.col("_token").isNotNull(), F.col("lien_annonceur")).alias("lien_annonceur"),
+                       restored_town("_token", aliases=aliases).alias("town"))
 
 
 # ----------------------------------------------------------------- title parts
@@ -254,11 +230,16 @@ def dedupe_listings_keep_first(raw: DataFrame) -> DataFrame:
         .select("export_file", "seq")
 
 
-def advertiser_only_towns(clean: DataFrame) -> DataFrame:
-    """Advertiser towns never used as a listing town (exact, case-sensitive)."""
-    adv = clean.where(F.col("ville_annonceur").isNotNull()).select("ville_annonceur").distinct()
+def advertiser_only_rows(clean: DataFrame) -> DataFrame:
+    """Listings whose advertiser town is never a listing town (exact, case-sensitive)."""
     towns = clean.where(F.col("ville").isNotNull()).select(F.col("ville").alias("ville_annonceur")).distinct()
-    return adv.join(towns, "ville_annonceur", "left_anti")
+    return clean.where(F.col("ville_annonceur").isNotNull()).select("ville_annonceur", "lien_annonceur").distinct() \
+        .join(towns, "ville_annonceur", "left_anti")
+
+
+def advertiser_only_towns(clean: DataFrame) -> DataFrame:
+    """Advertiser towns never used as a listing town."""
+    return advertiser_only_rows(clean).select("ville_annonceur").distinct()
 
 
 def project_descriptions(clean_full: DataFrame) -> DataFrame:

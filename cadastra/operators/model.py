@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from cadastra.operators.listings import (
     CLEAN_INPUT_COLUMNS,
     CLEAN_LISTING_ROWS_SQL_CTE,
-    advertiser_only_towns,
-    apply_aliases,
+    advertiser_only_rows,
+    restored_town,
 )
 from cadastra.operators.ordering import EXPORT_ORDER, assign_dense_ids, keep_first
-from cadastra.operators.registry import ADVERTISER_TOWNS_SQL_CTE, lookup_postal_codes
+from cadastra.operators.registry import lookup_postal_codes, restored_town_sql
 
 APARTMENT_COLUMNS = (
     "id_appartement", "ref_annonce", "prix", "prix_au_m2", "surf_hab_m2", "num_etage", "nb_piece",
@@ -39,13 +39,13 @@ MODEL_INPUT_COLUMNS = (*CLEAN_INPUT_COLUMNS, "etage")
 
 
 def build_town_dim(clean: DataFrame, registry: DataFrame,
-                   aliases: DataFrame | Mapping[str, str] | None = None,
+                   aliases: Mapping[str, str] | None = None,
                    overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Listing towns (ville, code_postal) numbered by their first row in export order,
-    then advertiser-only towns (aliases applied, postal code looked up) by name."""
+    then advertiser-only towns (named in full, postal code looked up) by name."""
     listing = clean.groupBy(F.col("ville").alias("nom"), "code_postal").agg(
         F.min(F.struct(*[F.col(c) for c in EXPORT_ORDER])).alias("_o"))
-    adv = apply_aliases(advertiser_only_towns(clean), "ville_annonceur", aliases, "nom").select("nom").distinct()
+    adv = advertiser_only_rows(clean).select(restored_town("ville_annonceur", aliases=aliases).alias("nom")).distinct()
     adv = adv.join(lookup_postal_codes(adv, registry, "nom", overrides).withColumnRenamed("town", "nom"), "nom", "left")
     adv = adv.join(listing.select("nom", "code_postal"), ["nom", "code_postal"], "left_anti")
     both = listing.select(F.lit(0).alias("_part"), *[F.col(f"_o.{c}").alias(f"_o_{c}") for c in EXPORT_ORDER],
@@ -62,11 +62,11 @@ def lowest_town_id_by_name(ville: DataFrame) -> DataFrame:
 
 
 def build_agency_dim(clean: DataFrame, ville: DataFrame,
-                     aliases: DataFrame | Mapping[str, str] | None = None) -> DataFrame:
+                     aliases: Mapping[str, str] | None = None) -> DataFrame:
     """One row per (agence, nom_contact), NULLs equal, from its first listing."""
     first = keep_first(clean.select("agence", "nom_contact", "ville_annonceur", "lien_annonceur", *EXPORT_ORDER),
                        ["agence", "nom_contact"], EXPORT_ORDER)
-    first = apply_aliases(first, "ville_annonceur", aliases)
+    first = first.withColumn("ville_annonceur", restored_town("ville_annonceur", aliases=aliases))
     town_ids = lowest_town_id_by_name(ville).withColumnRenamed("nom", "ville_annonceur")
     with_town = first.join(town_ids, "ville_annonceur", "left")
     ids = assign_dense_ids(with_town, list(EXPORT_ORDER), "id_agence")
@@ -84,21 +84,16 @@ def attach_town_id(df: DataFrame, ville: DataFrame) -> DataFrame:
     return out.withColumn("id_locale", F.coalesce("_id_pair", "_id_name")).drop("_id_pair", "_id_name")
 
 
-def build_fact_full(clean: DataFrame, ville: DataFrame, kind: str) -> DataFrame:
-    """Fact rows of one kind with ids, town ids, and the listing's agency kept."""
+def numbered_properties(clean: DataFrame, kind: str) -> DataFrame:
+    """Fact rows of one kind with their ids and every listing column."""
     id_col, link_col = KINDS[kind]
-    rows = clean.where(F.col("type_bien") == kind)
-    rows = assign_dense_ids(rows, list(EXPORT_ORDER), id_col)
-    rows = attach_town_id(rows, ville)
-    return rows.withColumns({"num_etage": F.col("etage"), link_col: F.col("lien")})
-
+    rows = assign_dense_ids(clean.where(F.col("type_bien") == kind), list(EXPORT_ORDER), id_col)
+    return rows.withColumn(link_col, F.col("lien"))
 
-def build_apartment_table(clean: DataFrame, ville: DataFrame) -> DataFrame:
-    return build_fact_full(clean, ville, "appartement").select(*APARTMENT_COLUMNS)
 
-
-def build_house_table(clean: DataFrame, ville: DataFrame) -> DataFrame:
-    return build_fact_full(clean, ville, "maison").select(*HOUSE_COLUMNS)
+def build_fact_full(clean: DataFrame, ville: DataFrame, kind: str) -> DataFrame:
+    """Fact rows of one kind with ids, town ids, and the listing's agency kept."""
+    return attach_town_id(numbered_properties(clean, kind), ville).withColumn("num_etage", F.col("etage"))
 
 
 def build_agency_bridge(fact_full: DataFrame, agence: DataFrame, kind: str) -> DataFrame:
@@ -119,24 +114,6 @@ def build_agency_bridges(bridges: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def build_property_model(clean: DataFrame, registry: DataFrame,
-                         aliases: DataFrame | Mapping[str, str] | None = None,
-                         overrides: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
-    """The six tables of the relational model, by table name."""
-    ville = build_town_dim(clean, registry, aliases, overrides)
-    agence = build_agency_dim(clean, ville, aliases)
-    apt = build_fact_full(clean, ville, "appartement")
-    house = build_fact_full(clean, ville, "maison")
-    return {
-        "ville": ville,
-        "agence": agence,
-        "appartement": apt.select(*APARTMENT_COLUMNS),
-        "maison": house.select(*HOUSE_COLUMNS),
-        "appartement_agence": build_agency_bridge(apt, agence, "appartement"),
-        "maison_agence": build_agency_bridge(house, agence, "maison"),
-    }
-
-
 # ------------------------------------------------------------------ constraints
 def _violations(df: DataFrame, table: str, rule: str, key: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
@@ -230,17 +207,14 @@ def _fact_sql(kind: str, id_col: str) -> str:
   FROM clean c WHERE type_bien = '{kind}')"""
 
 
-PROPERTY_MODEL_SQL_CTE = CLEAN_LISTING_ROWS_SQL_CTE + ", " + ADVERTISER_TOWNS_SQL_CTE.strip() + f""",
+PROPERTY_MODEL_SQL_CTE = CLEAN_LISTING_ROWS_SQL_CTE + f""",
 listing_towns AS (
   SELECT ville AS nom, code_postal, exported_at AS o_t, export_file AS o_f, seq AS o_s FROM (
     SELECT *, row_number() OVER (PARTITION BY ville, code_postal ORDER BY {_EXPORT_ORDER_SQL}) AS k FROM clean)
   WHERE k = 1),
 adv_names AS (
-  SELECT DISTINCT coalesce(a.alias, c.ville_annonceur) AS nom
-  FROM (SELECT DISTINCT ville_annonceur FROM clean
-        WHERE ville_annonceur IS NOT NULL
-          AND ville_annonceur NOT IN (SELECT ville FROM clean WHERE ville IS NOT NULL)) c
-  LEFT JOIN aliases a ON a.token = c.ville_annonceur),
+  SELECT DISTINCT {restored_town_sql('ville_annonceur')} AS nom FROM clean
+  WHERE ville_annonceur IS NOT NULL AND ville_annonceur NOT IN (SELECT ville FROM clean WHERE ville IS NOT NULL)),
 label_codes AS (
   SELECT libelle_acheminement, arg_min(code_postal, (code_commune_insee, code_postal)) AS code_postal
   FROM commune_registry GROUP BY libelle_acheminement),
@@ -257,14 +231,14 @@ ville AS (
                                      nom NULLS FIRST, code_postal NULLS FIRST) - 1 AS id_locale, nom, code_postal
   FROM town_rows),
 agency_first AS (
-  SELECT * FROM (
+  SELECT *, {restored_town_sql('ville_annonceur')} AS town FROM (
     SELECT *, row_number() OVER (PARTITION BY agence, nom_contact ORDER BY {_EXPORT_ORDER_SQL}) AS k FROM clean)
   WHERE k = 1),
 agence AS (
   SELECT row_number() OVER (ORDER BY {_EXPORT_ORDER_SQL}) - 1 AS id_agence, f.agence AS nom_agence, f.nom_contact,
-    coalesce(a.alias, f.ville_annonceur) AS ville_annonceur, f.lien_annonceur,
-    (SELECT min(v.id_locale) FROM ville v WHERE v.nom = coalesce(a.alias, f.ville_annonceur)) AS id_locale
-  FROM agency_first f LEFT JOIN aliases a ON a.token = f.ville_annonceur),
+    f.town AS ville_annonceur, f.lien_annonceur,
+    (SELECT min(v.id_locale) FROM ville v WHERE v.nom = f.town) AS id_locale
+  FROM agency_first f),
 {_fact_sql('appartement', 'id_appartement').strip()},
 {_fact_sql('maison', 'id_maison').strip()},
 agency_ids AS (SELECT nom_agence, min(id_agence) AS id_agence FROM agence GROUP BY nom_agence),

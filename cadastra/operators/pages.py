@@ -1,9 +1,8 @@
 """Fetched listing pages to listing rows and link sets.
 
-The pages' markup is regular enough for JVM regular expressions: every field is
-a regexp_extract over the page's html, so parsing runs inside whole-stage code
-generation with no Python per page.  Each field is NULL alone when its element
-is absent; unclosed tags elsewhere do not matter.
+One pass over a page gives the raw texts of its elements (see functions/markup); the
+rules that make fields of them are Spark expressions.  Each field is NULL alone when
+its element is absent; unclosed tags elsewhere do not matter.
 """
 
 from __future__ import annotations
@@ -14,89 +13,50 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.functions.text import decode_entities, squeeze_text, strip_tags
-from cadastra.operators.listings import title_location
+from cadastra.functions.markup import read_links, read_page
+from cadastra.functions.text import squeeze_text
+from cadastra.operators.listings import title_location, town_token
 from cadastra.operators.ordering import assign_dense_ids
+from cadastra.session import ship_library
 
 LISTING_PREFIX = "https://annonces.example.net/immobilier/vente/"
 RESULT_PATH = "/immobilier/vente/"
 
 
-def _cls(*names: str) -> str:
-    """Regex for a class attribute holding every one of `names`."""
-    look = "".join(rf'(?=[^"]*\b{n}\b)' for n in names)
-    return rf'class="{look}[^"]*"'
-
-
-def _open(tag: str, *classes: str) -> str:
-    return rf"<{tag}\b[^>]*{_cls(*classes)}[^>]*>"
-
-
-_WITHIN = r"(?:(?!</div>).)*?"
-
-
-def _extract(html: Column, pattern: str, group: int = 1) -> Column:
-    pat = "(?is)" + pattern
-    return F.when(html.rlike(pat), F.regexp_extract(html, pat, group))
-
-
-def element_text(raw: Column) -> Column:
-    return decode_entities(strip_tags(raw))
-
-
-def meta_content(html: Column, prop: str) -> Column:
-    tag = _extract(html, rf'<meta\b[^>]*\bproperty="{prop}"[^>]*>', 0)
-    return F.when(tag.rlike(r'\bcontent="'), decode_entities(F.regexp_extract(tag, r'\bcontent="([^"]*)"', 1)))
+def with_page_fields(pages: DataFrame) -> DataFrame:
+    """The pages with the raw texts of their elements in the column `_page`."""
+    ship_library(pages.sparkSession)
+    return pages.withColumn("_page", read_page("html"))
 
 
 # ------------------------------------------------------------------- page text
-def page_text_columns(html: Column) -> dict[str, Column]:
-    long_raw = _extract(html, _open("div", "txt_annonceauto", "txt_annoncetrunc") + r"(.*?)</div>")
-    return {
-        "title": meta_content(html, "og:title"),
-        "short_description": meta_content(html, "og:description"),
-        "long_description": squeeze_text(element_text(long_raw)),
-    }
+def page_text_columns() -> dict[str, Column]:
+    return {"title": F.col("_page.title"), "short_description": F.col("_page.short_description"),
+            "long_description": squeeze_text("_page.long_description")}
 
 
 def extract_page_text(pages: DataFrame) -> DataFrame:
-    cols = page_text_columns(F.col("html"))
-    return pages.select("page_id", *[c.alias(n) for n, c in cols.items()])
+    return with_page_fields(pages).select("page_id", *[c.alias(n) for n, c in page_text_columns().items()])
 
 
 # ------------------------------------------------------------------ advertiser
-def advertiser_columns(html: Column) -> dict[str, Column]:
-    name = _extract(html, _open("p", "ba-nameannonceur") + r"(.*?)</p>")
-    name = F.trim(F.regexp_replace(F.regexp_replace(element_text(name), r"[\r\n]", ""), " {2,}", " "))
-    link = _extract(html, _open("div", "blocannonceur_linklist") + _WITHIN + r'<a\b[^>]*\bhref="([^"]*)"')
-    return {"nom_annonceur": name, "lien_annonceur": decode_entities(link)}
+def advertiser_columns() -> dict[str, Column]:
+    name = F.regexp_replace("_page.nom_annonceur", r"[\r\n]", "")
+    return {"nom_annonceur": F.trim(F.regexp_replace(name, " {2,}", " ")), "lien_annonceur": F.col("_page.lien_annonceur")}
 
 
 def extract_advertiser(pages: DataFrame) -> DataFrame:
-    cols = advertiser_columns(F.col("html"))
-    return pages.select("page_id", *[c.alias(n) for n, c in cols.items()])
+    return with_page_fields(pages).select("page_id", *[c.alias(n) for n, c in advertiser_columns().items()])
 
 
 # ---------------------------------------------------------------------- energy
-def energy_columns(html: Column) -> dict[str, Column]:
-    active = _extract(html, _open("div", "DPE_greyPadd") + _WITHIN + _open("div", "DPE_ng_flex") + _WITHIN
-                      + _open("span", "NoteActive") + r"(.*?)</span>")
-    conso = _extract(html, _open("div", "DPE_consEnerTxt", "newDPE") + _WITHIN + r"<span\b[^>]*>(.*?)</span>")
-    gpe = _extract(html, _open("div", "DPE_effSerreGlob", "newDPE_glob") + _WITHIN + r"<div\b[^>]*>(.*?)</div>")
-    emission = _extract(html, _open("div", "DPE_effSerreTxt") + _WITHIN + r"<span\b[^>]*>(.*?)</span>")
-    date = _extract(html, _open("p", "mentions_detailimmo") + r"(.*?)</p>")
-    return {
-        "lab_dpe": element_text(active),
-        "conso": element_text(conso),
-        "lab_gpe": element_text(gpe),
-        "emission": element_text(emission),
-        "date_dpe": F.trim(F.replace(element_text(date), F.lit("Fait le :"), F.lit(""))),
-    }
+def energy_columns() -> dict[str, Column]:
+    return {n: F.col(f"_page.{n}") for n in ("lab_dpe", "conso", "lab_gpe", "emission")} | {
+        "date_dpe": F.trim(F.replace(F.col("_page.date_dpe"), F.lit("Fait le :"), F.lit("")))}
 
 
 def extract_energy(pages: DataFrame) -> DataFrame:
-    cols = energy_columns(F.col("html"))
-    return pages.select("page_id", *[c.alias(n) for n, c in cols.items()])
+    return with_page_fields(pages).select("page_id", *[c.alias(n) for n, c in energy_columns().items()])
 
 
 # -------------------------------------------------------------------- criteria
@@ -104,24 +64,10 @@ CRITERIA_FIELDS = ("nombre_pieces", "surface_habitable", "nombre_chambres", "sur
                    "annexes", "dependance", "ref_annonce", "mise_a_jour")
 
 
-def _criteria_items(html: Column) -> Column:
-    inner = _extract(html, _open("ul", "crit-alignbloc") + r"(.*?)</ul>")
-    raw_items = F.regexp_extract_all(F.coalesce(inner, F.lit("")), F.lit(r"(?is)<li\b[^>]*>.*?(?=<li\b|$)"), F.lit(0))
-
-    def item(x: Column) -> Column:
-        cls = F.regexp_extract(x, r'(?is)^<li\b[^>]*\bclass="([^"]*)"', 1)
-        text = F.trim(element_text(x))
-        spans = F.transform(F.regexp_extract_all(x, F.lit(r"(?is)<span\b[^>]*>(.*?)</span>"), F.lit(1)),
-                            lambda s: element_text(s))
-        return F.struct(cls.alias("cls"), text.alias("text"), spans.alias("spans"))
-
-    return F.transform(raw_items, item)
-
-
 def _classify(it: Column) -> Column:
     """(key, value) of one criteria item by the first matching rule; general
     attributes and amenity flags are kept in their own lists."""
-    text, cls, spans = it["text"], it["cls"], it["spans"]
+    text, cls, spans = F.trim(it["text"]), it["cls"], it["spans"]
     first_span = F.try_element_at(spans, F.lit(1))
     after_colon = F.regexp_replace(F.substring_index(first_span, ":", -1), r"\s", "")
     key = (
@@ -137,7 +83,7 @@ def _classify(it: Column) -> Column:
         .when(~text.contains("Agencement"), F.lit("flag"))
     )
     value = (
-        F.when(key.isin("nombre_pieces", "nombre_chambres"), F.substring(text, 1, 2))
+        F.when(key.isin("nombre_pieces", "nombre_chambres"), F.nullif(F.regexp_extract(text, r"^\s*([0-9]+)", 1), F.lit("")))
         .when(key == "surface_habitable", text)
         .when(key == "surface_terrain", after_colon)
         .when(key.isin("annexes", "dependance", "ref_annonce", "mise_a_jour"), F.trim(first_span))
@@ -154,9 +100,9 @@ def _last_value(classified: Column, name: str) -> Column:
     return F.try_element_at(F.transform(hits, lambda c: c["value"]), F.lit(-1))
 
 
-def classified_criteria(html: Column) -> Column:
+def classified_criteria() -> Column:
     """The page's criteria items as an array of (key, value, general) structs."""
-    return F.transform(_criteria_items(html), _classify)
+    return F.transform(F.col("_page.criteria"), _classify)
 
 
 def criteria_columns(classified: Column) -> dict[str, Column]:
@@ -179,7 +125,7 @@ def criteria_columns(classified: Column) -> dict[str, Column]:
 
 
 def extract_criteria(pages: DataFrame) -> DataFrame:
-    items = pages.select("page_id", classified_criteria(F.col("html")).alias("_criteria"))
+    items = with_page_fields(pages).select("page_id", classified_criteria().alias("_criteria"))
     cols = criteria_columns(F.col("_criteria"))
     return items.select("page_id", *[c.alias(n) for n, c in cols.items()])
 
@@ -195,26 +141,16 @@ def _has_flag(flags: Column, text: str) -> Column:
     return F.coalesce(F.exists(flags, lambda f: f.contains(text)), F.lit(False)).cast("int")
 
 
-def is_detail_page(html: Column, status: Column) -> Column:
-    ok_status = status.isNull() | (status < 400)
-    return ok_status & html.rlike(r'(?is)<meta\b[^>]*\bproperty="og:title"')
-
-
 def extract_listing_pages(pages: DataFrame) -> DataFrame:
-    """Raw listing rows from detail pages (status below 400 or unknown), in one
-    projection: title parts, price, criteria, advertiser and energy fields."""
-    html = F.col("html")
-    text = page_text_columns(html)
-    adv = advertiser_columns(html)
-    energy = energy_columns(html)
-    price = element_text(_extract(html, _open("div", "prixactionalerte-box") + r"\s*<div\b[^>]*>(.*?)</div>"))
-    parsed = pages.where(is_detail_page(html, F.col("http_status"))).select(
+    """Raw listing rows from detail pages (those with a title, status below 400 or unknown):
+    title parts, price, criteria, advertiser and energy fields."""
+    found = with_page_fields(pages.where(F.col("http_status").isNull() | (F.col("http_status") < 400)))
+    parsed = found.where(F.col("_page.title").isNotNull()).select(
         "page_id", F.col("url").alias("lien"), "fetched_at",
-        *[c.alias(n) for n, c in text.items()],
-        F.trim(price).alias("prix"),
-        classified_criteria(html).alias("_criteria"),
-        *[c.alias(n) for n, c in adv.items()],
-        *[c.alias(n) for n, c in energy.items()],
+        *[c.alias(n) for n, c in page_text_columns().items()],
+        F.trim("_page.prix").alias("prix"),
+        classified_criteria().alias("_criteria"),
+        *[c.alias(n) for n, c in (advertiser_columns() | energy_columns()).items()],
     )
     crit = criteria_columns(F.col("_criteria"))
     base = parsed.select("*", *[c.alias(n) for n, c in crit.items()]).drop("_criteria")
@@ -233,38 +169,17 @@ def extract_listing_pages(pages: DataFrame) -> DataFrame:
         F.col("lab_dpe").alias("etiquette_dpe"), F.col("conso").alias("consommation_energetique"),
         F.col("lab_gpe").alias("etiquette_gpe"), F.col("emission").alias("emission_gpe"),
         F.col("date_dpe").alias("date_bilan_dpe"), "nom_annonceur", "lien_annonceur",
-        F.try_element_at(F.split(F.col("lien_annonceur"), "-"), F.lit(-3)).alias("ville_annonceur"),
+        town_token("lien_annonceur").alias("ville_annonceur"),
     )
 
 
 # ----------------------------------------------------------------------- links
-def resolve_href(href: Column, base: Column) -> Column:
-    """Resolve a link against its page url (absolute, protocol-relative,
-    root-relative, query-only and path-relative links)."""
-    origin = F.regexp_extract(base, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)", 1)
-    scheme = F.regexp_extract(base, r"^([a-zA-Z][a-zA-Z0-9+.-]*):", 1)
-    no_query = F.regexp_replace(base, r"[?#].*$", "")
-    directory = F.regexp_replace(no_query, r"[^/]*$", "")
-    rel = F.regexp_replace(href, r"^\./", "")
-    return (
-        F.when(href.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:"), href)
-        .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
-        .when(href.startswith("/"), F.concat(origin, href))
-        .when(href.startswith("?"), F.concat(no_query, href))
-        .when(href.startswith("#"), no_query)
-        .otherwise(F.concat(directory, rel))
-    )
-
-
 def page_links(pages: DataFrame, prefix: str = LISTING_PREFIX) -> DataFrame:
-    """(page_id, url) for every <a href> outside <script> on result-path pages,
-    resolved against the page url and starting with `prefix`."""
-    html = F.regexp_replace(F.col("html"), r"(?is)<script\b.*?(</script>|$)", "")
-    hrefs = F.regexp_extract_all(html, F.lit(r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']"""), F.lit(1))
-    links = pages.where(F.col("url").contains(RESULT_PATH)).select(
-        "page_id", "url", F.explode(hrefs).alias("href"))
-    resolved = links.select("page_id", resolve_href(F.trim(decode_entities(F.col("href"))), F.col("url")).alias("link"))
-    return resolved.where(F.col("link").startswith(prefix)).select("page_id", F.col("link").alias("url"))
+    """(page_id, url) for every anchor of result-path pages, resolved against the page's
+    address and starting with `prefix`."""
+    ship_library(pages.sparkSession)
+    links = pages.where(F.col("url").contains(RESULT_PATH)).select("page_id", F.explode(read_links("html", "url")).alias("url"))
+    return links.where(F.col("url").startswith(prefix))
 
 
 def harvest_ad_links(pages: DataFrame, prefix: str = LISTING_PREFIX) -> DataFrame:
@@ -341,13 +256,6 @@ def attribute_keys(criteria: DataFrame) -> list[str]:
 # ------------------------------------------------------------- reference SQL
 # DuckDB statements over listing_page (registered as a view under its own name)
 # stating what the link jobs return; tests compare the jobs with them.
-def _sql_decoded(c: str) -> str:
-    from cadastra.functions.text import HTML_ENTITIES
-    for k, v in HTML_ENTITIES.items():
-        c = f"replace({c}, '{k}', '{v.replace(chr(39), chr(39) * 2)}')"
-    return c
-
-
 _SQL_LINKS_CTE = f"""
 hrefs AS (
   SELECT page_id, url, unnest(regexp_extract_all(
@@ -355,7 +263,7 @@ hrefs AS (
       '(?is)<a\\b[^>]*?\\bhref\\s*=\\s*["'']([^"'']*)["'']', 1)) AS href
   FROM listing_page WHERE contains(url, '{RESULT_PATH}')),
 parts AS (
-  SELECT page_id, trim({_sql_decoded('href')}, ' ') AS h,
+  SELECT page_id, url, trim(replace(href, '&amp;', '&'), ' ') AS h,
     regexp_extract(url, '^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)', 1) AS origin,
     regexp_extract(url, '^([a-zA-Z][a-zA-Z0-9+.-]*):', 1) AS scheme,
     regexp_replace(url, '[?#].*$', '') AS no_query
@@ -366,7 +274,7 @@ links AS (
       WHEN starts_with(h, '//') THEN scheme || ':' || h
       WHEN starts_with(h, '/') THEN origin || h
       WHEN starts_with(h, '?') THEN no_query || h
-      WHEN starts_with(h, '#') THEN no_query
+      WHEN starts_with(h, '#') THEN regexp_replace(url, '#.*$', '') || h
       ELSE regexp_replace(no_query, '[^/]*$', '') || regexp_replace(h, '^\\./', '')
     END AS link
   FROM parts),

@@ -91,21 +91,17 @@ FROM {lambert_distance_sql('(SELECT * FROM pts WHERE lat IS NOT NULL AND lon IS
 WHERE distance <= 50
 """
 
-ADVERTISER_TOWNS_SQL_CTE = """
-links AS (
-  SELECT lien_annonceur, string_split(lien_annonceur, '-') AS parts,
-    regexp_extract(regexp_extract(lien_annonceur, '[^/]*$', 0), '^[^-]+-(.+)-[^-]+-[^-]+$', 1) AS slug
-  FROM listing_export),
+def restored_town_sql(town: str, link: str = "lien_annonceur") -> str:
+    slug = f"regexp_extract(regexp_extract({link}, '[^/]*$', 0), '^[^-]+-(.+)-[^-]+-[^-]+$', 1)"
+    return f"CASE WHEN ends_with({slug}, '-' || {town}) THEN {slug} ELSE {town} END"
+
+
+ADVERTISER_TOWNS_SQL_CTE = f"""
 tokens AS (
-  SELECT *, CASE WHEN len(parts) >= 4 THEN parts[-3] END AS token FROM links),
-aliases AS (
-  SELECT token, min(slug) AS alias FROM (
-    SELECT DISTINCT token, slug FROM tokens
-    WHERE token IS NOT NULL AND slug <> '' AND slug <> token AND ends_with(slug, '-' || token))
-  GROUP BY token HAVING count(*) = 1),
-advertiser_towns AS (
-  SELECT DISTINCT coalesce(a.alias, t.token) AS town
-  FROM tokens t LEFT JOIN aliases a ON t.token = a.token WHERE t.token IS NOT NULL)"""
+  SELECT *, CASE WHEN len(string_split(lien_annonceur, '-')) >= 4 THEN string_split(lien_annonceur, '-')[-3] END AS token
+  FROM listing_export),
+listing_advertisers AS (SELECT *, {restored_town_sql('token')} AS town FROM tokens),
+advertiser_towns AS (SELECT DISTINCT town FROM listing_advertisers WHERE town IS NOT NULL)"""
 
 ADVERTISER_TOWN_POSTAL_CODES_SQL = "WITH " + ADVERTISER_TOWNS_SQL_CTE + """,
 codes AS (
@@ -127,10 +123,7 @@ def _sql_ascii(c: str) -> str:
 
 
 ADVERTISER_TOWN_OF_LISTINGS_SQL = "WITH " + ADVERTISER_TOWNS_SQL_CTE + f"""
-SELECT l.export_file, l.seq, {_sql_ascii('l.nom_annonceur')} AS nom_ascii,
-  CASE WHEN t.token IS NOT NULL THEN l.lien_annonceur END AS lien_annonceur,
-  coalesce(a.alias, t.token) AS town
-FROM listing_export l
-LEFT JOIN (SELECT DISTINCT lien_annonceur, token FROM tokens) t ON t.lien_annonceur = l.lien_annonceur
-LEFT JOIN aliases a ON a.token = t.token
+SELECT export_file, seq, {_sql_ascii('nom_annonceur')} AS nom_ascii,
+  CASE WHEN token IS NOT NULL THEN lien_annonceur END AS lien_annonceur, town
+FROM listing_advertisers
 """

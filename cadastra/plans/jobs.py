@@ -123,9 +123,8 @@ def _model_parts(spark: SparkSession, root: str, with_agencies: bool = True):
     base = job_dir(spark, "property_model")
     raw = _t(spark, root, "listing_export")
     clean = _materialized(spark, L.clean_listings_full(raw.select(*M.MODEL_INPUT_COLUMNS)), base, "clean_listings")
-    aliases = _materialized(spark, L.town_alias_map(raw), base, "town_aliases")
-    ville = _materialized(spark, M.build_town_dim(clean, _t(spark, root, "commune_registry"), aliases), base, "ville")
-    agence = _materialized(spark, M.build_agency_dim(clean, ville, aliases), base, "agence") if with_agencies else None
+    ville = _materialized(spark, M.build_town_dim(clean, _t(spark, root, "commune_registry")), base, "ville")
+    agence = _materialized(spark, M.build_agency_dim(clean, ville), base, "agence") if with_agencies else None
     facts = {k: _materialized(spark, M.build_fact_full(clean, ville, k), base, f"{k}_full") for k in M.KINDS}
     return ville, agence, facts, base
 
@@ -179,10 +178,9 @@ def check_model_constraints_job(spark, root):
 
 
 def _properties(spark, root) -> DataFrame:
-    """Apartments and houses of the model; the agency tables are not needed here."""
-    facts = _model_parts(spark, root, with_agencies=False)[2]
-    return T.all_properties({"appartement": facts["appartement"].select(*M.APARTMENT_COLUMNS),
-                             "maison": facts["maison"].select(*M.HOUSE_COLUMNS)})
+    """Apartments and houses with the model's ids; town and agency tables are not needed."""
+    clean = _written(L.clean_listings_full(_t(spark, root, "listing_export").select(*L.CLEAN_INPUT_COLUMNS)), spark, "clean_listings")
+    return T.all_properties({kind: M.numbered_properties(clean, kind) for kind in M.KINDS})
 
 
 def properties_by_price_job(spark, root, prix_min: int = 150000, prix_max: int = 300000):
@@ -212,7 +210,7 @@ def insert_ignore_listings_job(spark, root):
     cut = T.median_export_micros(raw)
     before = raw.where(T.micros_since_epoch("exported_at") < cut)
     old_clean = L.clean_listings_full(before.select(*M.MODEL_INPUT_COLUMNS))
-    old_ville = M.build_town_dim(old_clean, _t(spark, root, "commune_registry"), L.town_alias_map(before))
+    old_ville = M.build_town_dim(old_clean, _t(spark, root, "commune_registry"))
     target = M.build_fact_full(old_clean, old_ville, "appartement").select("id_appartement", "lien_appartement", "prix")
     d = job_dir(spark, "appartement_store")
     versioned.write_version(target, d, 0)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+_shipped: set[str] = set()
+
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed join partitions.
 RECOMMENDED_CONF = {
@@ -48,3 +51,15 @@ def job_dir(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors once per application, so that their Python
+    workers can import it wherever the driver found it."""
+    context, package = spark.sparkContext, os.path.dirname(os.path.abspath(__file__))
+    if context.applicationId in _shipped or not os.path.isdir(package):
+        return
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="run-"), "library"), "zip",
+                                  os.path.dirname(package), os.path.basename(package))
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)
