@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.functions.geo import (
@@ -20,6 +20,27 @@ from cadastra.functions.geo import (
 )
 
 
+# The official file's columns, in its order.
+REGISTRY_FILE_SCHEMA = ("code_commune_insee string, nom_commune string, code_postal string, libelle_acheminement string, "
+                        "ligne_5 string, coordonnees_gps string")
+REGISTRY_FILE_OPTIONS = {"sep": ";", "encoding": "ISO-8859-1", "header": "true", "quote": '"', "escape": '"'}
+
+
+def read_registry_file(spark: SparkSession, path: str) -> DataFrame:
+    """The official commune and postal-code file (or a folder of its parts) as a typed table.
+
+    Codes stay text, names lose outer spaces, empty text is NULL, repeated rows stay.  An
+    unreadable point is NULL.  Quoted fields may hold ';', quotes and line breaks."""
+    rows = spark.read.options(**REGISTRY_FILE_OPTIONS, multiLine="true", lineSep="\n").schema(REGISTRY_FILE_SCHEMA).csv(path)
+
+    def text(name: str, trimmed: bool = True):
+        value = F.trim(F.col(name)) if trimmed else F.col(name)
+        return F.nullif(value, F.lit("")).alias(name)
+    return rows.select(text("code_commune_insee", False), text("nom_commune"), text("code_postal", False),
+                       text("libelle_acheminement"), text("ligne_5"),
+                       decode_point(F.regexp_replace("coordonnees_gps", r"\r$", "")).alias("point"))
+
+
 def read_postal_registry(registry: DataFrame) -> DataFrame:
     """Codes stay text (leading zeros, '2A004'); names trimmed, empty text NULL; point decoded."""
     def trimmed(c):

@@ -9,6 +9,7 @@ from cadastra.operators.descriptions import STORE_COLUMNS, search_descriptions
 from cadastra.operators import pages as P
 from cadastra.operators.listings import normalize_advertiser_town
 from cadastra.operators.pages import column_names
+from cadastra.operators.registry import read_registry_file
 from cadastra.operators.sales import decode_polygons
 from cadastra.operators.towns import decode_facility_map
 from cadastra.plans import jobs
@@ -90,3 +91,14 @@ def test_towns_come_from_the_listings_own_link(spark):
     raw = spark.createDataFrame([("f", i, "n", x) for i, x in enumerate(links)], "export_file string, seq long, nom_annonceur string, lien_annonceur string")
     assert [r.town for r in normalize_advertiser_town(raw).orderBy("seq").collect()] == ["hees", "sainte-hees", None, None]
     assert [r.town for r in normalize_advertiser_town(raw, {"hees": "x"}).orderBy("seq").collect()] == ["x", "x", None, None]
+
+
+def test_registry_file_keeps_codes_accents_and_quoted_breaks(spark, tmp_path):
+    path = str(tmp_path / "registry.csv")
+    # Made-up rows of the official file.
+    text = ('#Code_commune_INSEE;Nom_de_la_commune;Code_postal;Libellé_d_acheminement;Ligne_5;coordonnees_gps\r\n'
+            '2A004; ÉTEL ;01000;"A;""B""\nC";;48.5, -1.5\r\n01001;X;00100;  ;L5;nowhere\r\n')
+    with open(path, "w", encoding="latin-1", newline="") as f:
+        f.write(text)
+    rows = [tuple(r)[:5] + (r.point and tuple(r.point),) for r in read_registry_file(spark, path).collect()]
+    assert rows == [("2A004", "ÉTEL", "01000", 'A;"B"\nC', None, (48.5, -1.5)), ("01001", "X", "00100", None, "L5", None)]
