@@ -4,6 +4,11 @@ A target model learns from chosen documents, a background model from all others.
 bigram models with the same vocabulary, order and smoothing, so that losses compare word
 by word.  A document that the target model predicts better than the background model has
 a negative score and resembles the chosen ones.
+
+Every word and every pair of neighbours has its own 64-bit key and is counted exactly.
+Documents are handled in chunks.  A chunk sends each of its distinct keys once, with its
+counts, to the part of the key range where all chunks' counts are added up, and gets the
+sums back.  So frequent words burden no single task, and no task holds the whole model.
 """
 
 from __future__ import annotations
@@ -12,77 +17,109 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.llm.tasks import map_batches
-from cadastra.llm.text import sample_of_ids, words
+from cadastra.llm.text import sample_of_ids, stored, words
+
+#: Words in a chunk, but for a longer document, which has its own; bounds a task's memory.
+CHUNK = 1 << 21
 
-#: The shared vocabulary: classes of words by hash.  Pairs of neighbours have classes, too.
-WORDS, PAIRS = 1 << 18, 1 << 20
+#: The key range has at least so many parts, and one for every CHUNK words of the corpus.
+LEAST_PARTS = 64
 
 #: Weight of the pair's frequency; the rest is the word's own.
 PAIR_WEIGHT = 0.6
 
 
-def word_classes(docs: DataFrame, text_col: str) -> DataFrame:
-    """All columns of docs and `classes`, the classes of its words, lower-cased."""
-    return docs.withColumn("classes", F.transform(words(F.lower(text_col)), lambda w: F.pmod(F.xxhash64(w), F.lit(WORDS)).cast("int")))
-
-
-def pair_classes(classes: np.ndarray) -> np.ndarray:
-    """The class of each word with the one before it; the first has none and is left out."""
-    before, word = classes[:-1].astype(np.uint64), classes[1:].astype(np.uint64)
-    mixed = (before * np.uint64(WORDS) + word) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(44)).astype(np.int64)
+def chunks(docs: DataFrame) -> DataFrame:
+    """Rows of documents with the hashes of their words, lower-cased.  docs: doc_id and text.
 
+    Returns chunk (a number), ids and sizes (words) of its documents, hashes (of its distinct
+    words), codes (each word's place among these) and n_words."""
 
-def ngram_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class occurs in target and in background documents: a table for words
-    and one for pairs, with a row for each model.  docs: classes and target.
-
-    Tasks count all their documents; the tables' size depends on the numbers of classes."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            lists, at = batch.column(1), 0
+            ends = lists.offsets.to_numpy()
+            while at < batch.num_rows:
+                until = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK, "right")) - 1)
+                hashes, codes = np.unique(lists.slice(at, until - at).flatten().to_numpy(), return_inverse=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([number]), pa.array([batch.column(0).slice(at, until - at).to_pylist()], pa.list_(pa.int64())),
+                    pa.array([np.diff(ends[at:until + 1]).astype("<i4").tobytes()]), pa.array([hashes.tobytes()]), pa.array([codes.astype("<i4").tobytes()]),
+                    pa.array([len(codes)])], names=["chunk", "ids", "sizes", "hashes", "codes", "n_words"])
+                number, at = number + 1, until
+
+    hashed = docs.select("doc_id", F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    return map_batches(hashed, gather, "chunk bigint, ids array<bigint>, sizes binary, hashes binary, codes binary, n_words bigint")
+
+
+def ngrams(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a chunk: the number of words and whether it is chosen for each document, the distinct
+    keys in ascending order, and the places among them of each word and of each pair of
+    neighbours in one document.  Keys of words are even, those of pairs odd."""
+    sizes = np.frombuffer(row["sizes"], "<i4")
+    chosen = np.zeros(len(sizes), bool)
+    chosen[row["chosen"] or []] = True
+    hashes = np.frombuffer(row["hashes"], "<u8")[np.frombuffer(row["codes"], "<i4")]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])[owner[1:] == owner[:-1]]
+    keys, places = np.unique(np.r_[hashes >> np.uint64(1) << np.uint64(1), pairs | np.uint64(1)], return_inverse=True)
+    return sizes, chosen, keys, places[:len(hashes)], places[len(hashes):]
+
+
+def key_counts(marked: DataFrame, parts: int) -> DataFrame:
+    """How often each chunk's keys occur in all target and all background documents.
+
+    Returns part, chunk, target and background (counts in the order of the chunk's keys),
+    and, once for each part, its numbers of distinct words, target and background words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, WORDS + PAIRS), np.int64)
-        for batch in batches:
-            lists, target = batch.column(0), batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            flat, ends = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-            owner = np.repeat(np.arange(len(target)), ends)
-            pairs, same = pair_classes(flat), owner[1:] == owner[:-1]
-            for model, chosen in enumerate((target, ~target)):
-                sums[model] += np.r_[np.bincount(flat[chosen[owner]], minlength=WORDS), np.bincount(pairs[same & chosen[owner[1:]]], minlength=PAIRS)]
-        used = np.flatnonzero(sums.any(axis=0))
-        for at in range(0, len(used), 1 << 16):
-            part = used[at:at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(sums[0, part]), pa.array(sums[1, part])], names=["class", "target", "background"])
-
-    found = map_batches(docs.select("classes", "target"), count, "class bigint, target bigint, background bigint")
-    totals = found.groupBy("class").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
-    counts = np.zeros((2, WORDS + PAIRS))
-    counts[:, totals["class"].to_numpy()] = totals["target"].to_numpy(), totals["background"].to_numpy()
-    return counts[:, :WORDS], counts[:, WORDS:]
-
-
-def own_counts(owner: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """For each place, how often its document has its class."""
-    _, which, counts = np.unique(owner * (WORDS + PAIRS) + classes, return_inverse=True, return_counts=True)
+        borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+        for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+            sizes, chosen, keys, at_words, at_pairs = ngrams(row)
+            target = np.r_[np.repeat(chosen, sizes), np.repeat(chosen, np.maximum(sizes - 1, 0))]
+            places = np.r_[at_words, at_pairs]
+            counts = [np.bincount(places[which], minlength=len(keys)).astype("<u4") for which in (target, ~target)]
+            ends = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
+            used = [(i, a, b) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([i for i, _, _ in used], pa.int32()), pa.array([row["chunk"]] * len(used), pa.int64()),
+                *(pa.array([x[a:b].tobytes() for _, a, b in used], pa.binary()) for x in (keys, *counts))], names=["part", "chunk", "keys", "target", "background"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x, "<u8") for x in rows["keys"].to_pylist()]
+        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+        is_word, ends, sums = distinct % np.uint64(2) == 0, np.cumsum([0, *map(len, keys)]).tolist(), []
+        for name in ("target", "background"):
+            sums.append(np.bincount(places, np.frombuffer(b"".join(rows[name].to_pylist()), "<u4")))
+        once = lambda x: pa.array([int(x), *[0] * (len(keys) - 1)], pa.int64())
+        back = [pa.array([x[places[a:b]].astype("<f4").tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for x in sums]
+        return pa.table([rows["part"], rows["chunk"], *back, once(is_word.sum()), *(once(x[is_word].sum()) for x in sums)],
+                        names=["part", "chunk", "target", "background", "n_distinct", "n_target", "n_background"])
+
+    return map_batches(marked, count, "part int, chunk bigint, keys binary, target binary, background binary").groupBy("part").applyInArrow(
+        add, "part int, chunk bigint, target binary, background binary, n_distinct bigint, n_target bigint, n_background bigint")
+
+
+def own_counts(owner: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each place, how often its document has it."""
+    _, which, counts = np.unique(owner * (places.max(initial=0) + 1) + places, return_inverse=True, return_counts=True)
     return counts[which]
 
 
-def losses(owner: np.ndarray, classes: np.ndarray, learned: np.ndarray, word_counts: np.ndarray, pair_counts: np.ndarray) -> np.ndarray:
-    """One model's loss in nats at each word.  owner: each word's document; learned: whether
-    the model learned from it.  Then the document's own words are taken off the counts,
-    or it would seem familiar just because it was there.  The first word of a document
-    is predicted by its frequency alone."""
-    own = own_counts(owner, classes) * learned
-    counts, total = word_counts[classes] - own, word_counts.sum() + WORDS
-    alone = (counts + 1) / total
-    pairs, before = pair_classes(classes), counts[:-1]
-    together = pair_counts[pairs] - own_counts(owner[1:], pairs) * learned[1:]
-    together = np.clip(together, 0, before) / np.maximum(before, 1)
-    found = alone.copy()
-    found[1:] = np.where((owner[1:] != owner[:-1]) | (before <= 0), alone[1:], PAIR_WEIGHT * together + (1 - PAIR_WEIGHT) * alone[1:])
+def losses(follows: np.ndarray, word_counts: np.ndarray, pair_counts: np.ndarray, total: int) -> np.ndarray:
+    """One model's loss in nats at each word.  follows: whether a word has one before it in its
+    document; a first word is predicted by its frequency alone.  pair_counts: for those that
+    follow.  total: the model's words and the vocabulary's, as each word counts once more."""
+    found = (word_counts + 1) / total
+    before = word_counts[np.flatnonzero(follows) - 1]
+    together = np.clip(pair_counts, 0, before) / np.maximum(before, 1)
+    found[follows] = np.where(before <= 0, found[follows], PAIR_WEIGHT * together + (1 - PAIR_WEIGHT) * found[follows])
     return -np.log(found)
 
 
@@ -91,26 +128,31 @@ def score_documents(docs: DataFrame, target: DataFrame, most_chosen: int = 20_00
     their difference; the lower, the nearer to the target.
 
     target: the ids (doc_id) of chosen documents; the target model learns from up to
-    `most_chosen` of them, the background model from all other documents.  Losses and
-    score are null for null texts and texts without a word."""
-    chosen = sample_of_ids(target, most_chosen).withColumnRenamed("doc_id", "_chosen")
-    rows = word_classes(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")), "text").drop("text")
-    rows = rows.join(chosen, F.col("doc_id") == F.col("_chosen"), "left").select("doc_id", "classes", F.col("_chosen").isNotNull().alias("target"))
-    word_counts, pair_counts = ngram_counts(rows)
-    models = docs.sparkSession.sparkContext.broadcast((word_counts.astype(np.float32), pair_counts.astype(np.float32)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_counts, pair_counts = models.value
-        for batch in batches:
-            lists = batch.column(1)
-            flat, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            target, means = batch.column(2).to_numpy(zero_copy_only=False).astype(bool), []
-            for model, learned in enumerate((target, ~target)):
-                loss = losses(owner, flat, learned[owner], word_counts[model], pair_counts[model]) if len(flat) else np.zeros(0)
-                means.append(np.bincount(owner, loss, len(sizes)) / np.maximum(sizes, 1))
-            none = sizes == 0
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes.astype(np.int64)), pa.array(means[0], mask=none), pa.array(means[1], mask=none),
-                                              pa.array(means[0] - means[1], mask=none)], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return map_batches(rows, score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double")
+    `most_chosen` of them, the background model from all other documents.  A document's own
+    words are taken off the counts of the model that learned from it, or it would seem
+    familiar just because it was there.  Losses and score are null for null texts and texts
+    without a word."""
+    found = stored(chunks(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))), "word_chunks")
+    places = found.select("chunk", F.posexplode("ids").alias("place", "doc_id")).join(sample_of_ids(target, most_chosen), "doc_id", "left_semi")
+    chosen = stored(places.groupBy("chunk").agg(F.sort_array(F.collect_list("place")).alias("chosen")), "chosen_places")
+    marked = found.join(chosen, "chunk", "left")
+    parts = max(LEAST_PARTS, (found.agg(F.sum("n_words")).first()[0] or 0) // CHUNK)
+    counts = stored(key_counts(marked, parts), "key_counts")
+    distinct, *totals = (x or 0 for x in counts.agg(F.sum("n_distinct"), F.sum("n_target"), F.sum("n_background")).first())
+
+    def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+        row, counts = chunk.to_pylist()[0], counts.sort_by("part")
+        sizes, chosen, _, at_words, at_pairs = ngrams(row)
+        owner, means = np.repeat(np.arange(len(sizes)), sizes), []
+        follows = np.r_[False, owner[1:] == owner[:-1]][:len(owner)]
+        own_words, own_pairs = own_counts(owner, at_words), own_counts(owner[follows], at_pairs)
+        for name, learned, total in zip(("target", "background"), (chosen, ~chosen), totals):
+            of_keys, learned = np.frombuffer(b"".join(counts[name].to_pylist()), "<f4").astype(float), learned[owner]
+            loss = losses(follows, of_keys[at_words] - own_words * learned, of_keys[at_pairs] - own_pairs * learned[follows], total + distinct)
+            means.append(np.bincount(owner, loss, len(sizes)) / np.maximum(sizes, 1))
+        none = sizes == 0
+        return pa.table([pa.array(row["ids"], pa.int64()), pa.array(sizes.astype(np.int64)), *(pa.array(x, mask=none) for x in (*means, means[0] - means[1]))],
+                        names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    return marked.groupBy("chunk").cogroup(counts.select("part", "chunk", "target", "background").groupBy("chunk")).applyInArrow(
+        score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double")

@@ -225,6 +225,34 @@ def test_model_scores_tell_held_out_texts_apart(spark, docs):
     assert cross_entropy.score_documents(docs.limit(0), target).count() == 0
 
 
+def plain_scores(texts: dict[int, str], target: set[int]) -> dict[int, float]:
+    grams = {i: [*(w := t.lower().split()), *zip(w, w[1:])] for i, t in texts.items()}
+    counts = [Counter(g for i, found in grams.items() if (i in target) == chosen for g in found) for chosen in (True, False)]
+    vocabulary, means = len({g for c in counts for g in c if isinstance(g, str)}), {}
+    for i, text in texts.items():
+        found, own, means[i] = text.lower().split(), Counter(grams[i]), []
+        for model, chosen in zip(counts, (True, False)):
+            left = lambda g: model[g] - own[g] * ((i in target) == chosen)
+            total, loss = sum(n for g, n in model.items() if isinstance(g, str)) + vocabulary, 0.0
+            for before, word in zip([None, *found], found):
+                p = (left(word) + 1) / total
+                if before is not None and left(before) > 0:
+                    p = 0.6 * left((before, word)) / left(before) + 0.4 * p
+                loss -= np.log(p)
+            means[i].append(loss / len(found))
+    return {i: a - b for i, (a, b) in means.items()}
+
+
+@pytest.mark.parametrize("chunk", [1000, cross_entropy.CHUNK])
+def test_model_scores_equal_exact_counts(spark, monkeypatch, chunk):
+    monkeypatch.setattr(cross_entropy, "CHUNK", chunk)
+    rng = random.Random(7)  # made-up texts: common words among many that occur once or twice
+    texts = {i: " ".join(rng.choice(WORDS) if rng.random() < 0.5 else f"Rare{rng.randrange(40_000)}" for _ in range(rng.randint(1, 600))) for i in range(120)}
+    target = set(range(0, 120, 3))
+    found = cross_entropy.score_documents(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), spark.createDataFrame([(i,) for i in target], "doc_id bigint"))
+    assert {r.doc_id: r.score for r in found.collect()} == pytest.approx(plain_scores(texts, target), abs=1e-6)
+
+
 def test_checksums_are_zlibs(docs, expected_ids):
     found = tokens.with_token_ids(docs, tokens.tokenizer_path(), 1).select("doc_id", F.crc32("ids").alias("c")).collect()
     assert {r.doc_id: r.c for r in found} == {k: zlib.crc32(np.array([*v, 1], "<u4").tobytes()) for k, v in expected_ids.items()}
