@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.llm.tasks import map_batches
-from cadastra.llm.text import sample_of_ids, stored, words
+from cadastra.llm.text import stored, words
 
 #: Words in a chunk, but for a longer document, which has its own; bounds a task's memory.
 CHUNK = 1 << 21
@@ -123,17 +123,16 @@ def losses(follows: np.ndarray, word_counts: np.ndarray, pair_counts: np.ndarray
     return -np.log(found)
 
 
-def score_documents(docs: DataFrame, target: DataFrame, most_chosen: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's doc_id, n_words, target_loss and background_loss (nats per word) and score,
     their difference; the lower, the nearer to the target.
 
-    target: the ids (doc_id) of chosen documents; the target model learns from up to
-    `most_chosen` of them, the background model from all other documents.  A document's own
-    words are taken off the counts of the model that learned from it, or it would seem
-    familiar just because it was there.  Losses and score are null for null texts and texts
-    without a word."""
+    target: the ids (doc_id) of chosen documents; the target model learns from all of them,
+    the background model from all other documents.  A document's own words are taken off the
+    counts of the model that learned from it, or it would seem familiar just because it was
+    there.  Losses and score are null for null texts and texts without a word."""
     found = stored(chunks(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))), "word_chunks")
-    places = found.select("chunk", F.posexplode("ids").alias("place", "doc_id")).join(sample_of_ids(target, most_chosen), "doc_id", "left_semi")
+    places = found.select("chunk", F.posexplode("ids").alias("place", "doc_id")).join(target.select("doc_id"), "doc_id", "left_semi")
     chosen = stored(places.groupBy("chunk").agg(F.sort_array(F.collect_list("place")).alias("chosen")), "chosen_places")
     marked = found.join(chosen, "chunk", "left")
     parts = max(LEAST_PARTS, (found.agg(F.sum("n_words")).first()[0] or 0) // CHUNK)

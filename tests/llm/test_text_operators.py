@@ -253,6 +253,14 @@ def test_model_scores_equal_exact_counts(spark, monkeypatch, chunk):
     assert {r.doc_id: r.score for r in found.collect()} == pytest.approx(plain_scores(texts, target), abs=1e-6)
 
 
+def test_all_chosen_documents_teach_the_target_model(spark):
+    frame = spark.range(20_600).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 20_500, "river stone").otherwise("green field").alias("text"))
+    found = cross_entropy.score_documents(frame, frame.where("doc_id < 20500").select("doc_id"))
+    losses = found.groupBy((F.col("doc_id") < 20_500).alias("chosen")).agg(F.min("background_loss"), F.max("background_loss")).collect()
+    unseen = -np.log(1 / (200 + 4))  # the background has 200 words, none of them a chosen document's
+    assert {r.chosen: tuple(r)[1:] for r in losses}[True] == pytest.approx((unseen, unseen))
+
+
 def test_checksums_are_zlibs(docs, expected_ids):
     found = tokens.with_token_ids(docs, tokens.tokenizer_path(), 1).select("doc_id", F.crc32("ids").alias("c")).collect()
     assert {r.doc_id: r.c for r in found} == {k: zlib.crc32(np.array([*v, 1], "<u4").tobytes()) for k, v in expected_ids.items()}
