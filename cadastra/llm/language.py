@@ -43,7 +43,7 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     points = [np.frombuffer(f" {x.lower()} ".encode("utf-32-le", "replace"), "<u4") for x in texts]
     letters = letter_classes()[np.concatenate(points)]
     text = np.repeat(np.arange(len(texts)), [len(x) for x in points])
-    inner = np.r_[True, (letters[1:] != 0) | (letters[:-1] != 0)]  # one gap between words
+    inner = np.r_[True, (letters[1:] != 0) | (letters[:-1] != 0) | (text[1:] != text[:-1])]  # one gap between words, and two between texts
     letters, text = letters[inner], text[inner]
     present = np.flatnonzero(np.bincount(letters, minlength=LETTERS))
     dense = np.zeros(LETTERS, np.int64)

@@ -148,11 +148,17 @@ def test_languages_of_held_out_texts(spark):
     profiles = language.learn_profiles(frame.where("doc_id % 3 > 0").union(spark.createDataFrame([(0, None, "x"), (0, "aa", None)], frame.schema)))
     found = language.identify(frame.where("doc_id % 3 = 0"), profiles).join(frame.select(F.xxhash64("text").alias("text_key"), "lang"), "text_key")
     assert found.where("lang = lang_pred and score between 0 and 1").count() == found.count() == 90
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "k")], "doc_id bigint, text string")
-    assert [tuple(r)[::2] for r in sorted(language.identify(odd, profiles).collect())][:3] == [(1, "und"), (2, "und"), (3, "und")]
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "k")], "doc_id bigint, text string").coalesce(1)
+    assert [(r.doc_id, r.lang_pred == "und") for r in sorted(language.identify(odd, profiles).collect())] == [(1, True), (2, True), (3, True), (4, False)]
     assert language.identify(odd, language.learn_profiles(frame.limit(0))).where("lang_pred = 'und'").count() == 4
 
 
+def test_text_vectors_do_not_depend_on_other_texts():
+    texts = ["a", "", " b ", "one two", "12", "  three  ", "A."]
+    together, alone = language.text_vectors(texts)[0], [language.text_vectors([x])[0][0] for x in texts]
+    assert np.array_equal(together, alone)
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     grams = [b" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([b" ".join(words)] if words else [])
