@@ -39,7 +39,7 @@ def letter_classes() -> np.ndarray:
 
 
 def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The bundled trigram vector of each text, and whether it has a letter."""
+    """The bundled trigram vector of each text, and its number of letters."""
     points = [np.frombuffer(f" {x.lower()} ".encode("utf-32-le", "replace"), "<u4") for x in texts]
     letters = letter_classes()[np.concatenate(points)]
     text = np.repeat(np.arange(len(texts)), [len(x) for x in points])
@@ -58,7 +58,7 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     vectors, (ab, c) = letter_vectors()[present], np.divmod(used, len(present))
     a, b = np.divmod(ab, len(present))
     bound = np.roll(vectors, 2, axis=1)[a] * np.roll(vectors, 1, axis=1)[b] * vectors[c]
-    return counts.astype(np.float32) @ bound, counts.any(axis=1)
+    return counts.astype(np.float32) @ bound, counts.sum(axis=1)  # each letter is the middle of one trigram
 
 
 @dataclass
@@ -95,8 +95,8 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
 
 
 def identify(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each row's doc_id, text_key (a hash of the text), lang_pred and score, the cosine from
-    0 to 1.  A null text, one without a letter, and any text if there are no profiles
+    """Each row's doc_id, text_key (a hash of the text), lang_pred, score (the cosine from
+    0 to 1) and n_letters.  A null text, one without a letter, and any text if there are no profiles
     get `und` and 0.  Of equal cosines the first language by name wins."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +104,14 @@ def identify(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_c
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                vectors, lettered = text_vectors(part.column(2).to_pylist())
+                vectors, letters = text_vectors(part.column(2).to_pylist())
                 best, score = np.full(len(vectors), len(names) - 1), np.zeros(len(vectors))
                 if profiles.languages:
                     cosines = vectors @ profiles.vectors.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-                    best = np.where(lettered, cosines.argmax(axis=1), best)
-                    score = np.where(lettered, np.clip(cosines.max(axis=1), 0, 1), 0.0)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(names[best], pa.string()), pa.array(score, pa.float64())],
-                                                 names=["doc_id", "text_key", "lang_pred", "score"])
+                    best = np.where(letters > 0, cosines.argmax(axis=1), best)
+                    score = np.where(letters > 0, np.clip(cosines.max(axis=1), 0, 1), 0.0)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(names[best], pa.string()), pa.array(score, pa.float64()),
+                                                  pa.array(letters, pa.int64())], names=["doc_id", "text_key", "lang_pred", "score", "n_letters"])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return map_batches(rows, predict, "doc_id bigint, text_key bigint, lang_pred string, score double")
+    return map_batches(rows, predict, "doc_id bigint, text_key bigint, lang_pred string, score double, n_letters bigint")

@@ -19,8 +19,10 @@ from cadastra.llm.queries import good_documents
 from cadastra.llm.text import stored, table
 from cadastra.llm.tokens import tokenizer_path, with_token_ids
 
-#: Cosine with the nearest language profile below which a text counts as no language.
-LEAST_COSINE = 0.25
+#: Cosine with the nearest language profile below which a text counts as no language, if it
+#: has at least so many letters.  Shorter texts have few trigrams and so low cosines in any
+#: language; clean ones of 100 letters have 0.3 and more.
+LEAST_COSINE, LEAST_LETTERS = 0.25, 100
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -30,9 +32,11 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in none of the languages that the documents' own labels teach."""
+    """Drop documents in none of the languages that the documents' own labels teach: those
+    without a letter, and those long enough to tell that resemble no language."""
     found = identify(docs, learn_profiles(docs))
-    return without(docs, stored(found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_COSINE)), "foreign_documents"))
+    unlike = (F.col("score") < LEAST_COSINE) & (F.col("n_letters") >= LEAST_LETTERS)
+    return without(docs, stored(found.where((F.col("lang_pred") == UNKNOWN) | unlike), "foreign_documents"))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cadastra.llm import cross_entropy, language, mixing, near_duplicates, packing, quality, token_files, tokens
 from cadastra.llm.cutting_stock import patterns
 
@@ -153,6 +154,14 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify(odd, language.learn_profiles(frame.limit(0))).where("lang_pred = 'und'").count() == 4
 
 
+def test_short_texts_pass_the_language_stage(spark):
+    # Made-up texts: a known language, short texts in it, one in no known language, none.
+    known, foreign = "the river and the stone of the light " * 9, "zzq xvvk qqj wxz kkv jjq zvx " * 9
+    rows = [(1, known, "en"), (2, known, "en"), (3, "by sea", None), (4, "k", None), (5, foreign, None), (6, "12 !?", None), (7, None, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4]
+
+
 def test_text_vectors_do_not_depend_on_other_texts():
     texts = ["a", "", " b ", "one two", "12", "  three  ", "A."]
     together, alone = language.text_vectors(texts)[0], [language.text_vectors([x])[0][0] for x in texts]
