@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,15 +26,25 @@ from cadastra.llm.tasks import map_batches
 from cadastra.llm.text import stored, words
 
 #: Words in a chunk, but for a longer document, which has its own; bounds a task's memory.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 
-#: The key range has at least so many parts, and one for every CHUNK words of the corpus.
-LEAST_PARTS = 64
+#: The key range has at least LEAST_PARTS parts, and one for every PART words of the corpus.
+LEAST_PARTS, PART = 64, 1 << 21
 
 #: Weight of the pair's frequency; the rest is the word's own.
 PAIR_WEIGHT = 0.6
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind)[:, 0]
+
+
 def chunks(docs: DataFrame) -> DataFrame:
     """Rows of documents with the hashes of their words, lower-cased.  docs: doc_id and text.
 
@@ -47,10 +58,10 @@ def chunks(docs: DataFrame) -> DataFrame:
             ends = lists.offsets.to_numpy()
             while at < batch.num_rows:
                 until = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK, "right")) - 1)
-                hashes, codes = np.unique(lists.slice(at, until - at).flatten().to_numpy(), return_inverse=True)
+                codes, hashes = pd.factorize(lists.slice(at, until - at).flatten().to_numpy())
                 yield pa.RecordBatch.from_arrays([
                     pa.array([number]), pa.array([batch.column(0).slice(at, until - at).to_pylist()], pa.list_(pa.int64())),
-                    pa.array([np.diff(ends[at:until + 1]).astype("<i4").tobytes()]), pa.array([hashes.tobytes()]), pa.array([codes.astype("<i4").tobytes()]),
+                    pa.array([np.diff(ends[at:until + 1]).astype("<i4").tobytes()]), pa.array([hashes.tobytes()]), pa.array([packed(codes.astype("<i4"))]),
                     pa.array([len(codes)])], names=["chunk", "ids", "sizes", "hashes", "codes", "n_words"])
                 number, at = number + 1, until
 
@@ -65,10 +76,13 @@ def ngrams(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, n
     sizes = np.frombuffer(row["sizes"], "<i4")
     chosen = np.zeros(len(sizes), bool)
     chosen[row["chosen"] or []] = True
-    hashes = np.frombuffer(row["hashes"], "<u8")[np.frombuffer(row["codes"], "<i4")]
+    hashes = np.frombuffer(row["hashes"], "<u8")[unpacked(row["codes"], "<i4")]
     owner = np.repeat(np.arange(len(sizes)), sizes)
     pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])[owner[1:] == owner[:-1]]
-    keys, places = np.unique(np.r_[hashes >> np.uint64(1) << np.uint64(1), pairs | np.uint64(1)], return_inverse=True)
+    codes, keys = pd.factorize(np.r_[hashes >> np.uint64(1) << np.uint64(1), pairs | np.uint64(1)])
+    order, rank = np.argsort(keys), np.empty(len(keys), np.int64)
+    rank[order] = np.arange(len(keys))
+    keys, places = keys[order], rank[codes]
     return sizes, chosen, keys, places[:len(hashes)], places[len(hashes):]
 
 
@@ -89,16 +103,16 @@ def key_counts(marked: DataFrame, parts: int) -> DataFrame:
             used = [(i, a, b) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
             yield pa.RecordBatch.from_arrays([
                 pa.array([i for i, _, _ in used], pa.int32()), pa.array([row["chunk"]] * len(used), pa.int64()),
-                *(pa.array([x[a:b].tobytes() for _, a, b in used], pa.binary()) for x in (keys, *counts))], names=["part", "chunk", "keys", "target", "background"])
+                *(pa.array([packed(x[a:b]) for _, a, b in used], pa.binary()) for x in (keys, *counts))], names=["part", "chunk", "keys", "target", "background"])
 
     def add(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, "<u8") for x in rows["keys"].to_pylist()]
-        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+        keys = [unpacked(x, "<u8") for x in rows["keys"].to_pylist()]
+        places, distinct = pd.factorize(np.concatenate(keys))
         is_word, ends, sums = distinct % np.uint64(2) == 0, np.cumsum([0, *map(len, keys)]).tolist(), []
         for name in ("target", "background"):
-            sums.append(np.bincount(places, np.frombuffer(b"".join(rows[name].to_pylist()), "<u4")))
+            sums.append(np.bincount(places, np.concatenate([unpacked(x, "<u4") for x in rows[name].to_pylist()])))
         once = lambda x: pa.array([int(x), *[0] * (len(keys) - 1)], pa.int64())
-        back = [pa.array([x[places[a:b]].astype("<f4").tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for x in sums]
+        back = [pa.array([packed(x[places[a:b]].astype("<i8")) for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for x in sums]
         return pa.table([rows["part"], rows["chunk"], *back, once(is_word.sum()), *(once(x[is_word].sum()) for x in sums)],
                         names=["part", "chunk", "target", "background", "n_distinct", "n_target", "n_background"])
 
@@ -108,8 +122,8 @@ def key_counts(marked: DataFrame, parts: int) -> DataFrame:
 
 def own_counts(owner: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each place, how often its document has it."""
-    _, which, counts = np.unique(owner * (places.max(initial=0) + 1) + places, return_inverse=True, return_counts=True)
-    return counts[which]
+    which, _ = pd.factorize(owner * (places.max(initial=0) + 1) + places)
+    return np.bincount(which)[which]
 
 
 def losses(follows: np.ndarray, word_counts: np.ndarray, pair_counts: np.ndarray, total: int) -> np.ndarray:
@@ -135,7 +149,7 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     places = found.select("chunk", F.posexplode("ids").alias("place", "doc_id")).join(target.select("doc_id"), "doc_id", "left_semi")
     chosen = stored(places.groupBy("chunk").agg(F.sort_array(F.collect_list("place")).alias("chosen")), "chosen_places")
     marked = found.join(chosen, "chunk", "left")
-    parts = max(LEAST_PARTS, (found.agg(F.sum("n_words")).first()[0] or 0) // CHUNK)
+    parts = max(LEAST_PARTS, (found.agg(F.sum("n_words")).first()[0] or 0) // PART)
     counts = stored(key_counts(marked, parts), "key_counts")
     distinct, *totals = (x or 0 for x in counts.agg(F.sum("n_distinct"), F.sum("n_target"), F.sum("n_background")).first())
 
@@ -146,7 +160,7 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
         follows = np.r_[False, owner[1:] == owner[:-1]][:len(owner)]
         own_words, own_pairs = own_counts(owner, at_words), own_counts(owner[follows], at_pairs)
         for name, learned, total in zip(("target", "background"), (chosen, ~chosen), totals):
-            of_keys, learned = np.frombuffer(b"".join(counts[name].to_pylist()), "<f4").astype(float), learned[owner]
+            of_keys, learned = np.concatenate([np.zeros(0), *(unpacked(x, "<i8") for x in counts[name].to_pylist())]), learned[owner]
             loss = losses(follows, of_keys[at_words] - own_words * learned, of_keys[at_pairs] - own_pairs * learned[follows], total + distinct)
             means.append(np.bincount(owner, loss, len(sizes)) / np.maximum(sizes, 1))
         none = sizes == 0
