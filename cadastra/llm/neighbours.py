@@ -55,11 +55,19 @@ def tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
     return out
 
 
+def once(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows without those that repeat both id and vector."""
+    places = {(i, v.tobytes()): at for at, (i, v) in enumerate(zip(ids.tolist(), vectors))}
+    kept = np.fromiter(places.values(), np.int64)
+    return ids[kept], vectors[kept]
+
+
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
             block: int = BLOCK) -> DataFrame:
     """The k nearest vectors of each query by cosine: query_id, rank from 1, vec_id, score.
 
-    Rows of a query's own id are no candidates.  Vectors that are null, zero or hold null or
+    Rows of a query's own id are no candidates.  Rows that repeat both id and vector count
+    once, as queries and as candidates; one id's different vectors are separate candidates.  Vectors that are null, zero or hold null or
     non-finite components take no part, and only vectors of one length are compared.
     Each vector is sent once for every block of queries and each query once for every
     block of vectors; a task holds one block of each."""
@@ -77,7 +85,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "v
     def compare(rows: pa.Table) -> pa.Table:
         is_query, ids = rows["query"].to_numpy(), rows["id"].to_numpy()
         matrix = rows["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        found = tile(ids[is_query], matrix[is_query], ids[~is_query], matrix[~is_query], k) if 0 < is_query.sum() < len(ids) else []
+        found = tile(*once(ids[is_query], matrix[is_query]), *once(ids[~is_query], matrix[~is_query]), k) if 0 < is_query.sum() < len(ids) else []
         return pa.table(dict(zip(names, zip(*found))) if found else {n: [] for n in names}, schema)
 
     names = ["query_id", "vec_id", "score"]

@@ -62,3 +62,11 @@ def test_nearest_equal_brute_force(spark):
         assert np.allclose([found[q, k][1] for k in range(1, 6)], cosines[best], atol=1e-11)
     few = frame.where("vec_id in (0, 1, 2)")
     assert neighbours.nearest(few, few).count() == 6 and neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(8)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    plain = neighbours.nearest(frame.where("vec_id = 0"), frame, k=5).collect()
+    twice = neighbours.nearest(frame.where("vec_id = 0").union(frame.where("vec_id = 0")), frame.union(frame), k=5).collect()
+    assert [r.vec_id for r in sorted(twice, key=lambda r: r["rank"])] == [1, 2, 3, 4, 5] and sorted(twice) == sorted(plain)
