@@ -4,7 +4,7 @@ Each partition of the corpus, in ascending document order, becomes three files:
 
 - `<name>.ids`: all token ids in a row, unsigned 16- or 32-bit little-endian;
 - `<name>.at`: 64-bit offsets, where each document begins, and the end;
-- `<name>.docs`: the documents' 64-bit ids.
+- `<name>.docs`: the documents' 64-bit ids; the smallest number, -2^63, stands for null.
 
 The table of files has each file's first document and token among all files.
 """
@@ -26,6 +26,10 @@ from cadastra.llm.tokens import with_token_ids
 from cadastra.session import job_dir
 
 
+#: Stands for a null id in the files.
+NO_ID = -(1 << 63)
+
+
 def id_type(tokenizer_path: str, end_id: int) -> str:
     """The smallest of the two id types that holds every id of the vocabulary."""
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -41,7 +45,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0, id_
 
     Returns the table of files: folder, name, kind (the id type), documents, tokens,
     first_document and first_token.  Documents of one id stand in the order of their
-    texts.  A null text counts as empty; ids must not be null.  No rows, no files."""
+    texts.  A null text counts as empty, and null ids come first.  No rows, no files."""
     spark = docs.sparkSession
     folder = folder or job_dir(spark, "token_files")
     kind = id_type(tokenizer_path, end_id)
@@ -61,7 +65,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0, id_
                 until = at + np.cumsum([len(x) // 4 for x in found])
                 ids.write(np.frombuffer(b"".join(found), "<u4").astype(kind).tobytes())
                 ends.write(until.astype("<i8").tobytes())
-                keys.write(batch.column(0).to_numpy().astype("<i8").tobytes())
+                keys.write(batch.column(0).fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
                 at, documents = int(until[-1]), documents + batch.num_rows
                 batch = next(batches, None)
         yield pa.RecordBatch.from_pylist([{"name": name, "documents": documents, "tokens": at}], schema=pa.schema(
@@ -89,7 +93,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 for i in range(0, len(keys), ROWS_AT_ONCE):
                     ends = at[i:i + ROWS_AT_ONCE + 1]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(keys[i:i + ROWS_AT_ONCE]), pa.array(ends[:-1] + file["first_token"]), pa.array(np.diff(ends)),
+                        pa.array(keys[i:i + ROWS_AT_ONCE], mask=np.asarray(keys[i:i + ROWS_AT_ONCE] == NO_ID)), pa.array(ends[:-1] + file["first_token"]), pa.array(np.diff(ends)),
                         pa.array([tokens[a:b].astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
                     ], names=["doc_id", "start", "n_tokens", "ids"])
 

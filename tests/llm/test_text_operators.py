@@ -89,6 +89,12 @@ def test_token_files_round_trip(docs, expected_ids):
     assert token_files.read_token_files(token_files.write_token_files(docs.limit(0), tokens.tokenizer_path())).count() == 0
 
 
+def test_token_files_keep_null_ids(spark):
+    frame = spark.createDataFrame([(None, "one"), (3, "two"), (None, None)], "doc_id bigint, text string")
+    rows = token_files.read_token_files(token_files.write_token_files(frame, tokens.tokenizer_path(), end_id=0)).collect()
+    assert [r.doc_id for r in sorted(rows, key=lambda r: r.start)] == [None, None, 3]
+
+
 def test_mixing_reaches_targets(spark, docs):
     rows = mixing.mix(docs).select("doc.doc_id", "doc.source", "size", "source_size", "target", F.col("copies")).collect()
     texts = {r[0]: r[1] for r in made_up()}
