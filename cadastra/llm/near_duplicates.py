@@ -182,8 +182,9 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
-    Returns a row per input row: doc_id, text_key, fingerprint (signed) and component_id,
-    the smallest id in its group, itself included.  Null ids take part and get the group's
+    Returns a row per input row: doc_id, text_key, fingerprint (signed), component_id, the
+    smallest id in its group, itself included, and root, a fingerprint that only this group
+    has, which tells groups apart where different texts share an id.  Null ids take part and get the group's
     smallest other id, if there is one.  Equal texts always share a group; so do all texts
     without a word, whose fingerprint is 0."""
     prints = stored(with_fingerprints(docs, shingle, id_col, text_col), "fingerprints")
@@ -193,5 +194,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col:
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     first = stored(member, "fingerprint_roots")
     smallest = first.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = first.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    groups = first.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return prints.join(groups, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id", "root")

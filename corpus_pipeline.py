@@ -46,13 +46,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; of rows with
-    one id the one with the smallest text_key.  Documents without an id all stay."""
+    one id the one with the smallest text_key.  Rows that repeat both id and text stay once,
+    and documents without an id all stay."""
     found = stored(near_duplicates(docs, shingle=3, radius=2).where("doc_id is not null"), "near_duplicates")
-    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    others = found.join(first, "component_id").where(F.struct("doc_id", "text_key") != F.col("first"))
+    first = found.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    others = found.join(first, "root").where(F.struct("doc_id", "text_key") != F.col("first"))
     kept = without(docs, stored(others.select("doc_id", "text_key").distinct(), "later_duplicates"))
     repeated = found.groupBy("doc_id", "text_key").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    return kept if repeated.isEmpty() else kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -168,6 +168,13 @@ def test_short_texts_pass_the_language_stage(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4]
 
 
+def test_repeated_rows_cost_no_other_text_of_the_same_id(spark):
+    texts = [" ".join(random.Random(i).choices([a + b for a in WORDS for b in WORDS], k=200)) for i in range(3)]  # made up
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2])]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == sorted(rows[1:])
+
+
 def test_text_vectors_do_not_depend_on_other_texts():
     texts = ["a", "", " b ", "one two", "12", "  three  ", "A."]
     together, alone = language.text_vectors(texts)[0], [language.text_vectors([x])[0][0] for x in texts]
