@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from cadastra.llm.archives import read_archives, write_archives
 from cadastra.llm.cross_entropy import score_documents
+from cadastra.llm.importance import resample
 from cadastra.llm.language import identify, learn_profiles
+from cadastra.llm.lexical_search import build_index, search
+from cadastra.llm.main_text import extract_main_text
 from cadastra.llm.mixing import mix
 from cadastra.llm.near_duplicates import near_duplicates
 from cadastra.llm.neighbours import nearest
@@ -98,3 +101,18 @@ def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def score_by_language_models(spark: SparkSession, root: str) -> DataFrame:
     """How much better all documents fit those found good than the rest."""
     return score_documents(table(spark, root, "documents"), good_documents(spark, root))
+
+
+def find_benchmark_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their words."""
+    return search(build_index(table(spark, root, "documents")), table(spark, root, "benchmark"), k=10)
+
+
+def extract_page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of all pages."""
+    return extract_main_text(table(spark, root, "pages"))
+
+
+def draw_documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a quarter of all documents, those that resemble the benchmark more often."""
+    return resample(table(spark, root, "documents"), table(spark, root, "benchmark"), percent=25)
