@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.llm.tasks import map_batches
-from cadastra.llm.text import ROWS_AT_ONCE
+from cadastra.llm.tasks import map_batches, slices
 
 DIMENSIONS = 512
 LETTERS = 256
@@ -78,8 +77,8 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                texts, langs = (c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns)
+            for part in slices(batch, "text"):
+                texts, langs = (c.to_pylist() for c in part.columns)
                 vectors, _ = text_vectors(texts)
                 names, which = np.unique(np.array(langs, object), return_inverse=True)
                 for i, name in enumerate(names):
@@ -102,8 +101,7 @@ def identify(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_c
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*profiles.languages, UNKNOWN], object)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
+            for part in slices(batch, "text"):
                 vectors, letters = text_vectors(part.column(2).to_pylist())
                 best, score = np.full(len(vectors), len(names) - 1), np.zeros(len(vectors))
                 if profiles.languages:

@@ -15,8 +15,8 @@ from cadastra.session import job_dir
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
-#: Documents that an Arrow function handles at a time; bounds a task's memory.
-ROWS_AT_ONCE = 256
+#: Bytes of text that a task gets after a shuffle, at most on average.
+PARTITION_BYTES = 256 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -29,6 +29,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
 
 
+def partitions_for(docs: DataFrame, text_col: str = "text") -> int:
+    """Partitions for a shuffle of whole texts: the session's number, or more if there is more text."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES + 1)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a stage's rows to the cluster's shared folder and read them back.
 

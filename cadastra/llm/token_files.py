@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.shared_files import attempt_name, create, local_path
-from cadastra.llm.tasks import map_batches
-from cadastra.llm.text import ROWS_AT_ONCE, stored
-from cadastra.llm.tokens import with_token_ids
+from cadastra.llm.tasks import ROWS_AT_ONCE, map_batches
+from cadastra.llm.text import partitions_for, stored
+from cadastra.llm.tokens import encoded_batches
 from cadastra.session import job_dir
 
-
 #: Stands for a null id in the files.
 NO_ID = -(1 << 63)
 
@@ -49,13 +48,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0, id_
     spark = docs.sparkSession
     folder = folder or job_dir(spark, "token_files")
     kind = id_type(tokenizer_path, end_id)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = rows.repartitionByRange(partitions_for(rows), "doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, at, documents = attempt_name("tokens"), 0, 0
-        batches = (b for b in batches if b.num_rows)
+        batches = encoded_batches((b for b in batches if b.num_rows), tokenizer_path, end_id)
         if (batch := next(batches, None)) is None:
             return
         with create(folder, f"{name}.ids") as ids, create(folder, f"{name}.at") as ends, create(folder, f"{name}.docs") as keys:
@@ -71,8 +69,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0, id_
         yield pa.RecordBatch.from_pylist([{"name": name, "documents": documents, "tokens": at}], schema=pa.schema(
             [("name", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())]))
 
-    files = stored(map_batches(with_token_ids(rows, tokenizer_path, end_id), write,
-                               "name string, documents bigint, tokens bigint"), "token_file_names")
+    files = stored(map_batches(rows, write, "name string, documents bigint, tokens bigint"), "token_file_names")
     before = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     return files.select(
         F.lit(folder).alias("folder"), "name", F.lit(kind).alias("kind"), "documents", "tokens",
