@@ -34,7 +34,7 @@ def decode_point(c) -> Column:
     pair_lon = F.regexp_extract(s, LAT_LON_RE, 2).try_cast("double")
     return (
         F.when(s.rlike(POINT_WKT_RE), point_struct(wkt_lat, wkt_lon))
-        .when(s.rlike(LAT_LON_RE), point_struct(pair_lat, pair_lon))
+        .when(s.rlike(LAT_LON_RE) & (s.contains("(") == s.contains(")")), point_struct(pair_lat, pair_lon))
     )
 
 
@@ -78,6 +78,25 @@ def with_lambert_distance(df, lat_col: str = "lat", lon_col: str = "lon", centre
     return df.withColumn(out, lambert_distance(F.col(lat_col), F.col(lon_col), centre))
 
 
+def distance_between(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
+    """Ellipsoidal WGS-84 distance in km between the points in four columns, by Lambert's formula."""
+    f, here, there = WGS84_F, F.radians(F.col(lat)), F.radians(F.col(other_lat))
+
+    def distance(t: Column) -> Column:
+        p, q = (t["b"] + t["a"]) / 2, (t["b"] - t["a"]) / 2
+        h = F.pow(F.sin(q), 2) + F.cos(t["a"]) * F.cos(t["b"]) * F.pow(F.sin(t["l"] / 2), 2)
+
+        def from_angle(s: Column) -> Column:
+            x = (s - F.sin(s)) * F.pow(F.sin(p) * F.cos(q) / F.cos(s / 2), 2)
+            y = (s + F.sin(s)) * F.pow(F.cos(p) * F.sin(q) / F.sin(s / 2), 2)
+            return F.when(s == 0, F.lit(0.0)).otherwise(WGS84_A_KM * (s - f / 2 * (x + y)))
+        return _let(2 * F.asin(F.sqrt(F.least(h, F.lit(1.0)))), from_angle)
+
+    reduced = F.struct(F.atan((1 - f) * F.tan(here)).alias("a"), F.atan((1 - f) * F.tan(there)).alias("b"),
+                       F.radians(F.col(other_lon) - F.col(lon)).alias("l"))
+    return _let(reduced, distance)
+
+
 def round_half_up(c: Column, digits: int = 2) -> Column:
     """Half-up rounding on the decimal value (Spark's round is HALF_UP on decimals)."""
     return F.round(c.cast("decimal(38,12)"), digits).cast("double")
@@ -109,10 +128,11 @@ def lambert_distance_sql(source: str, lat: str = "lat", lon: str = "lon",
 def point_sql(text: str) -> tuple[str, str]:
     """DuckDB (lat, lon) expressions decoding point text as decode_point does."""
     wkt, pair = POINT_WKT_RE.replace("'", "''"), LAT_LON_RE.replace("'", "''")
+    paired = f"regexp_matches({text}, '{pair}') AND contains({text}, '(') = contains({text}, ')')"
     lat = (f"CASE WHEN regexp_matches({text}, '{wkt}') THEN TRY_CAST(regexp_extract({text}, '{wkt}', 2) AS DOUBLE) "
-           f"WHEN regexp_matches({text}, '{pair}') THEN TRY_CAST(regexp_extract({text}, '{pair}', 1) AS DOUBLE) END")
+           f"WHEN {paired} THEN TRY_CAST(regexp_extract({text}, '{pair}', 1) AS DOUBLE) END")
     lon = (f"CASE WHEN regexp_matches({text}, '{wkt}') THEN TRY_CAST(regexp_extract({text}, '{wkt}', 1) AS DOUBLE) "
-           f"WHEN regexp_matches({text}, '{pair}') THEN TRY_CAST(regexp_extract({text}, '{pair}', 2) AS DOUBLE) END")
+           f"WHEN {paired} THEN TRY_CAST(regexp_extract({text}, '{pair}', 2) AS DOUBLE) END")
     return lat, lon
 
 

@@ -25,6 +25,7 @@ BLOCK_TAGS = {"div", "dl", "footer", "form", "h1", "h2", "h3", "h4", "header", "
 TEXT_ELEMENTS = {
     "long_description": "div.txt_annonceauto.txt_annoncetrunc",
     "prix": "div.prixactionalerte-box div",
+    "prix_offer": "div.im12_hd_prix div",
     "nom_annonceur": "p.ba-nameannonceur",
     "lab_dpe": "div.DPE_greyPadd div.DPE_ng_flex span.NoteActive",
     "conso": "div.DPE_consEnerTxt.newDPE span",

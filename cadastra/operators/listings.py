@@ -86,6 +86,7 @@ def drop_incomplete_listings(raw: DataFrame) -> DataFrame:
 def drop_counts(raw: DataFrame) -> DataFrame:
     """Rows breaking each drop rule (a row may break several), in one pass."""
     rules = incomplete_rule_columns()
+    rules["price_unreadable"] = ~rules["price_missing_or_starred"] & integer_text("prix", "bigint").isNull()
     return raw.agg(*[F.count_if(c).alias(name) for name, c in rules.items()],
                    F.count(F.lit(1)).alias("rows"))
 

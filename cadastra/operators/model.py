@@ -23,6 +23,7 @@ from cadastra.operators.listings import (
 )
 from cadastra.operators.ordering import EXPORT_ORDER, assign_dense_ids, keep_first
 from cadastra.operators.registry import lookup_postal_codes, restored_town_sql
+from cadastra.sources.loads import Store
 
 APARTMENT_COLUMNS = (
     "id_appartement", "ref_annonce", "prix", "prix_au_m2", "surf_hab_m2", "num_etage", "nb_piece",
@@ -32,48 +33,67 @@ HOUSE_COLUMNS = (
     "id_maison", "ref_annonce", "prix", "prix_au_m2", "surf_hab_m2", "surf_terrain_m2", "nb_piece",
     "nb_chambre", "lab_dpe", "conso_elec", "lab_gpe", "emis_gpe", "lien_maison", "date_maj", "id_locale",
 )
+FACT_COLUMNS = {"appartement": APARTMENT_COLUMNS, "maison": HOUSE_COLUMNS}
 KINDS = {"appartement": ("id_appartement", "lien_appartement"), "maison": ("id_maison", "lien_maison")}
 
 # Raw listing columns the model is built from: the clean table's inputs plus the floor.
 MODEL_INPUT_COLUMNS = (*CLEAN_INPUT_COLUMNS, "etage")
 
 
-def build_town_dim(clean: DataFrame, registry: DataFrame,
-                   aliases: Mapping[str, str] | None = None,
-                   overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """Listing towns (ville, code_postal) numbered by their first row in export order,
-    then advertiser-only towns (named in full, postal code looked up) by name."""
+def town_candidates(clean: DataFrame, registry: DataFrame,
+                    aliases: Mapping[str, str] | None = None,
+                    overrides: Mapping[str, str] | None = None) -> DataFrame:
+    """Listing towns (ville, code_postal) with their first row's place in export order, then
+    advertiser-only towns (named in full, postal code looked up).  TOWN_ORDER numbers them."""
     listing = clean.groupBy(F.col("ville").alias("nom"), "code_postal").agg(
         F.min(F.struct(*[F.col(c) for c in EXPORT_ORDER])).alias("_o"))
     adv = advertiser_only_rows(clean).select(restored_town("ville_annonceur", aliases=aliases).alias("nom")).distinct()
     adv = adv.join(lookup_postal_codes(adv, registry, "nom", overrides).withColumnRenamed("town", "nom"), "nom", "left")
     adv = adv.join(listing.select("nom", "code_postal"), ["nom", "code_postal"], "left_anti")
-    both = listing.select(F.lit(0).alias("_part"), *[F.col(f"_o.{c}").alias(f"_o_{c}") for c in EXPORT_ORDER],
+    return listing.select(F.lit(0).alias("_part"), *[F.col(f"_o.{c}").alias(f"_o_{c}") for c in EXPORT_ORDER],
                           "nom", "code_postal").unionByName(
         adv.select(F.lit(1).alias("_part"), *[F.lit(None).cast(t).alias(f"_o_{c}") for c, t in
                                               zip(EXPORT_ORDER, ("timestamp_ntz", "string", "bigint"))],
                    "nom", "code_postal"))
-    order = ["_part", *[f"_o_{c}" for c in EXPORT_ORDER], "nom", "code_postal"]
-    return assign_dense_ids(both, order, "id_locale").select("id_locale", "nom", "code_postal")
+
+
+TOWN_ORDER = ("_part", *[f"_o_{c}" for c in EXPORT_ORDER], "nom", "code_postal")
+
+
+def build_town_dim(clean: DataFrame, registry: DataFrame,
+                   aliases: Mapping[str, str] | None = None,
+                   overrides: Mapping[str, str] | None = None) -> DataFrame:
+    """Listing towns numbered by their first row in export order, then advertiser-only towns by name."""
+    both = town_candidates(clean, registry, aliases, overrides)
+    return assign_dense_ids(both, TOWN_ORDER, "id_locale").select("id_locale", "nom", "code_postal")
 
 
 def lowest_town_id_by_name(ville: DataFrame) -> DataFrame:
     return ville.groupBy("nom").agg(F.min("id_locale").alias("id_locale"))
 
 
-def build_agency_dim(clean: DataFrame, ville: DataFrame,
-                     aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per (agence, nom_contact), NULLs equal, from its first listing."""
-    first = keep_first(clean.select("agence", "nom_contact", "ville_annonceur", "lien_annonceur", *EXPORT_ORDER),
-                       ["agence", "nom_contact"], EXPORT_ORDER)
+def first_agencies(clean: DataFrame) -> DataFrame:
+    """The first listing of each (agence, nom_contact), NULLs equal."""
+    return keep_first(clean.select("agence", "nom_contact", "ville_annonceur", "lien_annonceur", *EXPORT_ORDER),
+                      ["agence", "nom_contact"], EXPORT_ORDER)
+
+
+def number_agencies(first: DataFrame, ville: DataFrame, aliases: Mapping[str, str] | None = None, start: int = 0) -> DataFrame:
+    """Agency rows with the lowest id of their town's name, numbered from `start` in export order."""
     first = first.withColumn("ville_annonceur", restored_town("ville_annonceur", aliases=aliases))
     town_ids = lowest_town_id_by_name(ville).withColumnRenamed("nom", "ville_annonceur")
     with_town = first.join(town_ids, "ville_annonceur", "left")
-    ids = assign_dense_ids(with_town, list(EXPORT_ORDER), "id_agence")
+    ids = assign_dense_ids(with_town, list(EXPORT_ORDER), "id_agence", start=start)
     return ids.select("id_agence", F.col("agence").alias("nom_agence"), "nom_contact", "ville_annonceur",
                       "lien_annonceur", "id_locale")
 
 
+def build_agency_dim(clean: DataFrame, ville: DataFrame,
+                     aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per (agence, nom_contact), NULLs equal, from its first listing."""
+    return number_agencies(first_agencies(clean), ville, aliases)
+
+
 def attach_town_id(df: DataFrame, ville: DataFrame) -> DataFrame:
     """Lowest id_locale with the row's own (ville, code_postal), else the lowest with that name."""
     by_pair = ville.groupBy("nom", "code_postal").agg(F.min("id_locale").alias("_id_pair"))
@@ -84,16 +104,16 @@ def attach_town_id(df: DataFrame, ville: DataFrame) -> DataFrame:
     return out.withColumn("id_locale", F.coalesce("_id_pair", "_id_name")).drop("_id_pair", "_id_name")
 
 
-def numbered_properties(clean: DataFrame, kind: str) -> DataFrame:
-    """Fact rows of one kind with their ids and every listing column."""
+def numbered_properties(clean: DataFrame, kind: str, start: int = 0) -> DataFrame:
+    """Fact rows of one kind with their ids from `start` and every listing column."""
     id_col, link_col = KINDS[kind]
-    rows = assign_dense_ids(clean.where(F.col("type_bien") == kind), list(EXPORT_ORDER), id_col)
+    rows = assign_dense_ids(clean.where(F.col("type_bien") == kind), list(EXPORT_ORDER), id_col, start=start)
     return rows.withColumn(link_col, F.col("lien"))
 
 
-def build_fact_full(clean: DataFrame, ville: DataFrame, kind: str) -> DataFrame:
+def build_fact_full(clean: DataFrame, ville: DataFrame, kind: str, start: int = 0) -> DataFrame:
     """Fact rows of one kind with ids, town ids, and the listing's agency kept."""
-    return attach_town_id(numbered_properties(clean, kind), ville).withColumn("num_etage", F.col("etage"))
+    return attach_town_id(numbered_properties(clean, kind, start), ville).withColumn("num_etage", F.col("etage"))
 
 
 def build_agency_bridge(fact_full: DataFrame, agence: DataFrame, kind: str) -> DataFrame:
@@ -191,6 +211,73 @@ def insert_ignore(target: DataFrame, batch: DataFrame, key: str, id_col: str,
     return target.unionByName(numbered.select(*target.columns))
 
 
+def next_id(table: DataFrame | None, id_col: str) -> int:
+    """The id after a table's highest; 0 for an empty one."""
+    highest = None if table is None else table.agg(F.max(id_col)).first()[0]
+    return 0 if highest is None else int(highest) + 1
+
+
+def _absent(rows: DataFrame, stored: DataFrame | None, keys: Mapping[str, str]) -> DataFrame:
+    """Rows whose keys (column in `rows`: column in `stored`) aren't stored, NULLs equal."""
+    if stored is None:
+        return rows
+    held = stored.select(*[F.col(c).alias(f"_held_{c}") for c in keys.values()]).distinct()
+    equal = [F.col(a).eqNullSafe(F.col(f"_held_{b}")) for a, b in keys.items()]
+    return rows.join(held, equal, "left_anti")
+
+
+MODEL_TABLES = ("ville", "agence", *KINDS, *[f"{kind}_agence" for kind in KINDS])
+
+
+def load_listings(store: Store, clean: DataFrame, registry: DataFrame) -> dict[str, DataFrame]:
+    """Load clean listings into the six stored tables, which may be empty; returns the new rows.
+
+    The first load takes every listing.  After it, stored rows and ids stay, and new
+    ids continue each table's highest.  A listing is new if its
+    kind's table doesn't hold its link; of several with one link the first in export order
+    counts.  Towns and agencies of all listings are added, so that loading the same listings
+    again adds nothing.  All six tables change in one commit."""
+    stored, load = {t: store.read(t) for t in MODEL_TABLES}, store.new_load()
+
+    def both(table: str, new: DataFrame) -> DataFrame:
+        return new if stored[table] is None else stored[table].unionByName(new)
+
+    towns = _absent(town_candidates(clean, registry), stored["ville"], {"nom": "nom", "code_postal": "code_postal"})
+    if stored["ville"] is not None:  # a town that only advertisers name is new if no stored town has its name
+        known = stored["ville"].select("nom").distinct()
+        towns = towns.where("_part = 0").unionByName(towns.where("_part = 1").join(known, "nom", "left_anti").select(*towns.columns))
+    towns = assign_dense_ids(towns, TOWN_ORDER, "id_locale", start=next_id(stored["ville"], "id_locale"))
+    new = {"ville": load.write("ville", towns.select("id_locale", "nom", "code_postal"))}
+    ville = both("ville", new["ville"])
+
+    agencies = _absent(first_agencies(clean), stored["agence"], {"agence": "nom_agence", "nom_contact": "nom_contact"})
+    new["agence"] = load.write("agence", number_agencies(agencies, ville, start=next_id(stored["agence"], "id_agence")))
+    agence = both("agence", new["agence"])
+
+    for kind, (id_col, link_col) in KINDS.items():
+        rows = _absent(clean.where(F.col("type_bien") == kind), stored[kind], {"lien": link_col})
+        if stored[kind] is not None:
+            rows = keep_first(rows, ["lien"], EXPORT_ORDER)
+        facts = build_fact_full(rows, ville, kind, next_id(stored[kind], id_col))
+        new[kind] = load.write(kind, facts.select(*FACT_COLUMNS[kind], "agence"))
+        new[f"{kind}_agence"] = load.write(f"{kind}_agence", build_agency_bridge(new[kind], agence, kind))
+    load.commit()
+    return new
+
+
+def stored_properties(store: Store, since: int) -> DataFrame:
+    """All stored apartments and houses with the name of their town and the id of their agency.
+    is_new marks those loaded after the first `since` loads."""
+    towns, out = store.read("ville").select("id_locale", F.col("nom").alias("ville")), None
+    for kind, (id_col, link_col) in KINDS.items():
+        bridge, old = store.read(f"{kind}_agence"), next_id(store.read(kind, since), id_col)
+        part = store.read(kind).join(towns, "id_locale", "left").join(bridge, id_col, "left").select(
+            F.lit(kind).alias("type_bien"), F.col(id_col).alias("id_bien"), F.col(link_col).alias("lien"), "prix", "ville",
+            "id_agence", (F.col(id_col) >= old).alias("is_new"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ------------------------------------------------------------- reference SQL
 # DuckDB statements over listing_export and commune_registry (registered as
 # views under their own names) stating the model's tables and the searches on

@@ -148,7 +148,7 @@ def extract_listing_pages(pages: DataFrame) -> DataFrame:
     parsed = found.where(F.col("_page.title").isNotNull()).select(
         "page_id", F.col("url").alias("lien"), "fetched_at",
         *[c.alias(n) for n, c in page_text_columns().items()],
-        F.trim("_page.prix").alias("prix"),
+        F.trim(F.coalesce("_page.prix", "_page.prix_offer")).alias("prix"),
         classified_criteria().alias("_criteria"),
         *[c.alias(n) for n, c in (advertiser_columns() | energy_columns()).items()],
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.functions.text import integer_text
 from cadastra.operators.indicators import usable_price
 from cadastra.operators.model import KINDS
 from cadastra.operators.ordering import keep_last
+from cadastra.sources.snapshots import TIME_ON_MARKET_SQL_BODY
 
 PROPERTY_COLUMNS = ("type_bien", "id_bien", "ref_annonce", "prix", "prix_au_m2", "surf_hab_m2", "nb_piece", "lien")
 
@@ -98,10 +99,10 @@ def town_asking_vs_sold(clean: DataFrame, registry: DataFrame, indicators: DataF
                       F.try_divide("asking_median", F.col("_s.prix_m2_median_cod111")).alias("ratio"))
 
 
-def micros_since_epoch(c: str = "exported_at"):
+def micros_since_epoch(c: str | Column = "exported_at") -> Column:
     """Wall-clock microseconds of a timestamp_ntz column (no time zone involved)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(c).cast("timestamp_ntz"))
+    return F.timestamp_diff("MICROSECOND", epoch, (F.col(c) if isinstance(c, str) else c).cast("timestamp_ntz"))
 
 
 def median_export_micros(raw: DataFrame) -> int:
@@ -111,6 +112,46 @@ def median_export_micros(raw: DataFrame) -> int:
     return int(p)
 
 
+def lower_median(df: DataFrame, value: Column) -> Column:
+    """The least of the values that at least half of them don't exceed, as a literal."""
+    ordered = df.select(value.alias("_v"))
+    return F.lit(ordered.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _v)")).first()[0])
+
+
+#: Width of the price and area cells by which searches meet properties.
+PRICE_CELL, AREA_CELL = 20_000, 10
+
+
+def answer_searches(searches: DataFrame, props: DataFrame, cheapest: int = 5) -> DataFrame:
+    """Each search's `cheapest` properties and the number of all its matches.
+
+    searches: search_id, prix_min, prix_max, surface_min and surface_max, bounds included; a
+    NULL bound matches nothing.  Equal ranges are searched once.  Properties of one price and
+    area are counted first, and only the first of them go on, so the join between searches
+    and these pairs, by cells of price and area, grows with neither.  Ties go by type and id."""
+    bounds = ["prix_min", "prix_max", "surface_min", "surface_max"]
+    ranges = searches.select(*bounds).where("prix_min <= prix_max and surface_min <= surface_max").distinct()
+
+    def cells(low: str, high: str, width: int) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(low) / width), F.floor(F.col(high) / width)))
+
+    found = props.where("prix is not null and surf_hab_m2 is not null")
+    pair = ["prix", "surf_hab_m2"]
+    first = found.withColumn("_n", F.row_number().over(Window.partitionBy(*pair).orderBy("type_bien", "id_bien"))).where(F.col("_n") <= cheapest)
+    homes = F.sort_array(F.collect_list(F.struct("prix", "type_bien", "id_bien", "surf_hab_m2", "lien")))  # `cheapest` at most
+    pairs = found.groupBy(*pair).count().join(first.groupBy(*pair).agg(homes.alias("homes")), pair)
+    pairs = pairs.withColumns({"_price": F.floor(F.col("prix") / PRICE_CELL), "_area": F.floor(F.col("surf_hab_m2") / AREA_CELL)})
+
+    dealt = ranges.withColumn("_price", cells("prix_min", "prix_max", PRICE_CELL)).withColumn("_area", cells("surface_min", "surface_max", AREA_CELL))
+    met = dealt.join(pairs, ["_price", "_area"]).where("prix between prix_min and prix_max and surf_hab_m2 between surface_min and surface_max")
+    totals = met.groupBy(*bounds).agg(F.sum("count").alias("total"))
+    ranked = met.select(*bounds, F.explode("homes").alias("_home")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy(*bounds).orderBy("_home"))).where(F.col("rank") <= cheapest)
+    answers = ranked.join(totals, bounds)
+    return searches.select("search_id", *bounds).join(answers, bounds).select(
+        "search_id", "rank", "_home.type_bien", "_home.id_bien", "_home.prix", "_home.surf_hab_m2", "_home.lien", "total")
+
+
 # ------------------------------------------------------------- reference SQL
 # DuckDB statement over listing_export (registered as a view under its own name)
 # stating what listing_price_history returns; tests compare the job with it.
@@ -132,6 +173,7 @@ FROM last
 
 
 LISTING_PRICE_HISTORY_SQL = _listing_price_sql()
+TIME_ON_MARKET_SQL = f"WITH listing_prices AS ({LISTING_PRICE_HISTORY_SQL})," + TIME_ON_MARKET_SQL_BODY
 
 
 def _asking_vs_sold_sql() -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from cadastra.operators import descriptions as D
 from cadastra.operators import estimator as E
 from cadastra.operators import indicators as I
 from cadastra.operators import listings as L
+from cadastra.operators import market as K
 from cadastra.operators import model as M
 from cadastra.operators import pages as P
 from cadastra.operators import registry as R
@@ -27,8 +29,10 @@ from cadastra.operators import sales as S
 from cadastra.operators import towns as W
 from cadastra.session import job_dir
 from cadastra.sources import csv_exports as C
+from cadastra.sources import responses as Q
 from cadastra.sources import snapshots as N
 from cadastra.sources import versioned
+from cadastra.sources.loads import Store
 from cadastra.sources.tables import read_table, scan_table as _scan, table_path
 from cadastra.streaming import sales as SS
 
@@ -109,38 +113,25 @@ def project_descriptions_job(spark, root):
 
 
 # --------------------------------------------------------------------- model
-def _materialized(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
-    versioned.write_version(df, f"{base}/{name}", 0)
-    return spark.read.parquet(versioned.version_path(f"{base}/{name}", 0))
+def _model_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The clean listings that the model is built from, written once."""
+    raw = _t(spark, root, "listing_export").select(*M.MODEL_INPUT_COLUMNS)
+    return _written(L.clean_listings_full(raw), spark, "clean_listings")
 
 
-def _model_parts(spark: SparkSession, root: str, with_agencies: bool = True):
-    """Town and agency dimensions plus the full fact rows (agency kept) per kind.
+def property_store(spark: SparkSession, root: str, folder: str | None = None) -> Store:
+    """The stored property model in `folder`; without one, a new store built from the exports."""
+    store = Store(spark, folder or job_dir(spark, "property_model"))
+    if not folder:
+        M.load_listings(store, _model_listings(spark, root), _t(spark, root, "commune_registry"))
+    return store
 
-    Each stage is written under the shared folder and read back before the next
-    one uses it: the model is built once per run, later stages plan against
-    plain scans, and a lost executor recomputes one stage, not the chain."""
-    base = job_dir(spark, "property_model")
-    raw = _t(spark, root, "listing_export")
-    clean = _materialized(spark, L.clean_listings_full(raw.select(*M.MODEL_INPUT_COLUMNS)), base, "clean_listings")
-    ville = _materialized(spark, M.build_town_dim(clean, _t(spark, root, "commune_registry")), base, "ville")
-    agence = _materialized(spark, M.build_agency_dim(clean, ville), base, "agence") if with_agencies else None
-    facts = {k: _materialized(spark, M.build_fact_full(clean, ville, k), base, f"{k}_full") for k in M.KINDS}
-    return ville, agence, facts, base
-
-
-def _model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six written tables of the relational model, by table name."""
-    ville, agence, facts, base = _model_parts(spark, root)
-    tables = {
-        "ville": ville,
-        "agence": agence,
-        "appartement": _materialized(spark, facts["appartement"].select(*M.APARTMENT_COLUMNS), base, "appartement"),
-        "maison": _materialized(spark, facts["maison"].select(*M.HOUSE_COLUMNS), base, "maison"),
-    }
-    for k in M.KINDS:
-        tables[f"{k}_agence"] = _materialized(spark, M.build_agency_bridge(facts[k], agence, k), base, f"{k}_agence")
-    return tables
+
+def _model(spark: SparkSession, root: str, folder: str | None = None) -> dict[str, DataFrame]:
+    """The six stored tables of the relational model, by table name."""
+    store = property_store(spark, root, folder)
+    tables = {name: store.read(name) for name in M.MODEL_TABLES}
+    return tables | {kind: tables[kind].select(*M.FACT_COLUMNS[kind]) for kind in M.KINDS}
 
 
 def build_property_model_job(spark: SparkSession, root: str) -> DataFrame:
@@ -152,57 +143,91 @@ def build_property_model_job(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _towns_of(spark, root, clean: DataFrame) -> DataFrame:
+    return _written(M.build_town_dim(clean, _t(spark, root, "commune_registry")), spark, "ville")
+
+
 def build_town_dim_job(spark, root):
-    return _model_parts(spark, root)[0]
+    return _towns_of(spark, root, _model_listings(spark, root))
 
 
 def build_agency_dim_job(spark, root):
-    return _model_parts(spark, root)[1]
+    clean = _model_listings(spark, root)
+    return _written(M.build_agency_dim(clean, _towns_of(spark, root, clean)), spark, "agence")
+
+
+def _fact_table(spark, root, kind: str) -> DataFrame:
+    clean = _model_listings(spark, root)
+    return _written(M.build_fact_full(clean, _towns_of(spark, root, clean), kind).select(*M.FACT_COLUMNS[kind]), spark, kind)
 
 
 def build_apartment_table_job(spark, root):
-    return _model_parts(spark, root, with_agencies=False)[2]["appartement"].select(*M.APARTMENT_COLUMNS)
+    return _fact_table(spark, root, "appartement")
 
 
 def build_house_table_job(spark, root):
-    return _model_parts(spark, root, with_agencies=False)[2]["maison"].select(*M.HOUSE_COLUMNS)
+    return _fact_table(spark, root, "maison")
 
 
-def build_agency_bridges_job(spark, root):
-    tables = _model(spark, root)
+def build_agency_bridges_job(spark, root, store: str | None = None):
+    tables = _model(spark, root, store)
     return M.build_agency_bridges({k: tables[f"{k}_agence"] for k in M.KINDS})
 
 
-def check_model_constraints_job(spark, root):
-    return M.check_model_constraints(_model(spark, root))
+def check_model_constraints_job(spark, root, store: str | None = None):
+    """Check the stored model in the folder `store`; without one, a new model."""
+    return M.check_model_constraints(_model(spark, root, store))
 
 
-def _properties(spark, root) -> DataFrame:
-    """Apartments and houses with the model's ids; town and agency tables are not needed."""
+def refresh_property_model_job(spark, root, cut: dt.datetime | None = None):
+    """Store the model of the exports before `cut` (by default the median export time), then
+    load the others into it; returns every property, with the newly loaded ones marked."""
+    raw, registry = _t(spark, root, "listing_export").select(*M.MODEL_INPUT_COLUMNS), _t(spark, root, "commune_registry")
+    time = T.micros_since_epoch("exported_at")
+    at = T.lower_median(raw, time) if cut is None else T.micros_since_epoch(F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz"))
+    before = F.coalesce(time < at, F.lit(False))
+    store = Store(spark, job_dir(spark, "property_model"))
+    for part in (raw.where(before), raw.where(~before)):
+        M.load_listings(store, _written(L.clean_listings_full(part), spark, "clean_listings"), registry)
+    return M.stored_properties(store, since=1)
+
+
+def _properties(spark, root, store: str | None = None) -> DataFrame:
+    """Stored apartments and houses, so that searches filter in the scan.  Without a `store`
+    they are made from the exports; town and agency tables are not needed for that."""
+    if store:
+        tables = _model(spark, root, store)
+        return T.all_properties({kind: tables[kind] for kind in M.KINDS})
     clean = _written(L.clean_listings_full(_t(spark, root, "listing_export").select(*L.CLEAN_INPUT_COLUMNS)), spark, "clean_listings")
-    return T.all_properties({kind: M.numbered_properties(clean, kind) for kind in M.KINDS})
+    return _written(T.all_properties({kind: M.numbered_properties(clean, kind) for kind in M.KINDS}), spark, "properties")
 
 
-def properties_by_price_job(spark, root, prix_min: int = 150000, prix_max: int = 300000):
-    return T.properties_by_price(_properties(spark, root), prix_min, prix_max)
+def properties_by_price_job(spark, root, prix_min: int = 150000, prix_max: int = 300000, store: str | None = None):
+    return T.properties_by_price(_properties(spark, root, store), prix_min, prix_max)
 
 
-def properties_by_area_job(spark, root, surface_min: int = 50, surface_max: int = 150):
-    return T.properties_by_area(_properties(spark, root), surface_min, surface_max)
+def properties_by_area_job(spark, root, surface_min: int = 50, surface_max: int = 150, store: str | None = None):
+    return T.properties_by_area(_properties(spark, root, store), surface_min, surface_max)
 
 
-def properties_by_agency_job(spark, root, id_agence: int = 0):
-    tables = _model(spark, root)
+def properties_by_agency_job(spark, root, id_agence: int = 0, store: str | None = None):
+    tables = _model(spark, root, store)
     facts = {"appartement": tables["appartement"], "maison": tables["maison"]}
     bridges = {"appartement": tables["appartement_agence"], "maison": tables["maison_agence"]}
     return T.properties_by_agency(facts, bridges, id_agence)
 
 
-def preview_result_job(spark, root, n: int = 5):
-    props = properties_by_price_job(spark, root)
+def preview_result_job(spark, root, n: int = 5, store: str | None = None):
+    props = properties_by_price_job(spark, root, store=store)
     return T.preview(props, ["type_bien", "id_bien"], n).select("type_bien", "id_bien", "prix", "total")
 
 
+def answer_searches_job(spark, root, searches: DataFrame, cheapest: int = 5, store: str | None = None):
+    """Answer all saved searches from the stored model in the folder `store`; without one, from a new model."""
+    tables = _model(spark, root, store)
+    return T.answer_searches(searches, T.all_properties({kind: tables[kind] for kind in M.KINDS}), cheapest)
+
+
 def insert_ignore_listings_job(spark, root):
     """Stored apartments from exports before the median export time, then the later
     exports appended by link (insert-ignore); each step writes a new table version."""
@@ -305,6 +330,11 @@ def load_latest_link_snapshot_job(spark, root):
 SNAPSHOT_TS = dt.datetime(2025, 1, 1, 0, 0, 0, 4200)
 
 
+def listing_time_on_market_job(spark, root):
+    """Every link's time in the snapshot archive, with its first and last asking price."""
+    return N.time_on_market(_t(spark, root, "link_snapshot"), T.listing_price_history(_t(spark, root, "listing_export")))
+
+
 def write_link_snapshot_job(spark, root, ts: dt.datetime = SNAPSHOT_TS):
     """Archive the harvested links as one snapshot and return its lines read back."""
     links = P.harvest_ad_links(_t(spark, root, "listing_page")).select("url")
@@ -339,6 +369,27 @@ def build_town_profiles_job(spark, root):
     return _written(W.build_town_profiles(_t(spark, root, "wiki_triple")), spark, "town_profiles")
 
 
+def profiles_from_results_job(spark, root_of_results: str):
+    """Town profiles from saved graph query results: towns under `towns`, and under `facilities`
+    a folder 'town=<id>' for each town."""
+    towns = Q.read_bindings(spark, f"{root_of_results}/towns", ("city", "cityLabel", "coordinates", "population", "area"))
+    facilities = Q.read_bindings(spark, f"{root_of_results}/facilities", ("facility", "facilityLabel", "facilityType", "facilityTypeLabel"), "town")
+    return W.profiles_from_results(towns, facilities.withColumnRenamed("town", "town_id"))
+
+
+def import_town_profiles_job(spark, path: str, store: str | None = None, replace: bool = False):
+    """Import a CSV of town profiles into the stored table in the folder `store`, by default a
+    new one, and return the table.  Rows with a valid point are logged against all."""
+    table = Store(spark, store or job_dir(spark, "town_profiles"))
+    try:
+        counts = C.add_import(table, W.read_town_profiles(spark, path), path.rstrip("/").rsplit("/", 1)[-1], replace, points=F.col("coordinates").isNotNull())
+    except AnalysisException as err:  # no such file, or other columns
+        log.warning("import of %s failed: %s", path, err)
+        counts = {"rows": 0, "points": 0}
+    log.info("imported %s town profiles from %s, %s with a valid point", counts["rows"], path, counts["points"])
+    return table.read(C.ROWS)
+
+
 def search_towns_job(spark, root, distance_max=30, population_min=None, zone_type="urbaine", services=("mairie",)):
     return W.search_towns(W.build_town_profiles(_t(spark, root, "wiki_triple")), distance_max, population_min,
                           zone_type, list(services))
@@ -431,6 +482,25 @@ def town_asking_vs_sold_job(spark, root):
 
 
 # ---------------------------------------------------------------------- sales
+def import_sales_job(spark, path: str):
+    """Write the land sales of saved GeoJSON responses as a table with repaired polygons."""
+    features = Q.read_features(spark, path, S.SALE_PROPERTIES)
+    return _written(S.load_sale_geometries(features).drop("coordinates"), spark, "imported_sales")
+
+
+def sales_around_communes_job(spark, root, km: float = 10.0):
+    return K.sales_around_communes(_t(spark, root, "commune_registry"), _t(spark, root, "land_sale_feature"), km)
+
+
+def market_trend_by_commune_job(spark, root):
+    return K.market_trend_by_commune(_t(spark, root, "land_sale_feature"))
+
+
+def value_listings_by_comparables_job(spark, root):
+    clean = L.clean_listings_full(_t(spark, root, "listing_export").select(*L.CLEAN_INPUT_COLUMNS))
+    return K.value_by_comparables(_written(clean, spark, "clean_listings"), _t(spark, root, "land_sale_feature"))
+
+
 def load_sale_geometries_job(spark, root):
     """Write the geometry table; log valid polygons against all rows; return the key columns."""
     geoms = S.load_sale_geometries(_t(spark, root, "land_sale_feature"))

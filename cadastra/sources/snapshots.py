@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "liens_annonces_"
@@ -39,13 +39,17 @@ def snapshot_name(ts: dt.datetime, prefix: str = SNAPSHOT_PREFIX) -> str:
     return f"{prefix}{ts.year}-{ts.month}-{ts.day}-{ts.hour}-{ts.minute}-{ts.second}-{ts.microsecond:06d}.txt"
 
 
+def line_url(line: Column) -> Column:
+    """A line's url: without its ';' and the white space around both."""
+    return F.regexp_replace(line, r"^\s+|\s*;?\s*$", "")
+
+
 def latest_snapshot_links(snapshots: DataFrame) -> DataFrame:
     """Distinct urls of the snapshot(s) with the greatest time, trailing ';' and
     surrounding white space removed, empty lines dropped."""
     newest = snapshots.agg(F.max(snapshot_time(F.col("file_name")))).scalar()  # reads the names only
     lines = snapshots.withColumn("snapshot_ts", snapshot_time(F.col("file_name"))).where(F.col("snapshot_ts") == newest)
-    url = F.trim(F.regexp_replace(F.trim(F.col("line")), r";$", ""))
-    return lines.select(url.alias("url"), "snapshot_ts").where(F.col("url") != "").distinct()
+    return lines.select(line_url(F.col("line")).alias("url"), "snapshot_ts").where(F.col("url") != "").distinct()
 
 
 def write_snapshot(links: DataFrame, archive_dir: str, ts: dt.datetime, prefix: str = SNAPSHOT_PREFIX) -> str:
@@ -63,6 +67,23 @@ def read_snapshot_archive(spark: SparkSession, archive_dir: str, prefix: str = S
     return df.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
+def time_on_market(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each link's first and last snapshot, how many hold it, and when it was withdrawn: the
+    first snapshot after its last.  prices: a listing's prices by lien and export; the first
+    and last of them are its first and last price.
+
+    Links with a '?' and files whose name has no time are left out; files of one time are one snapshot."""
+    read = snapshots.select(snapshot_time(F.col("file_name")).alias("at"), line_url(F.col("line")).alias("url")).where("at is not null")
+    times = read.select("at").distinct()  # a row for each snapshot
+    next_ = times.select(F.col("at").alias("last_seen"), F.lead("at").over(Window.orderBy("at")).alias("withdrawn_at"))
+    held = read.where((F.col("url") != "") & ~F.col("url").contains("?")).distinct()
+    seen = held.groupBy("url").agg(F.min("at").alias("first_seen"), F.max("at").alias("last_seen"), F.count(F.lit(1)).alias("snapshots"))
+    order = F.struct("exported_at", "export_file")
+    asked = prices.groupBy(F.col("lien").alias("url")).agg(F.min_by("prix", order).alias("first_prix"), F.max_by("prix", order).alias("last_prix"))
+    return seen.join(next_, "last_seen", "left").join(asked, "url", "left").select(
+        "url", "first_seen", "last_seen", "withdrawn_at", "snapshots", "first_prix", "last_prix")
+
+
 # DuckDB statement over link_snapshot (registered as a view under its own name)
 # stating what latest_snapshot_links returns; tests compare the job with it.
 _SQL_PART = "TRY_CAST(regexp_extract(file_name, '" + _TIME_RE + "txt$', {i}) AS BIGINT)"
@@ -75,7 +96,25 @@ WITH files AS (
   FROM (SELECT DISTINCT file_name FROM link_snapshot)),
 newest AS (SELECT * FROM files WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM files))
 SELECT DISTINCT url, snapshot_ts FROM (
-  SELECT trim(regexp_replace(trim(l.line), ';$', '')) AS url, n.snapshot_ts
+  SELECT regexp_replace(l.line, '^\\s+|\\s*;?\\s*$', '', 'g') AS url, n.snapshot_ts
   FROM link_snapshot l JOIN newest n ON l.file_name = n.file_name)
 WHERE url <> ''
 """
+
+# What time_on_market returns, after a WITH that defines listing_prices.
+TIME_ON_MARKET_SQL_BODY = f"""
+files AS (
+  SELECT file_name, CASE WHEN {_SQL_PART.format(i=7)} < 1000000 THEN
+    TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d.%06d', {_SQL_PART.format(i=1)}, {_SQL_PART.format(i=2)},
+                    {_SQL_PART.format(i=3)}, {_SQL_PART.format(i=4)}, {_SQL_PART.format(i=5)},
+                    {_SQL_PART.format(i=6)}, {_SQL_PART.format(i=7)}) AS TIMESTAMP) END AS taken
+  FROM (SELECT DISTINCT file_name FROM link_snapshot)),
+seen AS (
+  SELECT url, min(taken) AS first_seen, max(taken) AS last_seen, count(DISTINCT taken) AS snapshots
+  FROM (SELECT regexp_replace(l.line, '^\\s+|\\s*;?\\s*$', '', 'g') AS url, f.taken FROM link_snapshot l JOIN files f USING (file_name) WHERE f.taken IS NOT NULL)
+  WHERE url <> '' AND NOT contains(url, '?') GROUP BY url)
+SELECT url, first_seen, last_seen, (SELECT min(taken) FROM files WHERE taken > last_seen) AS withdrawn_at, snapshots,
+  (SELECT arg_min(prix, (exported_at, export_file)) FROM listing_prices p WHERE p.lien = url) AS first_prix,
+  (SELECT arg_max(prix, (exported_at, export_file)) FROM listing_prices p WHERE p.lien = url) AS last_prix
+FROM seen
+"""

@@ -339,5 +339,5 @@ def test_import_manifest_counts_rows_and_survives_a_bad_file(spark):
                C.ImportEntry(f"{base}/x.csv", schema, f"{base}/tables/t", "t")]
     got = [tuple(r) for r in C.import_manifest(spark, entries).collect()]
     assert got == [(f"{base}/x.csv", "t", 3), (f"{base}/missing.csv", "u", 0), (f"{base}/x.csv", "t", 3)]
-    from cadastra.sources import versioned
-    assert versioned.read_latest(spark, f"{base}/tables/t").count() == 6
+    from cadastra.sources.loads import Store
+    assert Store(spark, f"{base}/tables/t").read(C.ROWS).count() == 6

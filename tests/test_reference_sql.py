@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from cadastra.operators import descriptions, indicators, listings, model, pages, registry, reports, sales, towns
+from cadastra.operators import descriptions, indicators, listings, market, model, pages, registry, reports, sales, towns
 from cadastra.plans import jobs
 from cadastra.sources import snapshots, tables
 from cadastra.streaming import sales as streamed_sales
@@ -130,6 +130,9 @@ def test_store_and_report_jobs_match_reference_sql(spark, ducks, name, data):
 
 
 MISC_CASES = {
+    "listing_time_on_market": (jobs.listing_time_on_market_job, reports.TIME_ON_MARKET_SQL),
+    "market_trend_by_commune": (jobs.market_trend_by_commune_job, market.MARKET_TREND_SQL),
+    "value_listings_by_comparables": (jobs.value_listings_by_comparables_job, market.LISTING_VALUES_SQL),
     "build_property_model": (jobs.build_property_model_job, model.MODEL_TABLE_COUNTS_SQL),
     "check_model_constraints": (jobs.check_model_constraints_job, model.HOUSES_WITHOUT_TOWN_SQL),
     "search_towns": (jobs.search_towns_job, towns.NEAR_URBAN_TOWNS_WITH_TOWN_HALL_SQL),
