@@ -8,7 +8,8 @@ a negative score and resembles the chosen ones.
 Every word and every pair of neighbours has its own 64-bit key and is counted exactly.
 Documents are handled in chunks.  A chunk sends each of its distinct keys once, with its
 counts, to the part of the key range where all chunks' counts are added up, and gets the
-sums back.  So frequent words burden no single task, and no task holds the whole model.
+sums back.  Most pairs occur in one chunk only, which then knows their sums itself; for these
+it gets one bit.  So frequent words burden no single task, and no task holds the whole model.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from cadastra.llm.text import stored, words
 CHUNK = 1 << 19
 
 #: The key range has at least LEAST_PARTS parts, and one for every PART words of the corpus.
-LEAST_PARTS, PART = 64, 1 << 21
+LEAST_PARTS, PART = 64, 1 << 19
 
 #: Weight of the pair's frequency; the rest is the word's own.
 PAIR_WEIGHT = 0.6
@@ -86,20 +87,29 @@ def ngrams(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, n
     return sizes, chosen, keys, places[:len(hashes)], places[len(hashes):]
 
 
+def counts_of(sizes: np.ndarray, chosen: np.ndarray, at_words: np.ndarray, at_pairs: np.ndarray, n_keys: int) -> list[np.ndarray]:
+    """How often a chunk's keys occur in its target and in its background documents."""
+    target, places = np.r_[np.repeat(chosen, sizes), np.repeat(chosen, np.maximum(sizes - 1, 0))], np.r_[at_words, at_pairs]
+    return [np.bincount(places[which], minlength=n_keys) for which in (target, ~target)]
+
+
+def part_ends(keys: np.ndarray, parts: int) -> list[int]:
+    """Where each part of the key range begins among sorted keys, and the last one's end."""
+    return [0, *np.searchsorted(keys, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)).tolist(), len(keys)]
+
+
 def key_counts(marked: DataFrame, parts: int) -> DataFrame:
     """How often each chunk's keys occur in all target and all background documents.
 
-    Returns part, chunk, target and background (counts in the order of the chunk's keys),
+    Returns part, chunk, shared (a bit for each of the chunk's keys in the part: whether other
+    chunks have it), target and background (counts of the shared keys in the chunk's order),
     and, once for each part, its numbers of distinct words, target and background words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
         for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
             sizes, chosen, keys, at_words, at_pairs = ngrams(row)
-            target = np.r_[np.repeat(chosen, sizes), np.repeat(chosen, np.maximum(sizes - 1, 0))]
-            places = np.r_[at_words, at_pairs]
-            counts = [np.bincount(places[which], minlength=len(keys)).astype("<u4") for which in (target, ~target)]
-            ends = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
+            counts = [x.astype("<u4") for x in counts_of(sizes, chosen, at_words, at_pairs, len(keys))]
+            ends = part_ends(keys, parts)
             used = [(i, a, b) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
             yield pa.RecordBatch.from_arrays([
                 pa.array([i for i, _, _ in used], pa.int32()), pa.array([row["chunk"]] * len(used), pa.int64()),
@@ -109,15 +119,21 @@ def key_counts(marked: DataFrame, parts: int) -> DataFrame:
         keys = [unpacked(x, "<u8") for x in rows["keys"].to_pylist()]
         places, distinct = pd.factorize(np.concatenate(keys))
         is_word, ends, sums = distinct % np.uint64(2) == 0, np.cumsum([0, *map(len, keys)]).tolist(), []
+        shared = np.bincount(places) > 1
+        places = [places[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        among = [shared[x] for x in places]
         for name in ("target", "background"):
-            sums.append(np.bincount(places, np.concatenate([unpacked(x, "<u4") for x in rows[name].to_pylist()])))
+            total = np.zeros(len(distinct), np.int64)
+            for at, counts in zip(places, rows[name]):
+                total[at] += unpacked(counts.as_py(), "<u4")  # a chunk has each key once
+            sums.append(total)
         once = lambda x: pa.array([int(x), *[0] * (len(keys) - 1)], pa.int64())
-        back = [pa.array([packed(x[places[a:b]].astype("<i8")) for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for x in sums]
-        return pa.table([rows["part"], rows["chunk"], *back, once(is_word.sum()), *(once(x[is_word].sum()) for x in sums)],
-                        names=["part", "chunk", "target", "background", "n_distinct", "n_target", "n_background"])
+        back = [pa.array([packed(x[at[which]]) for at, which in zip(places, among)], pa.binary()) for x in sums]
+        return pa.table([rows["part"], rows["chunk"], pa.array([np.packbits(x).tobytes() for x in among], pa.binary()), *back, once(is_word.sum()), *(once(x[is_word].sum()) for x in sums)],
+                        names=["part", "chunk", "shared", "target", "background", "n_distinct", "n_target", "n_background"])
 
     return map_batches(marked, count, "part int, chunk bigint, keys binary, target binary, background binary").groupBy("part").applyInArrow(
-        add, "part int, chunk bigint, target binary, background binary, n_distinct bigint, n_target bigint, n_background bigint")
+        add, "part int, chunk bigint, shared binary, target binary, background binary, n_distinct bigint, n_target bigint, n_background bigint")
 
 
 def own_counts(owner: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -154,18 +170,23 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     distinct, *totals = (x or 0 for x in counts.agg(F.sum("n_distinct"), F.sum("n_target"), F.sum("n_background")).first())
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        row, counts = chunk.to_pylist()[0], counts.sort_by("part")
-        sizes, chosen, _, at_words, at_pairs = ngrams(row)
+        row = chunk.to_pylist()[0]
+        sizes, chosen, keys, at_words, at_pairs = ngrams(row)
+        of_all, ends = counts_of(sizes, chosen, at_words, at_pairs, len(keys)), part_ends(keys, parts)
+        for part, shared, *sums in zip(*(counts[c] for c in ("part", "shared", "target", "background"))):
+            part = part.as_py()
+            at = ends[part] + np.flatnonzero(np.unpackbits(np.frombuffer(shared.as_py(), np.uint8), count=ends[part + 1] - ends[part]))
+            for of_keys, x in zip(of_all, sums):
+                of_keys[at] = unpacked(x.as_py(), "<i8")
         owner, means = np.repeat(np.arange(len(sizes)), sizes), []
         follows = np.r_[False, owner[1:] == owner[:-1]][:len(owner)]
         own_words, own_pairs = own_counts(owner, at_words), own_counts(owner[follows], at_pairs)
-        for name, learned, total in zip(("target", "background"), (chosen, ~chosen), totals):
-            of_keys, learned = np.concatenate([np.zeros(0), *(unpacked(x, "<i8") for x in counts[name].to_pylist())]), learned[owner]
+        for of_keys, learned, total in zip(of_all, (chosen[owner], ~chosen[owner]), totals):
             loss = losses(follows, of_keys[at_words] - own_words * learned, of_keys[at_pairs] - own_pairs * learned[follows], total + distinct)
             means.append(np.bincount(owner, loss, len(sizes)) / np.maximum(sizes, 1))
         none = sizes == 0
         return pa.table([pa.array(row["ids"], pa.int64()), pa.array(sizes.astype(np.int64)), *(pa.array(x, mask=none) for x in (*means, means[0] - means[1]))],
                         names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    return marked.groupBy("chunk").cogroup(counts.select("part", "chunk", "target", "background").groupBy("chunk")).applyInArrow(
+    return marked.groupBy("chunk").cogroup(counts.select("part", "chunk", "shared", "target", "background").groupBy("chunk")).applyInArrow(
         score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double")

@@ -95,6 +95,13 @@ def test_token_files_keep_null_ids(spark):
     assert [r.doc_id for r in sorted(rows, key=lambda r: r.start)] == [None, None, 3]
 
 
+def test_mixing_of_documents_without_ids(spark):
+    rows = [(None, f"{i} " + "word " * 9, "a" if i % 3 else "b") for i in range(3000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    for r in mixed.groupBy("doc.source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect():
+        assert abs(r.taken - r.target) < 0.06 * r.target
+
+
 def test_mixing_reaches_targets(spark, docs):
     rows = mixing.mix(docs).select("doc.doc_id", "doc.source", "size", "source_size", "target", F.col("copies")).collect()
     texts = {r[0]: r[1] for r in made_up()}

@@ -49,7 +49,7 @@ def test_nearest_equal_brute_force(spark):
     vectors = rng.normal(size=(400, 24)).astype(np.float32)
     vectors[100:130] = vectors[50]  # ties
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
-    odd = [(1000, None, "x"), (1050, [0.0] * 24, "x"), (1100, [None] + [1.0] * 23, "x"), (1150, [float("nan")] * 24, "x"), (1200, [float("inf")] * 24, "x"), (1250, [], "x")]
+    odd = [(1000, None, "x"), (1050, [0.0] * 24, "x"), (1100, [None] + [1.0] * 23, "x"), (1150, [float("nan")] * 24, "x"), (1200, [float("inf")] * 24, "x"), (1250, [], "x"), (None, [1.0] * 24, "x"), (1300, [1.0] * 7, "x")]
     frame = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>, score string")
     found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in neighbours.nearest(frame.where("vec_id % 50 = 0"), frame, k=5, block=64).collect()}
     exact = vectors.astype(float)
@@ -64,6 +64,18 @@ def test_nearest_equal_brute_force(spark):
     assert neighbours.nearest(few, few).count() == 6 and neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_nearest_of_long_vectors(spark):
+    """Vectors whose 8-bit products a 32-bit float can't sum up at once."""
+    vectors = np.random.default_rng(5).normal(size=(60, 2500))
+    vectors[:, 0] += 40
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = neighbours.nearest(frame.where("vec_id < 3"), frame, k=4, block=16).collect()
+    for q in range(3):
+        best = [int(i) for i in np.argsort(-(unit @ unit[q])) if i != q][:4]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == best
+
+
 def test_repeated_vectors_count_once(spark):
     rows = [(i, [1.0, i / 10]) for i in range(8)]
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
