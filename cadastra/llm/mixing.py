@@ -2,7 +2,7 @@
 
 Word counts of the sources give each source's target; target over size is its
 repetition rate.  A document is emitted floor(rate) times, and once more if a uniform
-number made from its id and a seed is below the rate's fraction.
+number made from its id, its text and a seed is below the rate's fraction.
 """
 
 from __future__ import annotations
@@ -50,13 +50,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
 
     Returns doc (a struct of all of the document's columns), size (its words), source_size,
     target and copies.  A null text has size 0; a null source is a source of its own; a
-    source without words has target 0.  Rows with one id are emitted equally often."""
+    source without words has target 0.  Rows with one id and text are emitted equally often."""
     sized = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = with_targets(stored(sources, "source_sizes"), weights, share, most)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     return (sized.alias("d").join(stored(targets, "source_targets").alias("t"), F.expr("d.source <=> t.source"))
-            .select("doc", "size", "source_size", "target", copies(rate, F.col(f"doc.{id_col}"), seed).alias("copies")))
+            .select("doc", "size", "source_size", "target", copies(rate, F.struct(f"doc.{id_col}", f"doc.{text_col}"), seed).alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
