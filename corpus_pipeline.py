@@ -27,20 +27,22 @@ LEAST_COSINE, LEAST_LETTERS = 0.25, 100
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents but those in `rejected`, by doc_id and text_key, a hash of the text."""
-    rejected = rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    docs, rejected = docs.alias("d"), rejected.select("doc_id", "text_key").alias("r")
+    same = F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.text_key"))
+    return docs.join(rejected, same, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the languages that the documents' own labels teach: those
-    without a letter, and those long enough to tell that resemble no language."""
+    without a letter, null texts too, and those long enough to tell that resemble no language."""
     found = identify(docs, learn_profiles(docs))
     unlike = (F.col("score") < LEAST_COSINE) & (F.col("n_letters") >= LEAST_LETTERS)
     return without(docs, stored(found.where((F.col("lang_pred") == UNKNOWN) | unlike), "foreign_documents"))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the word rules or resemble no documents found good."""
+    """Drop documents that fail the word rules or resemble no documents found good.  Null and
+    empty texts have no words and so go; without labels the word rules alone decide."""
     return judge(docs, good_documents(spark, sf_dir)).where("kept").select("doc.*")
 
 
@@ -52,17 +54,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     first = found.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     others = found.join(first, "root").where(F.struct("doc_id", "text_key") != F.col("first"))
     kept = without(docs, stored(others.select("doc_id", "text_key").distinct(), "later_duplicates"))
-    repeated = found.groupBy("doc_id", "text_key").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
+    repeated = stored(found.groupBy("doc_id", "text_key").count().where("count > 1"), "repeated_documents")
+    once = kept.alias("d").join(repeated.alias("r"), (F.col("d.doc_id") == F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.text_key")), "left_semi")
+    return without(kept, repeated).union(once.dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents so that the sources reach their target weights."""
+    """Repeat and thin documents so that the sources reach their target weights.  A null source
+    is one of its own; texts without a word stay with their source's rate."""
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2048: a row for each piece."""
+    """Pack the documents' tokens into sequences of 2048: a row for each piece.  A null or empty
+    text has its end token only; no documents have no rows."""
     pieces = cut(with_token_ids(docs, tokenizer_path(), end_id=1))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
