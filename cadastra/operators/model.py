@@ -111,6 +111,14 @@ def numbered_properties(clean: DataFrame, kind: str, start: int = 0) -> DataFram
     return rows.withColumn(link_col, F.col("lien"))
 
 
+def numbered_by_kind(clean: DataFrame) -> DataFrame:
+    """Listings of all kinds with `id_bien`, the same ids as in their kind's table, in one pass."""
+    rows = assign_dense_ids(clean.where(F.col("type_bien").isin(*KINDS)), ["type_bien", *EXPORT_ORDER], "_n")
+    first = {r[0]: r[1] for r in rows.groupBy("type_bien").agg(F.min("_n")).collect()}  # a row for each kind
+    start = F.coalesce(*[F.when(F.col("type_bien") == kind, n) for kind, n in first.items()], F.lit(0))
+    return rows.withColumn("id_bien", F.col("_n") - start).drop("_n")
+
+
 def build_fact_full(clean: DataFrame, ville: DataFrame, kind: str, start: int = 0) -> DataFrame:
     """Fact rows of one kind with ids, town ids, and the listing's agency kept."""
     return attach_town_id(numbered_properties(clean, kind, start), ville).withColumn("num_etage", F.col("etage"))

@@ -198,8 +198,8 @@ def _properties(spark, root, store: str | None = None) -> DataFrame:
     if store:
         tables = _model(spark, root, store)
         return T.all_properties({kind: tables[kind] for kind in M.KINDS})
-    clean = _written(L.clean_listings_full(_t(spark, root, "listing_export").select(*L.CLEAN_INPUT_COLUMNS)), spark, "clean_listings")
-    return _written(T.all_properties({kind: M.numbered_properties(clean, kind) for kind in M.KINDS}), spark, "properties")
+    clean = L.clean_listings_full(_t(spark, root, "listing_export").select(*L.CLEAN_INPUT_COLUMNS))
+    return _written(M.numbered_by_kind(clean).select(*T.PROPERTY_COLUMNS), spark, "properties")
 
 
 def properties_by_price_job(spark, root, prix_min: int = 150000, prix_max: int = 300000, store: str | None = None):
