@@ -109,7 +109,7 @@ def median_export_micros(raw: DataFrame) -> int:
     """Median export time of the landed rows in wall-clock microseconds (a scalar),
     used to split older and newer loads."""
     p = exact_median(raw.select(micros_since_epoch("exported_at").alias("t")), [], "t", "p").first()["p"]
-    return int(p)
+    return int(p or 0)  # no rows, no time
 
 
 def lower_median(df: DataFrame, value: Column) -> Column:

@@ -94,3 +94,11 @@ def test_saved_searches_equal_brute_force(spark):
     found = reports.answer_searches(spark.createDataFrame(searches, "search_id bigint, prix_min bigint, prix_max bigint, surface_min bigint, surface_max bigint"),
                                     spark.createDataFrame(props, "type_bien string, id_bien bigint, prix bigint, surf_hab_m2 int, lien string"), cheapest=3)
     assert sorted(tuple(r) for r in found.collect()) == expected
+
+
+def test_loads_of_empty_exports(spark, small_root, tmp_path):
+    for name in ("listing_export", "commune_registry"):
+        read_table(spark, small_root, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.refresh_property_model_job(spark, str(tmp_path)).count() == 0
+    assert jobs.insert_ignore_listings_job(spark, str(tmp_path)).count() == 0
+    assert jobs.properties_by_price_job(spark, str(tmp_path)).count() == 0
