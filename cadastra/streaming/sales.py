@@ -1,7 +1,8 @@
 """Running yearly sale counts and value sums per commune over a stream of sale features.
 
-Repeated features (same sale id) are dropped by streaming deduplication on
-the sale id, then a stateful aggregation keeps one row per (commune, year).
+A sale counts once when it is first seen, and adds its value once when a row
+first gives one, which may be a later repeat.  Both are kept apart by streaming
+deduplication, then a stateful aggregation keeps one row per (commune, year).
 No watermark is set on purpose: sales of old years arriving late must still
 update their row, so the deduplication state keeps every sale id (use the
 RocksDB state store on a cluster).  Each micro-batch writes the complete
@@ -19,9 +20,12 @@ from cadastra.sources import versioned
 
 
 def running_sales(stream: DataFrame) -> DataFrame:
-    deduped = stream.dropDuplicates(["idmutinvar"])
-    return deduped.groupBy("code_insee", "anneemut").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("valeur_fonciere").alias("value_sum"))
+    seen = F.struct(F.lit(1).alias("n"), F.lit(None).cast("double").alias("value"))
+    valued = F.struct(F.lit(0).alias("n"), F.col("valeur_fonciere").alias("value"))
+    parts = stream.select("idmutinvar", "code_insee", "anneemut", F.explode(
+        F.when(F.col("valeur_fonciere").isNull(), F.array(seen)).otherwise(F.array(seen, valued))).alias("part"))
+    once = parts.select("idmutinvar", "code_insee", "anneemut", "part.*").dropDuplicates(["idmutinvar", "code_insee", "anneemut", "n"])
+    return once.groupBy("code_insee", "anneemut").agg(F.sum("n").alias("n"), F.sum("value").alias("value_sum"))
 
 
 def stream_sales_by_year(spark: SparkSession, source: str, schema: StructType, table_dir: str,
@@ -49,8 +53,7 @@ def read_running_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
 # name) stating the running table's final state; tests compare the stream with it.
 SALES_BY_YEAR_SQL = """
 WITH sales AS (
-  SELECT idmutinvar, any_value(code_insee) AS code_insee, any_value(anneemut) AS anneemut,
-    first(valeur_fonciere ORDER BY valeur_fonciere NULLS LAST) AS valeur_fonciere
-  FROM land_sale_feature GROUP BY idmutinvar)
+  SELECT idmutinvar, code_insee, anneemut, any_value(valeur_fonciere) AS valeur_fonciere
+  FROM land_sale_feature GROUP BY ALL)
 SELECT code_insee, anneemut, count(*) AS n, sum(valeur_fonciere) AS value_sum FROM sales GROUP BY ALL
 """

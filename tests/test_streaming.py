@@ -19,11 +19,12 @@ def _land(spark, folder, rows, name):
 
 
 def _expected(rows):
-    seen, out = set(), {}
-    for sid, code, year, v in rows:
-        if sid in seen:
-            continue
-        seen.add(sid)
+    values = {}
+    for *sale, v in rows:
+        if values.get(tuple(sale)) is None:
+            values[tuple(sale)] = v
+    out = {}
+    for (_, code, year), v in values.items():
         n, s = out.get((code, year), (0, None))
         out[(code, year)] = (n + 1, s if v is None else (v if s is None else s + v))
     return out
@@ -34,7 +35,8 @@ def test_running_sales_survive_restart_without_double_counting(spark):
     landing, table, ckpt = f"{base}/landing", f"{base}/table", f"{base}/checkpoint"
     first = [("s1", "35000", 2020, 100.0), ("s2", "35000", 2020, 50.0), ("s1", "35000", 2020, 100.0),
              ("s3", "22000", 2019, None)]
-    second = [("s4", "35000", 2014, 10.0), ("s2", "35000", 2020, 50.0), ("s5", "22000", 2019, 7.0)]
+    second = [("s4", "35000", 2014, 10.0), ("s2", "35000", 2020, 50.0), ("s5", "22000", 2019, 7.0),
+              ("s3", "22000", 2019, 30.0), ("s3", "22000", 2019, 30.0)]
     _land(spark, landing, first[:2], "a")
     _land(spark, landing, first[2:], "b")
     SS.stream_sales_by_year(spark, landing, SCHEMA, table, ckpt, max_files_per_trigger=1).awaitTermination()
@@ -42,7 +44,7 @@ def test_running_sales_survive_restart_without_double_counting(spark):
     SS.stream_sales_by_year(spark, landing, SCHEMA, table, ckpt, max_files_per_trigger=1).awaitTermination()
     mid = {(r.code_insee, r.anneemut): (r.n, r.value_sum) for r in SS.read_running_table(spark, table).collect()}
     assert mid == _expected(first)
-    # late sales of an old year and repeated ids arrive after the restart
+    # late sales of an old year, repeated ids and a value missing so far arrive after the restart
     _land(spark, landing, second, "c")
     SS.stream_sales_by_year(spark, landing, SCHEMA, table, ckpt).awaitTermination()
     got = {(r.code_insee, r.anneemut): (r.n, r.value_sum) for r in SS.read_running_table(spark, table).collect()}
