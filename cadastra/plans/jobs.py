@@ -21,6 +21,7 @@ from cadastra.operators import estimator as E
 from cadastra.operators import indicators as I
 from cadastra.operators import listings as L
 from cadastra.operators import market as K
+from cadastra.operators import matching as H
 from cadastra.operators import model as M
 from cadastra.operators import pages as P
 from cadastra.operators import registry as R
@@ -330,6 +331,10 @@ def load_latest_link_snapshot_job(spark, root):
 SNAPSHOT_TS = dt.datetime(2025, 1, 1, 0, 0, 0, 4200)
 
 
+def match_same_homes_job(spark, root):
+    return H.match_same_homes(_t(spark, root, "listing_export"))
+
+
 def listing_time_on_market_job(spark, root):
     """Every link's time in the snapshot archive, with its first and last asking price."""
     return N.time_on_market(_t(spark, root, "link_snapshot"), T.listing_price_history(_t(spark, root, "listing_export")))
