@@ -48,6 +48,13 @@ def read_latest(spark: SparkSession, table_dir: str, before: int | None = None)
     return None if v is None else spark.read.parquet(version_path(table_dir, v))
 
 
+def read_changes(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The rows of all versions (below `before`), for tables whose versions hold changes only;
+    column v tells the version."""
+    paths = [version_path(table_dir, v) for v in list_versions(spark, table_dir) if before is None or v < before]
+    return spark.read.option("basePath", table_dir).parquet(*paths) if paths else None
+
+
 def write_version(df: DataFrame, table_dir: str, version: int | None = None,
                   partition_by: list[str] | None = None) -> int:
     """Write df as version `version` (default: newest + 1) and return the version number."""
