@@ -7,6 +7,10 @@ characters, so Spark expressions and Arrow functions see the same words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ SPACE = r"[\x20\x09-\x0D]"
 #: Bytes of text that a task gets after a shuffle, at most on average.
 PARTITION_BYTES = 256 << 20
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
 
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null."""
@@ -40,9 +46,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from the written rows: nothing is computed twice, and
     a lost executor costs the running stage only."""
-    path = f"{job_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = job_dir(df.sparkSession, name)
+    df.write.parquet(f"{folder}/rows")
+    noted = _noted.get()
+    if noted is not None:
+        noted.append(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def noting_folders() -> Iterator[list[str]]:
+    """The folders that `stored` makes inside the block, in order, so that the caller can
+    remove those that are no longer read."""
+    noted: list[str] = []
+    token = _noted.set(noted)
+    try:
+        yield noted
+    finally:
+        _noted.reset(token)
+
+
+def remove_folders(spark: SparkSession, noted: Iterable[str]) -> None:
+    """Remove folders that `noting_folders` gave."""
+    for folder in noted:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def sample_of_ids(ids: DataFrame, most: int) -> DataFrame:
