@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept and returns documents with the
 same columns; the last returns the pieces of the packed sequences.  `run` applies them to
-a whole table and stores every stage's rows, so that a failure costs one stage.
+a whole table and stores every stage's rows, so that a lost executor costs part of one stage.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from cadastra.llm.near_duplicates import near_duplicates
 from cadastra.llm.packing import cut, pack
 from cadastra.llm.quality import judge
 from cadastra.llm.queries import good_documents
-from cadastra.llm.text import stored, table
+from cadastra.llm.text import noting_folders, remove_folders, stored, table
 from cadastra.llm.tokens import tokenizer_path, with_token_ids
 
 #: Cosine with the nearest language profile below which a text counts as no language, if it
@@ -82,8 +82,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` under `sf_dir`."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to the table `documents` under `sf_dir`.
+
+    Once a stage's rows are stored, all that it read and wrote on the way is removed from the
+    shared folder, so that the corpus is there twice at most, and only the result remains."""
+    docs, read = table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        with noting_folders() as made:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        remove_folders(spark, [*read, *made[:-1]])
+        read = made[-1:]
     return docs
