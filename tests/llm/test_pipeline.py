@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import tempfile
 
 import pytest
 
 import corpus_pipeline
+from cadastra.session import shared_dir
 
 LETTERS = {"en": "the and ing er on re is".split(), "fr": "que ère eau ouï ment les çon".split()}
 
@@ -48,7 +50,10 @@ def test_stages_keep_clean_documents(spark, root):
 
 
 def test_run_packs_all_that_is_mixed(spark, root):
+    folders = lambda: set(glob.glob(shared_dir(spark).removeprefix("file:") + "/cadastra/*/*"))
+    before = folders()
     pieces = corpus_pipeline.run(spark, root).collect()
+    assert len(folders() - before) == 1 and before <= folders()  # only the result stays
     assert {r.doc_id for r in pieces} <= set(range(90)) and len(pieces) > 100
     used = {}
     for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
