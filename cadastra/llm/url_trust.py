@@ -51,12 +51,13 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where("source <> target and source <> ''").groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, least: float = 1e-3, rounds: int = 60) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, least: float = 1e-3) -> DataFrame:
     """Trust and distrust of every host that any reaches: host, trust, distrust.
 
     links: source, target, links.  seeds: host, trusted and blocked, its pages of each kind.
     A host keeps 1 - damping of what arrives and passes the rest on by link counts.  It
-    ends when less than `least` of all trust or distrust is still on its way."""
+    ends when less than `least` of all trust or distrust is still on its way; a damping
+    below 1 makes sure of that."""
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "links").union(
         links.select(F.lit("distrust"), "target", "source", "links"))
     out = ways.groupBy("kind", "host").agg(F.sum("links").alias("all"))
@@ -67,12 +68,10 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, least:
         F.struct(F.lit("distrust").alias("kind"), (F.col("blocked") / float(total["b"] or 1)).alias("mass")))).alias("s"))
     moving = stored(moving.select("s.kind", "host", "s.mass").where("mass > 0"), "host_trust")
     arrived = [moving]
-    for _ in range(rounds):
+    while (moving.agg(F.sum("mass")).first()[0] or 0.0) >= least:
         moving = stored(moving.join(ways, ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
                         .agg((damping * F.sum(F.col("mass") * F.col("part"))).alias("mass")), "host_trust")
         arrived.append(moving)
-        if (moving.agg(F.sum("mass")).first()[0] or 0.0) < least:
-            break
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)) * (1 - damping)
     return reduce(DataFrame.union, arrived).groupBy("host").agg(of("trust").alias("trust"), of("distrust").alias("distrust"))
 

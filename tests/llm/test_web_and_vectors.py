@@ -27,6 +27,27 @@ def test_url_rules_and_host_trust(spark):
     assert url_trust.judge_pages(frame.limit(0), RULES).count() == 0
 
 
+def test_host_trust_equals_power_iteration(spark):
+    """Against a dense matrix, on invented links with a cycle, a dead end and a host apart."""
+    hosts = ["a", "b", "c", "d", "e", "f"]
+    links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 1), ("c", "d", 1), ("e", "d", 5)]
+    seeds = [("a", 2, 0), ("e", 1, 0), ("d", 0, 3), ("f", 1, 1)]
+    found = url_trust.propagate(spark.createDataFrame(links, "source string, target string, links bigint"),
+                                spark.createDataFrame(seeds, "host string, trusted bigint, blocked bigint"), damping=0.7, least=1e-4)
+    found = {r.host: (r.trust, r.distrust) for r in found.collect()}
+    sent = np.zeros((6, 6))
+    for source, target, n in links:
+        sent[hosts.index(source), hosts.index(target)] = n
+    for side, ways in enumerate((sent, sent.T)):
+        ways = ways / np.maximum(ways.sum(axis=1, keepdims=True), 1)
+        start = np.array([dict((s[0], s[1 + side]) for s in seeds).get(h, 0) for h in hosts], float)
+        start /= start.sum()
+        rank = start
+        for _ in range(200):
+            rank = start + 0.7 * rank @ ways
+        assert np.allclose([found.get(h, (0, 0))[side] for h in hosts], 0.3 * rank, atol=1e-4)
+
+
 def test_archives_round_trip(spark):
     same, long = "<p>équal</p>" * 20, "long " * 300_000
     rows = [(5, "http://a/5", same), (3, "http://a/3 4\n", same), (9, None, same), (4, "u", None), (6, "u", ""), (7, "u", "tiny"), (8, "u", "tiny"),
