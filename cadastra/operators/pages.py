@@ -238,6 +238,18 @@ def column_names(labels: Sequence[str]) -> list[str]:
     return out[1:]
 
 
+#: Columns that a wide table gets at most; more labels mean that free text was taken for labels.
+MOST_LABELS = 5000
+
+
+def labels_in_order(labels: DataFrame, most: int = MOST_LABELS) -> list[str]:
+    """The first column of a sorted table, to name columns by; an error if there are over `most`."""
+    rows = labels.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"over {most} different labels; name the wanted ones instead")
+    return [r[0] for r in rows]
+
+
 def widen_attributes(criteria: DataFrame, flags, keys) -> DataFrame:
     """One 0/1 column per amenity in `flags` (absent means 0) and one nullable
     text column per free attribute in `keys`, in one projection."""
@@ -246,11 +258,10 @@ def widen_attributes(criteria: DataFrame, flags, keys) -> DataFrame:
     return criteria.select("page_id", *(c.alias(n) for c, n in zip(cols, column_names([*flags, *keys]))))
 
 
-def attribute_keys(criteria: DataFrame) -> list[str]:
+def attribute_keys(criteria: DataFrame, most: int = MOST_LABELS) -> list[str]:
     """The distinct free-attribute names of the criteria lists, sorted (the
     vocabulary of the site's criteria, a short list)."""
-    rows = criteria.select(F.explode(F.map_keys("general")).alias("k")).distinct().orderBy("k").collect()
-    return [r["k"] for r in rows]
+    return labels_in_order(criteria.select(F.explode(F.map_keys("general")).alias("k")).distinct().orderBy("k"), most)
 
 
 # ------------------------------------------------------------- reference SQL

@@ -312,7 +312,7 @@ def widen_attributes_job(spark, root):
     order) and one column per free attribute.  The column lists are the site's
     amenity and attribute vocabularies, read first as short lists."""
     criteria = P.extract_criteria(_t(spark, root, "listing_page"))
-    flags = [r["flag"] for r in P.discover_flags(criteria).orderBy("rank").collect()]
+    flags = P.labels_in_order(P.discover_flags(criteria).orderBy("rank").select("flag"))
     return P.widen_attributes(criteria, flags, P.attribute_keys(criteria))
 
 

@@ -322,6 +322,9 @@ def test_discover_flags_in_first_seen_order_and_widen(spark):
         "page_id long, flags array<string>, general map<string,string>")
     flags = [r.flag for r in P.discover_flags(criteria).orderBy("rank").collect()]
     assert flags == ["Balcon / Terrasse", "Parking / Garage", "Jardin"]
+    assert P.labels_in_order(P.discover_flags(criteria).orderBy("rank").select("flag"), len(flags)) == flags
+    with pytest.raises(ValueError, match="different labels"):
+        P.labels_in_order(P.discover_flags(criteria).orderBy("rank").select("flag"), len(flags) - 1)
     wide = {r.page_id: r.asDict() for r in P.widen_attributes(criteria, flags, P.attribute_keys(criteria)).collect()}
     assert list(wide[3]) == ["page_id", "balcon_terrasse", "parking_garage", "jardin", "chauffage", "exposition"]
     assert wide[3]["jardin"] == 1 and wide[1]["jardin"] == 0 and wide[4]["parking_garage"] == 0
