@@ -3,11 +3,16 @@ Sale ids and values below are made up for the tests."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from cadastra.operators.descriptions import STORE_TYPES
 from cadastra.session import job_dir
+from cadastra.sources.listing_csv import LISTING_FILE_COLUMNS, listing_file_schema
+from cadastra.streaming import refresh
 from cadastra.streaming import sales as SS
 
 SCHEMA = StructType([StructField("idmutinvar", StringType()), StructField("code_insee", StringType()),
@@ -49,3 +54,31 @@ def test_running_sales_survive_restart_without_double_counting(spark):
     SS.stream_sales_by_year(spark, landing, SCHEMA, table, ckpt).awaitTermination()
     got = {(r.code_insee, r.anneemut): (r.n, r.value_sum) for r in SS.read_running_table(spark, table).collect()}
     assert got == _expected(first + second)
+
+
+def _listings(spark, day, *rows):
+    """Made-up export rows of one day: reference, town and long description, the rest alike."""
+    fixed = {"type_bien": "maison", "code_postal": "35000", "prix": "100 000 €", "nombre_pieces": "4", "surface_habitable": "90 m2",
+             "ville_annonceur": "rosnac", "nom_annonceur": "Agence", "mise_a_jour": "02/03/2024 à 09:05"}
+    types = {f.name: f.dataType for f in listing_file_schema()}
+    given = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "seq bigint, ref_annonce string, ville string, long_description string")
+    rest = [F.lit(fixed.get(c)).cast(types[c]).alias(c) for c in LISTING_FILE_COLUMNS if c not in given.columns]
+    return given.select("*", *rest, F.lit(f"day-{day}").alias("export_file"), F.lit(dt.datetime(2024, 3, day)).cast("timestamp_ntz").alias("exported_at"))
+
+
+def test_description_batches_cost_one_job_each_however_many_came_before(spark):
+    state, context = job_dir(spark, "refresh_test"), spark.sparkContext
+    batches = [_listings(spark, 9, ("r1", "Rosnac", "first"), ("r2", "Prefo", "other")),
+               # the same home as r1 again, a late export that brings r2 anew, and a home without a reference
+               _listings(spark, 3, ("r1", "Rosnac", "repeated"), ("r2", "Lanvel", "newer"), (None, "Kerdo", "unnamed")),
+               _listings(spark, 10, ("r3", "Kerdo", "repeated"), ("r3", "Tremel", "third"))]
+    jobs = []
+    for n, batch in enumerate(batches + batches[1:2]):  # the second batch is replayed
+        context.setJobGroup(f"{state}-{n}", "one batch")
+        refresh.refresh_batch(batch, n if n < len(batches) else 1, state)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{state}-{n}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs == [1] * 4
+    store = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in STORE_TYPES.items()))
+    found = {r.ref_annonce: r.long_description for r in refresh.read_store(spark, state, store).collect()}
+    assert found == {"r1": "first", "r2": "newer", "r3": "third"}
