@@ -109,3 +109,27 @@ def test_failed_import_of_town_profiles_leaves_the_table(spark):
     assert jobs.import_town_profiles_job(spark, f"{folder}/missing.csv", store).count() == 2
     assert jobs.import_town_profiles_job(spark, f"{folder}/towns.csv", store).count() == 4
     assert jobs.import_town_profiles_job(spark, f"{folder}/towns.csv", store, replace=True).count() == 2
+
+
+def test_comparables_are_shuffled_once_for_all_days(spark):
+    """Made-up listings of one home type on many days among many sales: the exchanged rows don't
+    multiply by the days, and every day gets its own sales."""
+    days, sales = 120, 60
+    clean = spark.range(days).select(F.lit("f").alias("export_file"), F.col("id").alias("seq"), F.expr("timestamp_ntz'2024-01-01 08:00:00' + make_dt_interval(int(id))").alias("exported_at"), F.lit("maison").alias("type_bien"),
+                                     F.lit("Rosnac").alias("ville"), F.lit("35000").alias("code_postal"), F.lit(100_000).cast("bigint").alias("prix"), F.lit(100).alias("surf_hab_m2"))
+    sold = spark.createDataFrame([("35238", "Rosnac", str(dt.date(2024, 1, 1) + dt.timedelta(i)), 2024, "1111", 100.0 * (1000 + i), 100, None) for i in range(sales)], SALE)
+    result = market.value_by_comparables(clean, sold)
+    found = {r.seq: (r.n_sales, r.sold_pxm2) for r in result.collect()}
+    assert found == {i: (min(i, sales), 1000 + (min(i, sales) - 1) / 2 if i else None) for i in range(days)}
+    moved, plans = [], [result._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            plans.append(plan.plan())
+        if plan.metrics().contains("shuffleRecordsWritten"):
+            moved.append(plan.metrics().apply("shuffleRecordsWritten").value())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    assert moved and max(moved) <= days + sales
