@@ -7,9 +7,10 @@ import math
 from collections import defaultdict
 from statistics import median
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cadastra.functions.geo import decode_point, distance_between, lambert_distance
+from cadastra.functions.geo import decode_point, distance_between, kilometres_to, lambert_distance
 from cadastra.operators import market
 from cadastra.operators.sales import load_sale_geometries
 from cadastra.plans import jobs
@@ -51,11 +52,23 @@ def test_sales_around_communes_equal_plain_python(spark, odd_root):
         assert math.isclose(found[key].pxm2_median, median(p for p, _ in sales))
 
 
+def test_sales_around_communes_store_nothing_on_the_way(spark):
+    registry = spark.createDataFrame([("35238", "35000", "48.1, -1.6")], "code_commune_insee string, code_postal string, coordonnees_gps string")
+    context, sales = spark.sparkContext, spark.createDataFrame([], SALE)
+    context.setJobGroup("sales-around", "building the query")
+    market.sales_around_communes(registry, sales)
+    jobs = context.statusTracker().getJobIdsForGroup("sales-around")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs
+
+
 def test_distance_between_points(spark):
     rows = [(48.0, -1.6, 48.117266, -1.6777926), (48.117266, -1.6777926, 48.117266, -1.6777926), (-33.9, 151.2, 48.117266, -1.6777926), (None, 1.0, 2.0, 3.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     for r in df.select(distance_between("a", "b", "c", "d").alias("x"), lambert_distance(F.col("a"), F.col("b")).alias("y")).collect():
         assert r.x == r.y or math.isclose(r.x, r.y, rel_tol=1e-9, abs_tol=1e-6)
+    for (a, b, c, d), r in zip(rows[:3], df.select(distance_between("a", "b", "c", "d").alias("x")).collect()):
+        assert math.isclose(kilometres_to(a, b, np.array([c]), np.array([d]))[0], r.x, rel_tol=1e-9, abs_tol=1e-6)
 
 
 def test_comparables_at_the_limits(spark):
