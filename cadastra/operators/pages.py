@@ -24,9 +24,10 @@ RESULT_PATH = "/immobilier/vente/"
 
 
 def with_page_fields(pages: DataFrame) -> DataFrame:
-    """The pages with the raw texts of their elements in the column `_page`."""
+    """The pages with the raw texts of their elements in the column `_page`.  Spark would copy a
+    deterministic function into every filter on the column, and read each page again there."""
     ship_library(pages.sparkSession)
-    return pages.withColumn("_page", read_page("html"))
+    return pages.withColumn("_page", read_page.asNondeterministic()("html"))
 
 
 # ------------------------------------------------------------------- page text

@@ -102,3 +102,9 @@ def test_registry_file_keeps_codes_accents_and_quoted_breaks(spark, tmp_path):
         f.write(text)
     rows = [tuple(r)[:5] + (r.point and tuple(r.point),) for r in read_registry_file(spark, path).collect()]
     assert rows == [("2A004", "ÉTEL", "01000", 'A;"B"\nC', None, (48.5, -1.5)), ("01001", "X", "00100", None, "L5", None)]
+
+
+def test_pages_are_read_once(spark, capsys):
+    from cadastra.operators import pages
+    pages.extract_listing_pages(spark.range(3).selectExpr("id as page_id", "'' as url", "string(id) as html", "timestamp_ntz'2024-01-01' as fetched_at", "200 as http_status")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
