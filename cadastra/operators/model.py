@@ -263,7 +263,9 @@ def load_listings(store: Store, clean: DataFrame, registry: DataFrame) -> dict[s
     agence = both("agence", new["agence"])
 
     for kind, (id_col, link_col) in KINDS.items():
-        rows = _absent(clean.where(F.col("type_bien") == kind), stored[kind], {"lien": link_col})
+        # Numbering stores its rows once more, so they bring only what the tables keep.
+        kept = {*EXPORT_ORDER, "type_bien", "ville", "code_postal", "lien", "etage", "agence", *FACT_COLUMNS[kind]}
+        rows = _absent(clean.select(*[c for c in clean.columns if c in kept]).where(F.col("type_bien") == kind), stored[kind], {"lien": link_col})
         if stored[kind] is not None:
             rows = keep_first(rows, ["lien"], EXPORT_ORDER)
         facts = build_fact_full(rows, ville, kind, next_id(stored[kind], id_col))

@@ -102,3 +102,17 @@ def test_loads_of_empty_exports(spark, small_root, tmp_path):
     assert jobs.refresh_property_model_job(spark, str(tmp_path)).count() == 0
     assert jobs.insert_ignore_listings_job(spark, str(tmp_path)).count() == 0
     assert jobs.properties_by_price_job(spark, str(tmp_path)).count() == 0
+
+
+def test_numbering_properties_moves_kept_columns_only(spark, small_root, monkeypatch):
+    numbered, number = {}, model.assign_dense_ids
+
+    def noting(rows, order, name, **more):
+        numbered[name] = set(rows.columns)
+        return number(rows, order, name, **more)
+
+    monkeypatch.setattr(model, "assign_dense_ids", noting)
+    clean = listings.clean_listings_full(read_table(spark, small_root, "listing_export").limit(50))
+    model.load_listings(Store(spark, job_dir(spark, "model_test")), clean, read_table(spark, small_root, "commune_registry"))
+    for id_col, _ in model.KINDS.values():
+        assert "prix" in numbered[id_col] and not numbered[id_col] & {"long_description", "lien_annonceur", "nom_annonceur", "surface_habitable"}
